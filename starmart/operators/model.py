@@ -22,7 +22,7 @@ from starmart.operators.postcode import enrich_postcodes, with_final_postcode
 from starmart.operators.reshape import (
     case_columns,
     live_case_clients,
-    pivot_client_attributes,
+    pivot_client_attributes_from,
     referral_signpost_columns,
 )
 from starmart.operators.staging import LEGACY_ENQUIRY_TYPE
@@ -34,7 +34,6 @@ from starmart.operators.vocabulary import (
     with_nationality_clean,
     with_standardized,
 )
-from starmart.sources.storage import scratch_dir
 from starmart.sources.tables import Sources
 
 # The reporting calendar: financial years starting in April, 2013/14 to 2026/27.
@@ -137,7 +136,7 @@ def age_band(spark: SparkSession, root: str, as_of: dt.date | None = None) -> Da
     src = Sources(spark, root)
     if as_of is None:
         as_of = src.live("contacts").agg(F.to_date(F.max("action_date"))).first()[0]
-    pivot = pivot_client_attributes(src).select("client_id", "date_of_birth")
+    pivot = pivot_client_attributes_from(src).select("client_id", "date_of_birth")
     df = pivot.withColumns({"_dob": parse_text_date("date_of_birth"), "as_of": F.lit(as_of).cast("date")})
     age, label, sort = age_band_columns(F.col("_dob"), F.col("as_of"))
     text = stage_text("date_of_birth")
@@ -233,7 +232,7 @@ def build_dim_client_from(src: Sources, fact: DataFrame) -> DataFrame:
     lookups = src.table("lookups")
     ids = fact.select("client_id").distinct()
     clients = src.table("client_records").select("client_id", "created_at", "created_by")
-    pivot = pivot_client_attributes(src)
+    pivot = pivot_client_attributes_from(src)
     df = ids.join(clients, "client_id", "left").join(pivot, "client_id", "left")
     df = with_gender_clean(df, "gender", "_gender")
     df = with_nationality_clean(df, "nationality", "_nationality", lookups)
@@ -391,6 +390,3 @@ def publish_star_to(star: Star, path: str) -> DataFrame:
         out = out.unionByName(c)
     return out
 
-
-def publish_star(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
-    return publish_star_to(Star.from_sources(spark, root), path or scratch_dir(spark, "star"))

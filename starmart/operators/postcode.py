@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from starmart import rules as R
 from starmart.functions.text import trim_ws
-from starmart.operators.reshape import pivot_client_attributes
+from starmart.operators.reshape import pivot_client_attributes_from
 from starmart.sources.storage import scratch_dir
 from starmart.sources.tables import Sources
 
@@ -71,7 +71,7 @@ def with_final_postcode(df: DataFrame, raw: str, out: str = "final_postcode") ->
 
 
 def _raw_postcodes(src: Sources) -> DataFrame:
-    return pivot_client_attributes(src).select(F.col("post_code").alias("post_code_raw")).distinct()
+    return pivot_client_attributes_from(src).select(F.col("post_code").alias("post_code_raw")).distinct()
 
 
 def normalize_postcodes(spark: SparkSession, root: str) -> DataFrame:

@@ -95,21 +95,21 @@ def concat_sorted(df: DataFrame, key: str, value: str, sep: str = ", ") -> DataF
 
 # ---------------------------------------------------------------- extract pieces
 
-def pivot_client_attributes(src: Sources) -> DataFrame:
+def pivot_client_attributes_from(src: Sources) -> DataFrame:
     return pivot_eav(
         src.live("client_attributes"), "attr_client_id", "attr_field", "attr_value",
         CLIENT_FIELDS, "client_id",
     )
 
 
-def pivot_case_attributes(src: Sources) -> DataFrame:
+def pivot_case_attributes_from(src: Sources) -> DataFrame:
     return pivot_eav(
         src.live("case_attributes"), "case_attr_case_id", "case_attr_field", "case_attr_value",
         CASE_FIELDS, "case_id",
     )
 
 
-def household_reference(src: Sources) -> DataFrame:
+def household_reference_from(src: Sources) -> DataFrame:
     """Each live client's household: latest live link, else own id for a main client.
 
     Latest means the greatest creation time, null times last, ties to the
@@ -131,7 +131,7 @@ def household_reference(src: Sources) -> DataFrame:
     )
 
 
-def previous_owners(src: Sources) -> DataFrame:
+def previous_owners_from(src: Sources) -> DataFrame:
     hist = src.table("case_ownership_history")
     return concat_sorted(hist, "hist_case_id", "hist_previous_owner").select(
         F.col("hist_case_id").alias("case_id"), F.col("joined").alias("previous_owners")
@@ -320,7 +320,7 @@ def build_interactions_from(src: Sources, with_action_id: bool = False) -> DataF
 
     clients = src.live("client_records")
     cases = src.live("cases")
-    case_pivot = pivot_case_attributes(src).select(
+    case_pivot = pivot_case_attributes_from(src).select(
         "case_id",
         F.col("project_tag").alias("case_project_tag"),
         F.col("referral_source").alias("case_referral_source"),
@@ -329,11 +329,11 @@ def build_interactions_from(src: Sources, with_action_id: bool = False) -> DataF
     )
     flat = (
         rows.join(clients, "client_id", "left")
-        .join(household_reference(src), "client_id", "left")
-        .join(pivot_client_attributes(src), "client_id", "left")
+        .join(household_reference_from(src), "client_id", "left")
+        .join(pivot_client_attributes_from(src), "client_id", "left")
         .join(cases, "case_id", "left")
         .join(case_pivot, "case_id", "left")
-        .join(previous_owners(src), "case_id", "left")
+        .join(previous_owners_from(src), "case_id", "left")
         .join(F.broadcast(staff_attributes(src)), "_staff_key", "left")
         .join(per_case, "case_id", "left")
     )
@@ -365,3 +365,21 @@ def analytics_view(df: DataFrame, pii_cols: list[str] | None = None) -> DataFram
 
 def analytics_view_query(spark: SparkSession, root: str) -> DataFrame:
     return analytics_view(build_interactions(spark, root))
+
+
+def pivot_client_attributes(spark: SparkSession, root: str) -> DataFrame:
+    """One row per client with the 36 client EAV fields (greatest live value each)."""
+    return pivot_client_attributes_from(Sources(spark, root))
+
+
+def pivot_case_attributes(spark: SparkSession, root: str) -> DataFrame:
+    """One row per case with the five case EAV fields (greatest live value each)."""
+    return pivot_case_attributes_from(Sources(spark, root))
+
+
+def household_reference(spark: SparkSession, root: str) -> DataFrame:
+    return household_reference_from(Sources(spark, root))
+
+
+def previous_owners(spark: SparkSession, root: str) -> DataFrame:
+    return previous_owners_from(Sources(spark, root))

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from starmart.functions.dates import parse_text_date
 from starmart.functions.text import proper_case, stage_text, staff_name, strip_control, trim_ws
-from starmart.operators.reshape import build_interactions_from, pivot_client_attributes
+from starmart.operators.reshape import build_interactions_from, pivot_client_attributes_from
 from starmart.sources.tables import Sources
 
 # Flat-table columns that become dates: timestamps are truncated, text is parsed.
@@ -109,12 +109,12 @@ def parse_client_dates_from(pivot: DataFrame) -> DataFrame:
 
 
 def parse_client_dates(spark: SparkSession, root: str) -> DataFrame:
-    return parse_client_dates_from(pivot_client_attributes(Sources(spark, root)))
+    return parse_client_dates_from(pivot_client_attributes_from(Sources(spark, root)))
 
 
 def staged_date_failures(spark: SparkSession, root: str) -> DataFrame:
     """Per client date field: values present, values parsed, and failures."""
-    pivot = pivot_client_attributes(Sources(spark, root))
+    pivot = pivot_client_attributes_from(Sources(spark, root))
     aggs = []
     for c in CLIENT_DATE_FIELDS:
         text = stage_text(c)

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from starmart import rules as R
 from starmart.functions.text import clean_then_trim, stage_text, strip_control, trim_ws
-from starmart.operators.reshape import pivot_client_attributes
+from starmart.operators.reshape import pivot_client_attributes_from
 from starmart.sources.tables import Sources, live_rows
 
 _NUMBER = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
@@ -244,7 +244,7 @@ def clean_other_columns_from(pivot: DataFrame, specs: dict[str, dict] | None = N
 
 
 def clean_other_columns(spark: SparkSession, root: str) -> DataFrame:
-    return clean_other_columns_from(pivot_client_attributes(Sources(spark, root)))
+    return clean_other_columns_from(pivot_client_attributes_from(Sources(spark, root)))
 
 
 # ---------------------------------------------------------------- value maps
@@ -254,19 +254,19 @@ def _distinct(df: DataFrame, col: str, raw_name: str) -> DataFrame:
 
 
 def clean_gender_map(spark: SparkSession, root: str) -> DataFrame:
-    pivot = pivot_client_attributes(Sources(spark, root))
+    pivot = pivot_client_attributes_from(Sources(spark, root))
     return with_gender_clean(_distinct(pivot, "gender", "gender_raw"), "gender_raw", "gender_clean")
 
 
 def clean_nationality_map(spark: SparkSession, root: str) -> DataFrame:
     src = Sources(spark, root)
-    values = _distinct(pivot_client_attributes(src), "nationality", "nationality_raw")
+    values = _distinct(pivot_client_attributes_from(src), "nationality", "nationality_raw")
     return with_nationality_clean(values, "nationality_raw", "nationality_clean", src.table("lookups"))
 
 
 def clean_employment_map(spark: SparkSession, root: str) -> DataFrame:
     src = Sources(spark, root)
-    values = _distinct(pivot_client_attributes(src), "employment_status", "employment_raw")
+    values = _distinct(pivot_client_attributes_from(src), "employment_status", "employment_raw")
     return with_employment_clean(values, "employment_raw", "employment_clean", src.table("lookups"))
 
 
@@ -286,7 +286,7 @@ def review_queue(spark: SparkSession, root: str) -> DataFrame:
     cleaning, so each cleaner runs once per distinct value."""
     src = Sources(spark, root)
     lookups = src.table("lookups")
-    pivot = pivot_client_attributes(src)
+    pivot = pivot_client_attributes_from(src)
 
     def counted(df: DataFrame, col: str) -> DataFrame:
         return df.groupBy(F.col(col).alias("raw_value")).agg(F.count(F.lit(1)).alias("occurrences"))
