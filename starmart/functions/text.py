@@ -5,10 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading or trailing Unicode white space: spaces, tabs, line breaks, no-break spaces.
-_EDGE_WS = r"(?U)^\s+|\s+$"
-# Unicode control characters (general category Cc).
-_CONTROL = r"\p{Cc}"
+# Unicode white space (the White_Space property): tab, line feed, vertical tab,
+# form feed, carriage return, space, next line, no-break space, ogham space mark,
+# the en quad to hair space range, line and paragraph separators, narrow
+# no-break space, medium mathematical space and ideographic space.
+WHITE_SPACE = (
+    "\t\n\u000b\u000c\r \u0085\u00a0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
+# Unicode control characters (general category Cc): U+0000-U+001F and U+007F-U+009F.
+CONTROL_CHARACTERS = "".join(chr(c) for c in list(range(0x00, 0x20)) + list(range(0x7F, 0xA0)))
 # Runs of letters, or runs of anything else, for word-start casing.
 _RUNS = r"(\p{L}+|\P{L}+)"
 
@@ -18,13 +25,15 @@ def _c(col: Column | str) -> Column:
 
 
 def trim_ws(col: Column | str) -> Column:
-    """Remove leading and trailing Unicode white space (``trim`` keeps tabs)."""
-    return F.regexp_replace(_c(col), _EDGE_WS, "")
+    """Remove leading and trailing Unicode white space (plain ``trim`` only
+    removes spaces). A native trim with an explicit character set, not a regex."""
+    return F.trim(_c(col), F.lit(WHITE_SPACE))
 
 
 def strip_control(col: Column | str) -> Column:
-    """Delete every control character anywhere in the value."""
-    return F.regexp_replace(_c(col), _CONTROL, "")
+    """Delete every control character anywhere in the value (``translate``
+    deletes characters that have no replacement)."""
+    return F.translate(_c(col), CONTROL_CHARACTERS, "")
 
 
 def stage_text(col: Column | str) -> Column:

@@ -10,7 +10,7 @@ actions to their case's clients and the per-key aggregates.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +20,8 @@ from starmart.functions.dates import fy_label, fy_month_no, fy_start_year, parse
 from starmart.functions.text import fold_ws_key, stage_text, staff_name
 from starmart.operators.postcode import enrich_postcodes, with_final_postcode
 from starmart.operators.reshape import (
-    case_columns,
+    case_columns_from,
+    case_link_stats,
     live_case_clients,
     pivot_client_attributes_from,
     referral_signpost_columns,
@@ -32,7 +33,7 @@ from starmart.operators.vocabulary import (
     with_employment_clean,
     with_gender_clean,
     with_nationality_clean,
-    with_standardized,
+    with_standardized_columns,
 )
 from starmart.sources.tables import Sources
 
@@ -83,7 +84,11 @@ def flag_regulated_column(
 ) -> DataFrame:
     """``IAA`` when (type, Q3 answer) is listed in the rule table, else ``Non-IAA``."""
     pairs = rules if rules is not None else DEFAULT_REGULATED_RULES
-    table = df.sparkSession.createDataFrame(pairs, "_rt string, _rq string").withColumn("_hit", F.lit(True))
+    table = (
+        df.sparkSession.createDataFrame(pairs, "_rt string, _rq string")
+        .groupBy("_rt", "_rq")
+        .agg(F.lit(True).alias("_hit"))
+    )
     joined = df.join(
         F.broadcast(table),
         (fold_ws_key(type_col) == F.col("_rt")) & (fold_ws_key(q3_col) == F.col("_rq")),
@@ -227,18 +232,27 @@ ASSESSED_COLUMNS = [
 ]
 
 
-def build_dim_client_from(src: Sources, fact: DataFrame) -> DataFrame:
-    """One row per client referenced by the fact, with cleaned attributes and geography."""
+def fact_client_ids(src: Sources) -> DataFrame:
+    """Distinct clients the fact references: live clients linked to a live case
+    that has at least one live action. Read from the link table and the case
+    keys of actions, without building the fanned-out fact."""
+    acted = src.live("contacts").select(F.col("action_case_id").alias("case_id"))
+    return live_case_clients(src).join(acted, "case_id", "left_semi").select("client_id").distinct()
+
+
+def client_attributes_from(src: Sources) -> DataFrame:
+    """Cleaned attributes and geography of every live client.
+
+    Each cleaner joins only fixed-size, key-unique rule tables, so a report
+    that reads none of its output column has that join removed by the
+    optimiser."""
     lookups = src.table("lookups")
-    ids = fact.select("client_id").distinct()
-    clients = src.table("client_records").select("client_id", "created_at", "created_by")
-    pivot = pivot_client_attributes_from(src)
-    df = ids.join(clients, "client_id", "left").join(pivot, "client_id", "left")
+    clients = src.live("client_records").select("client_id", "created_at", "created_by")
+    df = clients.join(pivot_client_attributes_from(src), "client_id", "left")
     df = with_gender_clean(df, "gender", "_gender")
     df = with_nationality_clean(df, "nationality", "_nationality", lookups)
     df = with_employment_clean(df, "employment_status", "_employment", lookups)
-    for out, src_col in OTHER_CLIENT_COLUMNS:
-        df = with_standardized(df, src_col, f"_clean_{out}")
+    df = with_standardized_columns(df, [(f"_clean_{o}", r) for o, r in OTHER_CLIENT_COLUMNS])
     df = with_final_postcode(df, "post_code")
     df = enrich_postcodes(df, src.table("postcode_gazetteer"), src.table("postcode_cache"))
     cleaned = {
@@ -257,26 +271,21 @@ def build_dim_client_from(src: Sources, fact: DataFrame) -> DataFrame:
     )
 
 
+def build_dim_client_from(src: Sources) -> DataFrame:
+    """One row per client referenced by the fact, with cleaned attributes and geography."""
+    return client_attributes_from(src).join(fact_client_ids(src), "client_id", "left_semi")
+
+
 def build_dim_client(spark: SparkSession, root: str) -> DataFrame:
-    src = Sources(spark, root)
-    return build_dim_client_from(src, build_fact_actions_from(src))
+    return build_dim_client_from(Sources(spark, root))
 
 
 # ---------------------------------------------------------------- enquiry dimension
 
-def build_dim_enquiry_from(src: Sources) -> DataFrame:
-    """One row per case referenced by the fact, with roles, answers, band and case columns."""
-    contacts = src.live("contacts").select(
-        "action_id", F.col("action_case_id").alias("case_id"), "action_date",
-        "action_deadline_date", "action_duration_mins", "action_notes",
-    )
-    rows = contacts.join(live_case_clients(src), "case_id", "inner")
-    per_case = case_columns(rows)
-    cases = src.table("cases")
-    df = per_case.join(cases, "case_id", "inner")
+def _enquiry_columns(per_case_cols: list[str]) -> list[Column]:
     opened, closed = F.to_date("case_date"), F.to_date("case_closed_at")
     band, band_sort = closure_band_columns(opened, closed)
-    return df.select(
+    return [
         "case_id",
         F.col("min_client_id").alias("client_id"),
         opened.alias("opened_date"),
@@ -290,8 +299,24 @@ def build_dim_enquiry_from(src: Sources) -> DataFrame:
         stage_text("case_q3_answer").alias("q3_answer"),
         band.alias("closure_band"),
         band_sort.alias("closure_band_sort"),
-        "last_action_date", "latest_deadline_date", "enquiry_time", "last_action_info",
-    )
+        *per_case_cols,
+    ]
+
+
+_PER_CASE = ["last_action_date", "latest_deadline_date", "enquiry_time", "last_action_info"]
+
+
+def enquiry_attributes_from(src: Sources) -> DataFrame:
+    """Dates, staff roles, type, answers and closure band of every live case,
+    without the per-case action columns (reports join facts to these)."""
+    cases = src.live("cases").join(case_link_stats(src).select("case_id", "min_client_id"), "case_id", "left")
+    return cases.select(*_enquiry_columns([]))
+
+
+def build_dim_enquiry_from(src: Sources) -> DataFrame:
+    """One row per case referenced by the fact, with roles, answers, band and case columns."""
+    df = case_columns_from(src).join(src.table("cases"), "case_id", "inner")
+    return df.select(*_enquiry_columns(_PER_CASE))
 
 
 def build_dim_enquiry(spark: SparkSession, root: str) -> DataFrame:
@@ -325,41 +350,80 @@ def build_dim_staff(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- the star
 
-@dataclass
+def calendar_fy_labels(start: dt.date, end: dt.date, fy_start: int = FY_START_MONTH) -> list[str]:
+    """Financial-year labels of a calendar range, computed from its bounds."""
+    first = start.year - (1 if start.month < fy_start else 0)
+    last = end.year - (1 if end.month < fy_start else 0)
+    return [f"{y}/{(y + 1) % 100:02d}" for y in range(first, last + 1)]
+
+
 class Star:
-    """The fact and dimensions; lazy DataFrames, so each report only plans
-    the columns it uses and Catalyst prunes the rest."""
+    """The fact and dimensions as lazy DataFrames, each built on first use.
+
+    A report only plans the tables and columns it reads, and Catalyst prunes
+    the rest. ``client_attributes`` and ``enquiry_attributes`` carry the
+    dimension columns for every live client and case; reports that reach them
+    from fact rows use these, which avoids deriving the dimension's row set
+    from the fact a second time.
+    """
 
-    fact: DataFrame
-    dim_client: DataFrame
-    dim_enquiry: DataFrame
-    dim_staff: DataFrame
-    dim_date: DataFrame
+    def __init__(self, builders: dict[str, Callable[[], DataFrame]], fy_labels: list[str]):
+        self._builders = builders
+        self._built: dict[str, DataFrame] = {}
+        self.fy_labels = fy_labels
+
+    def _get(self, name: str) -> DataFrame:
+        if name not in self._built:
+            self._built[name] = self._builders[name]()
+        return self._built[name]
+
+    fact = property(lambda self: self._get("fact"))
+    dim_client = property(lambda self: self._get("dim_client"))
+    dim_enquiry = property(lambda self: self._get("dim_enquiry"))
+    dim_staff = property(lambda self: self._get("dim_staff"))
+    dim_date = property(lambda self: self._get("dim_date"))
+    client_attributes = property(lambda self: self._get("client_attributes"))
+    enquiry_attributes = property(lambda self: self._get("enquiry_attributes"))
 
     @classmethod
-    def from_sources(cls, spark: SparkSession, root: str) -> Star:
+    def from_sources(
+        cls, spark: SparkSession, root: str, start: dt.date = CALENDAR_START, end: dt.date = CALENDAR_END,
+    ) -> Star:
         src = Sources(spark, root)
-        fact = build_fact_actions_from(src)
         return cls(
-            fact=fact,
-            dim_client=build_dim_client_from(src, fact),
-            dim_enquiry=build_dim_enquiry_from(src),
-            dim_staff=build_dim_staff_from(src.table("staff")),
-            dim_date=build_dim_date(spark),
+            {
+                "fact": lambda: build_fact_actions_from(src),
+                "dim_client": lambda: build_dim_client_from(src),
+                "dim_enquiry": lambda: build_dim_enquiry_from(src),
+                "dim_staff": lambda: build_dim_staff_from(src.table("staff")),
+                "dim_date": lambda: build_dim_date(spark, start, end),
+                "client_attributes": lambda: client_attributes_from(src),
+                "enquiry_attributes": lambda: enquiry_attributes_from(src),
+            },
+            calendar_fy_labels(start, end),
         )
 
     @classmethod
     def from_published(cls, spark: SparkSession, path: str) -> Star:
         """Read a star written by :func:`publish_star_to`."""
-        def read(name: str) -> DataFrame:
-            return spark.read.parquet(f"{path.rstrip('/')}/{name}")
+        base = path.rstrip("/")
+
+        def reader(name: str) -> Callable[[], DataFrame]:
+            return lambda: spark.read.parquet(f"{base}/{name}")
 
+        dim_date = spark.read.parquet(f"{base}/dim_date")
+        labels = sorted(r[0] for r in dim_date.select("fy_label").distinct().collect())
         return cls(
-            fact=read("fact_actions").drop("fiscal_year"),
-            dim_client=read("dim_client"),
-            dim_enquiry=read("dim_enquiry"),
-            dim_staff=read("dim_staff"),
-            dim_date=read("dim_date"),
+            {
+                "fact": lambda: spark.read.parquet(f"{base}/fact_actions").drop("fiscal_year"),
+                "dim_client": reader("dim_client"),
+                "dim_enquiry": reader("dim_enquiry"),
+                "dim_staff": reader("dim_staff"),
+                "dim_date": lambda: dim_date,
+                "client_attributes": reader("dim_client"),
+                "enquiry_attributes": reader("dim_enquiry"),
+            },
+            labels,
         )
 
 

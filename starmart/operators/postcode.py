@@ -119,11 +119,12 @@ def infer_region(final: Column, region: Column) -> Column:
 
 
 def _gazetteer_keyed(gazetteer: DataFrame) -> DataFrame:
-    return gazetteer.select(
-        postcode_key(F.col("postcode")).alias("_pc_key"),
-        F.col("admin_district").alias("_g_district"),
-        F.col("admin_ward").alias("_g_ward"),
-        F.col("region").alias("_g_region"),
+    """One gazetteer row per match key (postcodes are unique, so this only
+    makes the uniqueness known to the optimiser)."""
+    return gazetteer.groupBy(postcode_key(F.col("postcode")).alias("_pc_key")).agg(
+        F.max("admin_district").alias("_g_district"),
+        F.max("admin_ward").alias("_g_ward"),
+        F.max("region").alias("_g_region"),
     )
 
 

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.text import fold_key, fold_ws_key
+from starmart.operators.hygiene import stage
 from starmart.sources.tables import Sources
 
 # Client EAV fields carried into the extract, as stored in attr_field.
@@ -169,29 +170,50 @@ def interaction_grain(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def case_columns(rows: DataFrame) -> DataFrame:
-    """Per case over fanned rows: last action date, latest deadline, total minutes,
-    notes of the latest action (null dates last, ties to the smallest action id),
-    and the smallest client id."""
+def case_link_stats(src: Sources) -> DataFrame:
+    """Per case: the number of live client link rows (its fan-out) and the
+    smallest linked client id."""
+    return live_case_clients(src).groupBy("case_id").agg(
+        F.count(F.lit(1)).alias("links"), F.min("client_id").alias("min_client_id")
+    )
+
+
+def case_columns_from(src: Sources) -> DataFrame:
+    """Per case with at least one live action and live client link: last action
+    date, latest deadline, total minutes over the fanned-out rows, the notes of
+    the latest action (null dates last, ties to the smallest action id), and
+    the smallest client id.
+
+    Every live action of a case fans out to the same k link rows, so the
+    fanned-out maximum equals the per-action maximum and the fanned-out sum is
+    k times the per-action sum. Actions are aggregated per case (partially,
+    map-side, so a case holding a large share of all actions is combined
+    before the shuffle) and never multiplied out.
+    """
     date = F.col("action_date")
-    return rows.groupBy("case_id").agg(
-        F.max("action_date").alias("last_action_date"),
-        F.max("action_deadline_date").alias("latest_deadline_date"),
-        F.sum("action_duration_mins").cast("bigint").alias("enquiry_time"),
-        last_by_order(F.col("action_notes"), date.isNotNull(), date, -F.col("action_id")).alias(
-            "last_action_info"
-        ),
-        F.min("client_id").alias("min_client_id"),
+    per_case = (
+        src.live("contacts")
+        .select(F.col("action_case_id").alias("case_id"), "action_id", "action_date",
+                "action_deadline_date", "action_duration_mins", "action_notes")
+        .groupBy("case_id")
+        .agg(
+            F.max("action_date").alias("last_action_date"),
+            F.max("action_deadline_date").alias("latest_deadline_date"),
+            F.sum("action_duration_mins").alias("_minutes"),
+            last_by_order(F.col("action_notes"), date.isNotNull(), date, -F.col("action_id")).alias(
+                "last_action_info"
+            ),
+        )
+    )
+    return per_case.join(case_link_stats(src), "case_id", "inner").select(
+        "case_id", "last_action_date", "latest_deadline_date",
+        (F.col("_minutes") * F.col("links")).cast("bigint").alias("enquiry_time"),
+        "last_action_info", "min_client_id",
     )
 
 
 def case_window_columns(spark: SparkSession, root: str) -> DataFrame:
-    src = Sources(spark, root)
-    rows = interaction_rows(
-        src, ["action_id", "action_case_id", "action_date", "action_deadline_date",
-              "action_duration_mins", "action_notes"],
-    )
-    return case_columns(rows).drop("min_client_id")
+    return case_columns_from(Sources(spark, root)).drop("min_client_id")
 
 
 def split_by_type(type_col: Column, routes: dict[str, list[tuple[str, Column]]]) -> list[Column]:
@@ -310,16 +332,38 @@ FLAT_COLUMNS = (
 )
 
 
-def build_interactions_from(src: Sources, with_action_id: bool = False) -> DataFrame:
-    """The 80-column flat interaction table: one row per live action and live
-    client link of its live case, with client and case pivots, household,
-    owner history, acting staff attributes and the per-case columns."""
-    rows = interaction_rows(src)
-    rows = rows.select("*", *referral_signpost_columns(), fold_ws_key("action_by").alias("_staff_key"))
-    per_case = case_columns(rows).drop("min_client_id")
+def _named(pairs: list[tuple[str, str]]) -> list[Column]:
+    return [F.col(src).alias(out) for out, src in pairs]
+
 
-    clients = src.live("client_records")
-    cases = src.live("cases")
+def interaction_sides(src: Sources) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The three inputs of the flat table, already in flat column names.
+
+    * actions: one row per live action, with the routed referral/signpost
+      columns and the staff match key (both from the raw values);
+    * links: one row per live link of a live case to a live client, carrying
+      every client and case column (pivots, household, owners, per-case
+      columns), all reduced to one row per key before this join;
+    * staff: acting-staff attributes by staff key (fixed size).
+    """
+    contacts = src.live("contacts")
+    actions = contacts.select(
+        "action_id",
+        F.col("action_case_id").alias("_case_id"),
+        fold_ws_key("action_by").alias("_staff_key"),
+        *_named([(o, s) for o, s in _ACTION_OUT if s.startswith("action_")]),
+        *[c for c in referral_signpost_columns()],
+    )
+    clients = src.live("client_records").join(household_reference_from(src), "client_id", "left")
+    clients = clients.join(pivot_client_attributes_from(src), "client_id", "left").select(
+        F.col("client_id").alias("_client_id"),
+        F.col("client_id").alias("client_reference"),
+        F.col("household_ref").alias("household_reference"),
+        F.col("is_primary_client").alias("is_main_client"),
+        F.col("created_at").alias("client_added_date"),
+        F.col("created_by").alias("client_added_by"),
+        *_named(_CLIENT_OUT + _PII_OUT),
+    )
     case_pivot = pivot_case_attributes_from(src).select(
         "case_id",
         F.col("project_tag").alias("case_project_tag"),
@@ -327,27 +371,44 @@ def build_interactions_from(src: Sources, with_action_id: bool = False) -> DataF
         F.col("signpost_source").alias("case_signpost_source"),
         F.col("vulnerabilities").alias("case_vulnerabilities"),
     )
-    flat = (
-        rows.join(clients, "client_id", "left")
-        .join(household_reference_from(src), "client_id", "left")
-        .join(pivot_client_attributes_from(src), "client_id", "left")
-        .join(cases, "case_id", "left")
+    cases = (
+        src.live("cases")
         .join(case_pivot, "case_id", "left")
         .join(previous_owners_from(src), "case_id", "left")
-        .join(F.broadcast(staff_attributes(src)), "_staff_key", "left")
-        .join(per_case, "case_id", "left")
+        .join(case_columns_from(src).drop("min_client_id"), "case_id", "inner")
+        .select(
+            F.col("case_id").alias("_case_id"),
+            *_named(_CASE_OUT),
+            *[F.col(c) for c in ("last_action_date", "latest_deadline_date", "enquiry_time", "last_action_info")],
+        )
     )
-    out = [
-        F.col("client_id").alias("client_reference"),
-        F.col("household_ref").alias("household_reference"),
-        F.col("is_primary_client").alias("is_main_client"),
-        F.col("created_at").alias("client_added_date"),
-        F.col("created_by").alias("client_added_by"),
-    ]
-    out += [F.col(s).alias(o) for o, s in _CLIENT_OUT + _PII_OUT + _CASE_OUT + _ACTION_OUT]
-    if with_action_id:
-        out = [F.col("action_id")] + out
-    return flat.select(*out)
+    links = (
+        live_case_clients(src)
+        .select(F.col("case_id").alias("_case_id"), F.col("client_id").alias("_client_id"))
+        .join(clients, "_client_id", "inner")
+        .join(cases, "_case_id", "inner")
+        .drop("_client_id")
+    )
+    return actions, links, staff_attributes(src)
+
+
+def build_interactions_from(src: Sources, staged: bool = False, with_action_id: bool = False) -> DataFrame:
+    """The 80-column flat interaction table: one row per live action and live
+    client link of its live case, with client and case pivots, household,
+    owner history, acting staff attributes and the per-case columns.
+
+    The large actions side is shuffled once, on its case key, against the
+    pre-joined link side; AQE's skew join splits a case holding a large share
+    of all actions. With ``staged`` each side is staged (typed, proper-cased,
+    trimmed, control-stripped) before the join, which gives the same table as
+    staging the joined result but touches each action once, not once per link.
+    """
+    actions, links, staff = interaction_sides(src)
+    if staged:
+        actions, links, staff = stage(actions), stage(links), stage(staff)
+    flat = actions.join(links, "_case_id", "inner").join(F.broadcast(staff), "_staff_key", "left")
+    cols = (["action_id"] if with_action_id else []) + FLAT_COLUMNS
+    return flat.select(*cols)
 
 
 def build_interactions(spark: SparkSession, root: str) -> DataFrame:

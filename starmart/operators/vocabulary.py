@@ -43,16 +43,21 @@ def controlled_labels(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _labels(lookups: DataFrame, group: str, alias: str) -> DataFrame:
-    return (
-        controlled_labels_from(lookups)
-        .filter(F.col("lookup_group") == group)
-        .select(F.col("label").alias(alias))
-    )
+    """Active labels of one group, one row per label. Grouping makes the
+    label a known unique key, so a join whose output is unused is removed."""
+    active = live_rows(lookups, active="is_active").filter(F.col("lookup_group") == group)
+    return active.select(F.col("label").alias(alias)).distinct()
 
 
 def _rule_table(spark: SparkSession, rows: list[tuple[str, str]], key: str, label: str) -> DataFrame:
+    """A key -> label rule table, grouped so the key is known unique (the first
+    listed label of a repeated key wins)."""
+    seen: dict[str, str] = {}
+    for k, v in rows:
+        seen.setdefault(k, v)
     schema = T.StructType([T.StructField(key, T.StringType()), T.StructField(label, T.StringType())])
-    return spark.createDataFrame(rows, schema)
+    table = spark.createDataFrame(list(seen.items()), schema)
+    return table.groupBy(key).agg(F.max(label).alias(label))
 
 
 def _match_label(df: DataFrame, raw: Column, labels: DataFrame, alias: str) -> DataFrame:
@@ -234,12 +239,32 @@ OTHER_CLIENT_COLUMNS = [
 ]
 
 
+def with_standardized_columns(
+    df: DataFrame, columns: list[tuple[str, str]], specs: dict[str, dict] | None = None
+) -> DataFrame:
+    """Apply the shared pattern to several (output, raw) columns. Columns
+    without rule tables are done together in two projections; columns with a
+    controlled list or aliases get their own lookups."""
+    specs = specs or {}
+    plain = [(o, r) for o, r in columns if not specs.get(o)]
+    for out, raw in columns:
+        if specs.get(out):
+            df = with_standardized(df, raw, out, **specs[out])
+    if plain:
+        df = df.withColumns({f"_std_{o}": stage_text(r) for o, r in plain})
+        df = df.withColumns({
+            o: F.when(F.col(f"_std_{o}").isNull() | (F.col(f"_std_{o}") == ""), F.lit(R.MISSING))
+            .otherwise(F.col(f"_std_{o}"))
+            for o, _ in plain
+        }).drop(*[f"_std_{o}" for o, _ in plain])
+    return df
+
+
 def clean_other_columns_from(pivot: DataFrame, specs: dict[str, dict] | None = None) -> DataFrame:
     """Client id and the ten columns standardised with the shared pattern."""
-    specs = specs or {}
-    df = pivot
-    for out, src_col in OTHER_CLIENT_COLUMNS:
-        df = with_standardized(df, src_col, f"_clean_{out}", **specs.get(out, {}))
+    cols = [(f"_clean_{o}", r) for o, r in OTHER_CLIENT_COLUMNS]
+    specs = {f"_clean_{o}": v for o, v in (specs or {}).items()}
+    df = with_standardized_columns(pivot, cols, specs)
     return df.select("client_id", *[F.col(f"_clean_{o}").alias(o) for o, _ in OTHER_CLIENT_COLUMNS])
 
 

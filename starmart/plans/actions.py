@@ -59,7 +59,7 @@ def actions_by_fy(spark: SparkSession, root: str) -> DataFrame:
 def actions_for_new_enquiries_by_fy(spark: SparkSession, root: str) -> DataFrame:
     """Fact rows whose case was opened in the year, whenever the action happened."""
     star = Star.from_sources(spark, root)
-    opened = star.dim_enquiry.select("case_id", "opened_date")
+    opened = star.enquiry_attributes.select("case_id", "opened_date")
     rows = by_calendar(star.fact.select("case_id").join(opened, "case_id", "inner"), "opened_date", star)
     counts = rows.groupBy("fy_label").agg(blank_count(F.count(F.lit(1))).alias("actions_for_new_enquiries"))
     return on_frame(fy_frame(star).select("fy_label"), [counts], ["fy_label"])
@@ -117,7 +117,7 @@ def format_growth(spark: SparkSession, root: str) -> DataFrame:
 
 def actions_by_service_area_by_fy(spark: SparkSession, root: str) -> DataFrame:
     star = Star.from_sources(spark, root)
-    rows = fact_by_fy(star, "client_id").join(star.dim_client.select("client_id", "region"), "client_id", "left")
+    rows = fact_by_fy(star, "client_id").join(star.client_attributes.select("client_id", "region"), "client_id", "left")
     in_area = F.coalesce(F.col("region") == R.SERVICE_AREA, F.lit(False))
     counts = rows.groupBy("fy_label").agg(
         blank_count(F.count(F.lit(1))).alias("total_actions"),

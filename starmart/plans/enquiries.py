@@ -109,7 +109,7 @@ def iaa_enquiries_and_actions_by_fy(spark: SparkSession, root: str) -> DataFrame
     their shares of all active enquiries and all actions."""
     star = Star.from_sources(spark, root)
     flags = flag_regulated_column(
-        star.dim_enquiry.select("case_id", "enquiry_type", "q3_answer"), "enquiry_type", "q3_answer"
+        star.enquiry_attributes.select("case_id", "enquiry_type", "q3_answer"), "enquiry_type", "q3_answer"
     ).select("case_id", (F.col("is_iaa") == "IAA").alias("iaa"))
     rows = fact_by_fy(star, "case_id").join(flags, "case_id", "left")
     iaa = F.coalesce(F.col("iaa"), F.lit(False))
@@ -153,7 +153,7 @@ def enquiry_type_share_by_fy(spark: SparkSession, root: str) -> DataFrame:
     new = enquiries_on(star, "opened_date", ["enquiry_type"]).select(
         "fy_label", "enquiry_type", F.lit(1).alias("n_new"), F.lit(0).alias("n_total")
     )
-    types = star.dim_enquiry.select("case_id", "enquiry_type")
+    types = star.enquiry_attributes.select("case_id", "enquiry_type")
     active = entities_by_fy(star, "case_id").join(types, "case_id", "left").select(
         "fy_label", "enquiry_type", F.lit(0).alias("n_new"), F.lit(1).alias("n_total")
     )
@@ -178,7 +178,7 @@ def enquiries_by_q_answer_by_fy(spark: SparkSession, root: str) -> DataFrame:
     answer filter in its denominator, so it is 1 wherever there is an
     enquiry; ``share`` divides by all of the year's active enquiries."""
     star = Star.from_sources(spark, root)
-    answers = star.dim_enquiry.select("case_id", "q1_answer", "q2_answer", "q3_answer")
+    answers = star.enquiry_attributes.select("case_id", "q1_answer", "q2_answer", "q3_answer")
     pairs = entities_by_fy(star, "case_id")
     long = pairs.join(answers, "case_id", "left").selectExpr(
         "fy_label", "case_id",
@@ -222,7 +222,7 @@ def enquiries_by_service_area_by_fy(spark: SparkSession, root: str) -> DataFrame
     shared case can count in both."""
     star = Star.from_sources(spark, root)
     rows = entities_by_fy(star, "case_id", ("client_id",)).join(
-        star.dim_client.select("client_id", "region"), "client_id", "left"
+        star.client_attributes.select("client_id", "region"), "client_id", "left"
     )
     in_area = F.coalesce(F.col("region") == R.SERVICE_AREA, F.lit(False))
     per_case = rows.groupBy("fy_label", "case_id").agg(
@@ -243,7 +243,7 @@ def enquiries_by_service_area_by_fy(spark: SparkSession, root: str) -> DataFrame
 
 def enquiries_by_closure_band_by_fy(spark: SparkSession, root: str) -> DataFrame:
     star = Star.from_sources(spark, root)
-    bands = star.dim_enquiry.select("case_id", "closure_band", "closure_band_sort")
+    bands = star.enquiry_attributes.select("case_id", "closure_band", "closure_band_sort")
     pairs = entities_by_fy(star, "case_id")
     cells = pairs.join(bands, "case_id", "left").groupBy("fy_label", "closure_band", "closure_band_sort").agg(
         F.count(F.lit(1)).alias("enquiries")
@@ -264,7 +264,7 @@ def report_by_enquiry_type(spark: SparkSession, root: str) -> DataFrame:
     dates. Year totals are counted again over all types, never summed, so a
     client served under two types counts once."""
     star = Star.from_sources(spark, root)
-    types = star.dim_enquiry.select("case_id", "enquiry_type")
+    types = star.enquiry_attributes.select("case_id", "enquiry_type")
     rows = fact_by_fy(star, "case_id", "client_id").join(types, "case_id", "left")
     opened = enquiries_on(star, "opened_date", ["enquiry_type"])
     measures = ["total_actions", "total_enquiries", "clients_served", "new_enquiries"]

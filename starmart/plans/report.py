@@ -56,7 +56,7 @@ def month_frame(star: Star) -> DataFrame:
 
 def fy_labels(star: Star) -> list[str]:
     """The calendar's financial-year labels (a few dozen at most)."""
-    return sorted(r[0] for r in star.dim_date.select("fy_label").distinct().collect())
+    return list(star.fy_labels)
 
 
 def on_frame(frame: DataFrame, parts: list[DataFrame], keys: list[str]) -> DataFrame:

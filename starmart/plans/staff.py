@@ -26,7 +26,7 @@ def staff_workload_by_fy(spark: SparkSession, root: str) -> DataFrame:
     """Per (year, staff member): actions, enquiries owned, opened, open, created and closed."""
     star = Star.from_sources(spark, root)
     dim = star.dim_enquiry
-    owners = dim.select("case_id", "owner")
+    owners = star.enquiry_attributes.select("case_id", "owner")
     parts = [
         _role_counts(fact_by_fy(star, "action_by"), "action_by", "actions"),
         _role_counts(entities_by_fy(star, "case_id").join(owners, "case_id", "left"), "owner", "enquiries_owned"),

@@ -121,13 +121,14 @@ def check_schema(name: str, found: T.StructType, declared: T.StructType) -> None
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one source table with its declared schema, failing on drift.
 
-    The stored schema comes from file metadata only. The returned DataFrame
-    carries exactly the declared columns, so later projections prune the scan.
+    The stored schema comes from file metadata only (one footer). The returned
+    DataFrame carries exactly the declared columns, so later projections prune
+    the scan further.
     """
     declared = SCHEMAS[name]
-    path = table_path(root, name)
-    check_schema(name, spark.read.parquet(path).schema, declared)
-    return spark.read.schema(declared).parquet(path)
+    df = spark.read.parquet(table_path(root, name))
+    check_schema(name, df.schema, declared)
+    return df.select(*declared.fieldNames())
 
 
 def live_rows(df: DataFrame, deleted_at: str | None = None, active: str | None = None) -> DataFrame:
