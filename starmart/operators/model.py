@@ -454,3 +454,22 @@ def publish_star_to(star: Star, path: str) -> DataFrame:
         out = out.unionByName(c)
     return out
 
+
+
+# Closure band and sort key of each live case, in SQL (DuckDB).
+CLOSURE_BAND_SQL = """
+SELECT case_id,
+  CASE WHEN case_closed_at IS NULL THEN 'Open / Not yet closed'
+       WHEN case_date IS NULL THEN NULL
+       WHEN date_diff('day', CAST(case_date AS DATE), CAST(case_closed_at AS DATE)) <= 30 THEN 'Under 30 days'
+       WHEN date_diff('day', CAST(case_date AS DATE), CAST(case_closed_at AS DATE)) <= 90 THEN '31 - 90 days'
+       WHEN date_diff('day', CAST(case_date AS DATE), CAST(case_closed_at AS DATE)) <= 180 THEN '91 - 180 days'
+       ELSE 'Over 180 days' END AS closure_band,
+  CAST(CASE WHEN case_closed_at IS NULL THEN 5
+       WHEN case_date IS NULL THEN NULL
+       WHEN date_diff('day', CAST(case_date AS DATE), CAST(case_closed_at AS DATE)) <= 30 THEN 1
+       WHEN date_diff('day', CAST(case_date AS DATE), CAST(case_closed_at AS DATE)) <= 90 THEN 2
+       WHEN date_diff('day', CAST(case_date AS DATE), CAST(case_closed_at AS DATE)) <= 180 THEN 3
+       ELSE 4 END AS INTEGER) AS closure_band_sort
+FROM cases WHERE case_deleted_at IS NULL
+"""

@@ -212,3 +212,10 @@ def refresh_postcode_cache(spark: SparkSession, root: str, out_path: str | None
     merged = merged_cache(codes, src.table("postcode_cache"), src.table("postcode_gazetteer"))
     return write_cache(merged, out_path or scratch_dir(spark, "postcode_cache"))
 
+
+
+# One row per cached final postcode with its smallest values, in SQL (DuckDB).
+LOAD_POSTCODE_CACHE_SQL = """
+SELECT final_postcode, min(local_authority) AS local_authority, min(region) AS region, min(ward) AS ward
+FROM postcode_cache GROUP BY final_postcode
+"""

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions.text import fold_key, fold_ws_key
+from starmart.functions.text import WHITE_SPACE, fold_key, fold_ws_key
 from starmart.operators.hygiene import stage
 from starmart.sources.tables import Sources
 
@@ -444,3 +444,95 @@ def household_reference(spark: SparkSession, root: str) -> DataFrame:
 
 def previous_owners(spark: SparkSession, root: str) -> DataFrame:
     return previous_owners_from(Sources(spark, root))
+
+
+# ---------------------------------------------------------------- SQL statements of the same results
+# DuckDB SQL over the source tables, used to check the jobs above.
+
+# Live actions times live client links of their live case.
+INTERACTION_GRAIN_SQL = """
+SELECT a.action_id, a.action_case_id AS case_id, l.link_client_id AS client_id, a.action_date
+FROM contacts a
+JOIN cases c ON c.case_id = a.action_case_id AND c.case_deleted_at IS NULL
+JOIN case_client_link l ON l.link_case_id = c.case_id AND l.link_deleted_at IS NULL
+JOIN client_records r ON r.client_id = l.link_client_id AND r.client_deleted_at IS NULL
+WHERE a.action_deleted_at IS NULL
+"""
+
+# Greatest live value of each case EAV field per case.
+PIVOT_CASE_ATTRIBUTES_SQL = """
+SELECT case_attr_case_id AS case_id,
+  max(CASE WHEN lower(rtrim(case_attr_field, ' ')) = 'project tag' THEN case_attr_value END) AS project_tag,
+  max(CASE WHEN lower(rtrim(case_attr_field, ' ')) = 'project tag 2' THEN case_attr_value END) AS project_tag_2,
+  max(CASE WHEN lower(rtrim(case_attr_field, ' ')) = 'referral source' THEN case_attr_value END) AS referral_source,
+  max(CASE WHEN lower(rtrim(case_attr_field, ' ')) = 'signpost source' THEN case_attr_value END) AS signpost_source,
+  max(CASE WHEN lower(rtrim(case_attr_field, ' ')) = 'vulnerabilities' THEN case_attr_value END) AS vulnerabilities
+FROM case_attributes
+WHERE case_attr_deleted_at IS NULL
+GROUP BY case_attr_case_id
+"""
+
+# Previous owners of each case, sorted, repeats kept.
+PREVIOUS_OWNERS_SQL = """
+SELECT hist_case_id AS case_id,
+  string_agg(hist_previous_owner, ', ' ORDER BY hist_previous_owner) AS previous_owners
+FROM case_ownership_history
+GROUP BY hist_case_id
+"""
+
+# Latest live household link of each live client, else its own id for a main client.
+HOUSEHOLD_REFERENCE_SQL = """
+WITH ranked AS (
+  SELECT rel_client_id, rel_household_ref_id,
+    row_number() OVER (PARTITION BY rel_client_id
+                       ORDER BY rel_created_at DESC NULLS LAST, rel_household_ref_id ASC NULLS LAST) AS rn
+  FROM client_relationships WHERE rel_deleted_at IS NULL
+)
+SELECT c.client_id,
+  COALESCE(r.rel_household_ref_id, CASE WHEN c.is_primary_client = 1 THEN c.client_id END) AS household_ref
+FROM client_records c
+LEFT JOIN ranked r ON r.rel_client_id = c.client_id AND r.rn = 1
+WHERE c.client_deleted_at IS NULL
+"""
+
+# Organisation and date routed by the raw action type.
+SPLIT_REFERRAL_SIGNPOST_SQL = """
+SELECT action_id,
+  CASE WHEN lower(rtrim(action_type, ' ')) = 'referral' THEN action_referral_org END AS referral_agency,
+  CASE WHEN lower(rtrim(action_type, ' ')) = 'referral' THEN action_referral_date END AS referral_date,
+  CASE WHEN lower(rtrim(action_type, ' ')) = 'signpost' THEN action_referral_org END AS signpost_agency,
+  CASE WHEN lower(rtrim(action_type, ' ')) = 'signpost' THEN action_referral_date END AS signpost_date
+FROM contacts WHERE action_deleted_at IS NULL
+"""
+
+# Per-case columns over the fanned-out interaction rows.
+CASE_WINDOW_COLUMNS_SQL = """
+WITH g AS (
+  SELECT a.action_case_id AS case_id, a.action_id, a.action_date, a.action_deadline_date,
+         a.action_duration_mins, a.action_notes
+  FROM contacts a
+  JOIN cases c ON c.case_id = a.action_case_id AND c.case_deleted_at IS NULL
+  JOIN case_client_link l ON l.link_case_id = c.case_id AND l.link_deleted_at IS NULL
+  JOIN client_records r ON r.client_id = l.link_client_id AND r.client_deleted_at IS NULL
+  WHERE a.action_deleted_at IS NULL
+)
+SELECT case_id, max(action_date) AS last_action_date, max(action_deadline_date) AS latest_deadline_date,
+  CAST(sum(action_duration_mins) AS BIGINT) AS enquiry_time,
+  (array_agg(action_notes ORDER BY action_date DESC NULLS LAST, action_id ASC))[1] AS last_action_info
+FROM g GROUP BY case_id
+"""
+
+# The Unicode white-space characters as a DuckDB string expression.
+WHITE_SPACE_SQL = " || ".join(f"chr({ord(c)})" for c in WHITE_SPACE)
+
+# Acting staff attributes of each live action (names folded for case and edge white space).
+ACTION_STAFF_ATTRIBUTES_SQL = f"""
+WITH s AS (
+  SELECT lower(trim(staff_username, {WHITE_SPACE_SQL})) AS k, min(staff_access_level) AS staff_access_level,
+         min(staff_primary_site) AS staff_site
+  FROM staff WHERE staff_deleted_at IS NULL GROUP BY 1
+)
+SELECT a.action_id, s.staff_access_level, s.staff_site
+FROM contacts a LEFT JOIN s ON s.k = lower(trim(a.action_by, {WHITE_SPACE_SQL}))
+WHERE a.action_deleted_at IS NULL
+"""

@@ -329,3 +329,21 @@ def review_queue(spark: SparkSession, root: str) -> DataFrame:
     return queue.filter(F.col("clean").isNull()).select(
         "column_name", "raw_value", F.col("occurrences").cast("bigint").alias("occurrences")
     )
+
+
+def apply_value_map(df: DataFrame, col: str, value_map: DataFrame, raw_col: str, clean_col: str, out: str) -> DataFrame:
+    """Join a raw -> clean value map back onto rows; a null raw value matches the
+    map's null row. The map is reduced to one row per raw value first, so the
+    join never multiplies rows."""
+    m = value_map.groupBy(F.col(raw_col).alias("_vm_raw")).agg(F.max(clean_col).alias("_vm_clean"))
+    joined = df.join(m, F.col(col).eqNullSafe(F.col("_vm_raw")), "left")
+    return joined.withColumn(out, F.col("_vm_clean")).drop("_vm_raw", "_vm_clean")
+
+
+def sort_value_map(df: DataFrame, col: str) -> DataFrame:
+    """A value map in ascending order of its clean value, nulls (unmapped) first."""
+    return df.orderBy(F.col(col).asc_nulls_first())
+
+
+# Active labels of the controlled lists, in SQL (DuckDB), for checking controlled_labels.
+CONTROLLED_LABELS_SQL = "SELECT DISTINCT lookup_group, label FROM lookups WHERE is_active"

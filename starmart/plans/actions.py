@@ -12,6 +12,7 @@ from starmart.functions.measures import blank_count, format_growth_text, safe_ra
 from starmart.operators.model import Star
 from starmart.operators.reshape import interaction_rows, live_case_clients
 from starmart.plans.report import (
+    GRAIN_SQL,
     by_calendar,
     fact_by_fy,
     fy_frame,
@@ -172,3 +173,21 @@ def action_minutes_before_fanout(spark: SparkSession, root: str) -> DataFrame:
     return once.join(fanned, once["fy_label"].eqNullSafe(fanned["_fy"])).select(
         "fy_label", "distinct_actions", "minutes", "fanned_rows", "fanned_minutes"
     )
+
+
+# Per financial year: actions and minutes once per action, and over fanned rows, in SQL (DuckDB).
+ACTION_MINUTES_BEFORE_FANOUT_SQL = f"""
+WITH g AS ({GRAIN_SQL}),
+f AS (
+  SELECT *, CASE WHEN action_date IS NULL THEN NULL ELSE
+    CAST(year(action_date) - CASE WHEN month(action_date) < 4 THEN 1 ELSE 0 END AS VARCHAR) || '/' ||
+    lpad(CAST((year(action_date) - CASE WHEN month(action_date) < 4 THEN 1 ELSE 0 END + 1) % 100 AS VARCHAR), 2, '0')
+  END AS fy_label FROM g
+),
+once AS (SELECT DISTINCT action_id, fy_label, action_duration_mins FROM f)
+SELECT o.fy_label, o.distinct_actions, o.minutes, x.fanned_rows, x.fanned_minutes
+FROM (SELECT fy_label, count(*) AS distinct_actions, CAST(sum(action_duration_mins) AS BIGINT) AS minutes
+      FROM once GROUP BY fy_label) o
+JOIN (SELECT fy_label, count(*) AS fanned_rows, CAST(sum(action_duration_mins) AS BIGINT) AS fanned_minutes
+      FROM f GROUP BY fy_label) x ON o.fy_label IS NOT DISTINCT FROM x.fy_label
+"""

@@ -17,6 +17,8 @@ from starmart import rules as R
 from starmart.functions.measures import blank_count, blank_minus, safe_ratio
 from starmart.operators.model import Star, flag_regulated_column
 from starmart.plans.report import (
+    FISCAL_YEARS_SQL,
+    GRAIN_SQL,
     by_calendar,
     entities_by_fy,
     fact_by_fy,
@@ -286,3 +288,44 @@ def report_by_enquiry_type(spark: SparkSession, root: str) -> DataFrame:
     return detail.unionByName(totals).select(
         "fy_label", "enquiry_type", "type_level", *[blank_count(m).alias(m) for m in measures]
     )
+
+
+# Active, new and returning enquiries per financial year with shares, in SQL (DuckDB).
+ENQUIRIES_BY_FY_SQL = f"""
+WITH g AS ({GRAIN_SQL}), fy AS ({FISCAL_YEARS_SQL}),
+dim AS (SELECT DISTINCT g.case_id, CAST(c.case_date AS DATE) AS opened FROM g JOIN cases c ON c.case_id = g.case_id),
+tot AS (
+  SELECT fy.fy_label, count(DISTINCT g.case_id) AS n
+  FROM g JOIN fy ON g.action_date BETWEEN fy.first_day AND fy.last_day GROUP BY 1
+),
+new AS (
+  SELECT fy.fy_label, count(*) AS n FROM dim JOIN fy ON dim.opened BETWEEN fy.first_day AND fy.last_day GROUP BY 1
+),
+t AS (
+  SELECT fy.fy_label, nullif(tot.n, 0) AS total, nullif(new.n, 0) AS new
+  FROM fy LEFT JOIN tot ON tot.fy_label = fy.fy_label LEFT JOIN new ON new.fy_label = fy.fy_label
+),
+r AS (
+  SELECT *, CASE WHEN total IS NULL AND new IS NULL THEN NULL ELSE coalesce(total, 0) - coalesce(new, 0) END AS ret FROM t
+)
+SELECT fy_label, CAST(total AS BIGINT) AS total_enquiries, CAST(new AS BIGINT) AS new_enquiries,
+  CAST(ret AS BIGINT) AS returning_enquiries,
+  CASE WHEN coalesce(total, 0) = 0 THEN 0.0 ELSE CAST(new AS DOUBLE) / total END AS new_pct,
+  CASE WHEN coalesce(total, 0) = 0 THEN 0.0 ELSE CAST(ret AS DOUBLE) / total END AS returning_pct
+FROM r
+"""
+
+# Closures per financial year and their mean days open, in SQL (DuckDB).
+AVG_DAYS_TO_CLOSURE_BY_FY_SQL = f"""
+WITH g AS ({GRAIN_SQL}), fy AS ({FISCAL_YEARS_SQL}),
+dim AS (
+  SELECT DISTINCT g.case_id, CAST(c.case_date AS DATE) AS opened, CAST(c.case_closed_at AS DATE) AS closed
+  FROM g JOIN cases c ON c.case_id = g.case_id
+),
+agg AS (
+  SELECT fy.fy_label, count(*) AS n, avg(date_diff('day', dim.opened, dim.closed)) AS avg_days
+  FROM dim JOIN fy ON dim.closed BETWEEN fy.first_day AND fy.last_day GROUP BY 1
+)
+SELECT fy.fy_label, CAST(nullif(agg.n, 0) AS BIGINT) AS closed_enquiries, agg.avg_days AS avg_days_to_closure
+FROM fy LEFT JOIN agg ON agg.fy_label = fy.fy_label
+"""

@@ -111,3 +111,10 @@ def attribute_value_inventory(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.lit(1)).alias("live_rows"),
         F.count_distinct("attr_client_id").alias("clients"),
     )
+
+
+# Live client EAV rows and clients per (field, raw value), in SQL (DuckDB).
+ATTRIBUTE_VALUE_INVENTORY_SQL = """
+SELECT attr_field, attr_value, count(*) AS live_rows, count(DISTINCT attr_client_id) AS clients
+FROM client_attributes WHERE attr_deleted_at IS NULL GROUP BY attr_field, attr_value
+"""

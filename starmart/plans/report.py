@@ -78,6 +78,15 @@ def entities_by_fy(star: Star, entity: str, extra: tuple[str, ...] = ()) -> Data
     return fact_by_fy(star, entity, *extra).select("fy_label", entity, *extra).distinct()
 
 
+def filter_members(df: DataFrame, col: str, values: list[str], negate: bool = False) -> DataFrame:
+    """Keep rows whose value is in the list; with ``negate``, rows whose value
+    is outside it and not blank (null or empty)."""
+    c = F.col(col)
+    if negate:
+        return df.filter(c.isNotNull() & (c != "") & ~c.isin(values))
+    return df.filter(c.isin(values))
+
+
 def count_flag(cond: Column) -> Column:
     """Blank-aware conditional count."""
     return blank_count(F.count_if(cond))
@@ -105,6 +114,28 @@ def growth_cols(cols: dict[str, tuple[str, str]]) -> list[Column]:
 
 __all__ = [
     "blank_count", "blank_minus", "by_calendar", "calendar_days", "count_flag", "entities_by_fy",
-    "fact_by_fy", "fy_frame", "fy_labels", "growth", "growth_cols", "month_frame", "on_frame",
+    "fact_by_fy", "filter_members", "fy_frame", "fy_labels", "growth", "growth_cols", "month_frame", "on_frame",
     "safe_ratio", "spread_over", "with_prior_year",
 ]
+
+
+# ---------------------------------------------------------------- SQL building blocks
+# DuckDB SQL pieces for checking report jobs: the fanned-out action grain and
+# the reporting calendar's financial years.
+
+GRAIN_SQL = """
+SELECT a.action_id, a.action_case_id AS case_id, l.link_client_id AS client_id,
+       CAST(a.action_date AS DATE) AS action_date, a.action_duration_mins, a.action_type,
+       a.action_referral_org
+FROM contacts a
+JOIN cases c ON c.case_id = a.action_case_id AND c.case_deleted_at IS NULL
+JOIN case_client_link l ON l.link_case_id = c.case_id AND l.link_deleted_at IS NULL
+JOIN client_records r ON r.client_id = l.link_client_id AND r.client_deleted_at IS NULL
+WHERE a.action_deleted_at IS NULL
+"""
+
+FISCAL_YEARS_SQL = """
+SELECT CAST(y AS VARCHAR) || '/' || lpad(CAST((y + 1) % 100 AS VARCHAR), 2, '0') AS fy_label,
+       make_date(CAST(y AS INTEGER), 4, 1) AS first_day, make_date(CAST(y + 1 AS INTEGER), 3, 31) AS last_day
+FROM range(2013, 2027) t(y)
+"""

@@ -184,3 +184,12 @@ def load_sources(spark: SparkSession, root: str) -> DataFrame:
             ).select(F.lit(name).alias("table_name"), "rows_read", "live_rows")
         )
     return reduce(DataFrame.unionByName, parts)
+
+
+# Rows and live rows per operational table, in SQL (DuckDB), for checking load_sources.
+LOAD_SOURCES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, count(*) AS rows_read, "
+    + (f"count(*) FILTER (WHERE {deleted} IS NULL)" if deleted else "count(*)")
+    + f" AS live_rows FROM {name}"
+    for name, deleted in DELETED_AT.items()
+)
