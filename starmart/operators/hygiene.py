@@ -9,8 +9,6 @@ internal join keys and are left alone.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -75,8 +73,30 @@ def replace_legacy(df: DataFrame, col: str = "enquiry_type", old: str = LEGACY_E
 
 
 def stage(flat: DataFrame) -> DataFrame:
-    """Type, proper-case, trim, strip control characters, replace the legacy type."""
-    steps = [coerce_types, proper_case_staff, trim_text, strip_control_text, replace_legacy]
-    return reduce(lambda df, step: step(df), steps, flat)
+    """Type, proper-case, trim, strip control characters, replace the legacy type.
+
+    The same result as applying :func:`coerce_types`, :func:`proper_case_staff`,
+    :func:`trim_text`, :func:`strip_control_text` and :func:`replace_legacy` in
+    that order, composed per column into a single projection.
+    """
+    old, new = LEGACY_ENQUIRY_TYPE
+    cols = []
+    for field in flat.schema.fields:
+        name, c = field.name, F.col(field.name)
+        is_text = isinstance(field.dataType, T.StringType)
+        if name.startswith("_"):
+            pass
+        elif name in DATE_COLUMNS:
+            c = parse_text_date(c) if is_text else F.to_date(c)
+        elif name in INTEGER_COLUMNS:
+            c = c.cast("bigint")
+        elif is_text:
+            if name in STAFF_COLUMNS:
+                c = proper_case(c)
+            c = strip_control(trim_ws(c))
+            if name == "enquiry_type":
+                c = F.replace(c, F.lit(old), F.lit(new))
+        cols.append(c.alias(name))
+    return flat.select(*cols)
 
 

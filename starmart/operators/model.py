@@ -36,6 +36,7 @@ from starmart.operators.vocabulary import (
     with_standardized_columns,
 )
 from starmart.sources.tables import Sources
+from starmart.sources.writers import write_by_year
 
 # The reporting calendar: financial years starting in April, 2013/14 to 2026/27.
 CALENDAR_START = dt.date(2013, 4, 1)
@@ -440,7 +441,7 @@ def publish_star_to(star: Star, path: str) -> DataFrame:
     spark = star.fact.sparkSession
     base = path.rstrip("/")
     fact = star.fact.withColumn("fiscal_year", F.coalesce(fy_label(F.col("action_date")), F.lit("none")))
-    fact.repartition("fiscal_year").write.mode("overwrite").partitionBy("fiscal_year").parquet(f"{base}/fact_actions")
+    write_by_year(fact, f"{base}/fact_actions", "fiscal_year", ["action_id", "client_id"], len(star.fy_labels) + 1)
     for name, df in [("dim_client", star.dim_client), ("dim_enquiry", star.dim_enquiry),
                      ("dim_staff", star.dim_staff), ("dim_date", star.dim_date)]:
         df.write.mode("overwrite").parquet(f"{base}/{name}")

@@ -186,7 +186,7 @@ def resolve_cache_misses(codes: DataFrame, cache: DataFrame, gazetteer: DataFram
     return resolved.select(
         "final_postcode",
         F.col("_g_district").alias("local_authority"),
-        infer_region(fp, F.col("_g_region")).alias("region"),
+        F.coalesce(infer_region(fp, F.col("_g_region")), F.lit(R.INVALID)).alias("region"),
         F.col("_g_ward").alias("ward"),
     )
 
