@@ -46,13 +46,12 @@ def clean_then_trim(col: Column | str) -> Column:
     return trim_ws(strip_control(col))
 
 
-def proper_case(col: Column | str) -> Column:
-    """Lower-case every letter except one at the start or after any non-letter.
+# A private-use character marking word starts inserted for ``initcap``.
+_WORD_MARK = "\ue000"
 
-    ``initcap`` only starts words after white space, so ``o'BRIEN`` would give
-    ``O'brien``; splitting into letter and non-letter runs gives ``O'Brien``.
-    """
-    col = _c(col)
+
+def _proper_case_runs(col: Column) -> Column:
+    """Word-start casing by splitting into letter and non-letter runs."""
     runs = F.regexp_extract_all(col, F.lit(_RUNS), 1)
     cased = F.transform(
         runs,
@@ -61,7 +60,26 @@ def proper_case(col: Column | str) -> Column:
             F.concat(F.upper(F.substring(r, 1, 1)), F.lower(F.substring(r, 2, 1 << 30))),
         ).otherwise(r),
     )
-    return F.when(col.isNull(), F.lit(None).cast("string")).otherwise(F.array_join(cased, ""))
+    return F.array_join(cased, "")
+
+
+def proper_case(col: Column | str) -> Column:
+    """Lower-case every letter except one at the start or after any non-letter.
+
+    ``initcap`` only starts words after a space, so ``o'BRIEN`` would give
+    ``O'brien``. A marker and a space are put after every non-letter, the
+    result is ``initcap``-ed, and the markers are removed again: three native
+    string operations instead of a per-row array transform. Text that already
+    holds the marker takes the slower run-splitting path, so results are exact.
+    """
+    col = _c(col)
+    spaced = F.regexp_replace(F.lower(col), r"(\P{L})", "$1" + _WORD_MARK + " ")
+    fast = F.replace(F.initcap(spaced), F.lit(_WORD_MARK + " "), F.lit(""))
+    return (
+        F.when(col.isNull(), F.lit(None).cast("string"))
+        .when(col.contains(_WORD_MARK), _proper_case_runs(col))
+        .otherwise(fast)
+    )
 
 
 def staff_name(col: Column | str, unknown: str = "Unknown") -> Column:
