@@ -12,6 +12,9 @@ from starmart.functions.measures import blank_count, format_growth_text, safe_ra
 from starmart.operators.model import Star
 from starmart.operators.reshape import interaction_rows, live_case_clients
 from starmart.plans.report import (
+    FISCAL_YEARS_SQL,
+    FISCAL_MONTHS_SQL,
+    ENQUIRY_DATES_SQL,
     GRAIN_SQL,
     by_calendar,
     fact_by_fy,
@@ -191,3 +194,56 @@ FROM (SELECT fy_label, count(*) AS distinct_actions, CAST(sum(action_duration_mi
 JOIN (SELECT fy_label, count(*) AS fanned_rows, CAST(sum(action_duration_mins) AS BIGINT) AS fanned_minutes
       FROM f GROUP BY fy_label) x ON o.fy_label IS NOT DISTINCT FROM x.fy_label
 """
+
+# Actions, referrals, signposts, hours and rates per financial year, in SQL (DuckDB).
+ACTIONS_BY_FY_SQL = f"""
+WITH g AS ({GRAIN_SQL}), fy AS ({FISCAL_YEARS_SQL}),
+r AS (
+  SELECT fy.fy_label, g.case_id, g.client_id, g.action_duration_mins,
+    CASE WHEN lower(rtrim(g.action_type, ' ')) = 'referral' THEN g.action_referral_org END AS referral_agency,
+    CASE WHEN lower(rtrim(g.action_type, ' ')) = 'signpost' THEN g.action_referral_org END AS signpost_agency
+  FROM g JOIN fy ON g.action_date BETWEEN fy.first_day AND fy.last_day
+),
+a AS (
+  SELECT fy_label, nullif(count(*), 0) AS total, nullif(count(referral_agency), 0) AS refs,
+    nullif(count(signpost_agency), 0) AS signs, sum(action_duration_mins) / 60.0 AS hours,
+    count(DISTINCT case_id) AS cases, count(DISTINCT client_id) AS clients
+  FROM r GROUP BY fy_label
+)
+SELECT fy.fy_label, CAST(total AS BIGINT) AS total_actions, CAST(refs AS BIGINT) AS referrals,
+  CAST(signs AS BIGINT) AS signposts,
+  CASE WHEN coalesce(total, 0) = 0 THEN 0.0 ELSE refs / total END AS referral_rate,
+  CASE WHEN coalesce(total, 0) = 0 THEN 0.0 ELSE signs / total END AS signpost_rate,
+  CAST(hours AS DOUBLE) AS action_hours,
+  CASE WHEN coalesce(total, 0) = 0 THEN 0.0 ELSE hours / total END AS avg_action_hours,
+  CASE WHEN coalesce(cases, 0) = 0 THEN 0.0 ELSE total / cases END AS actions_per_enquiry,
+  CASE WHEN coalesce(clients, 0) = 0 THEN 0.0 ELSE total / clients END AS actions_per_client
+FROM fy LEFT JOIN a ON a.fy_label = fy.fy_label
+"""
+
+# Actions per financial month beside the same month a year earlier, in SQL (DuckDB).
+ACTIONS_PRIOR_YEAR_BY_MONTH_SQL = f"""
+WITH g AS ({GRAIN_SQL}), m AS ({FISCAL_MONTHS_SQL}),
+c AS (
+  SELECT m.fy_start_year, m.fy_month_no, count(*) AS n
+  FROM g JOIN m ON g.action_date BETWEEN m.first_day AND m.last_day GROUP BY 1, 2
+),
+cur AS (
+  SELECT m.fy_label, m.fy_start_year, m.fy_month_no, c.n AS actions
+  FROM m LEFT JOIN c ON c.fy_start_year = m.fy_start_year AND c.fy_month_no = m.fy_month_no
+)
+SELECT a.fy_label, a.fy_month_no, CAST(a.actions AS BIGINT) AS actions, CAST(b.actions AS BIGINT) AS actions_last_year,
+  CASE WHEN coalesce(b.actions, 0) = 0 THEN 0.0
+       ELSE CAST(coalesce(a.actions, 0) - b.actions AS DOUBLE) / b.actions END AS growth
+FROM cur a LEFT JOIN cur b ON b.fy_start_year = a.fy_start_year - 1 AND b.fy_month_no = a.fy_month_no
+"""
+
+# Actions on enquiries opened in each financial year, in SQL (DuckDB).
+ACTIONS_FOR_NEW_ENQUIRIES_BY_FY_SQL = f"""
+WITH g AS ({GRAIN_SQL}), fy AS ({FISCAL_YEARS_SQL}), d AS ({ENQUIRY_DATES_SQL}),
+c AS (
+  SELECT fy.fy_label, count(*) AS n FROM g JOIN d ON d.case_id = g.case_id
+  JOIN fy ON d.opened BETWEEN fy.first_day AND fy.last_day GROUP BY 1
+)
+SELECT fy.fy_label, CAST(c.n AS BIGINT) AS actions_for_new_enquiries FROM fy LEFT JOIN c ON c.fy_label = fy.fy_label
+"""

@@ -17,6 +17,8 @@ from starmart import rules as R
 from starmart.functions.measures import blank_count, blank_minus, safe_ratio
 from starmart.operators.model import Star, flag_regulated_column
 from starmart.plans.report import (
+    FISCAL_MONTHS_SQL,
+    ENQUIRY_DATES_SQL,
     FISCAL_YEARS_SQL,
     GRAIN_SQL,
     by_calendar,
@@ -329,3 +331,54 @@ agg AS (
 SELECT fy.fy_label, CAST(nullif(agg.n, 0) AS BIGINT) AS closed_enquiries, agg.avg_days AS avg_days_to_closure
 FROM fy LEFT JOIN agg ON agg.fy_label = fy.fy_label
 """
+
+# Open, closed and new-then-closed enquiries per financial year, in SQL (DuckDB).
+ENQUIRY_STATUS_BY_FY_SQL = f"""
+WITH g AS ({GRAIN_SQL}), fy AS ({FISCAL_YEARS_SQL}), d AS ({ENQUIRY_DATES_SQL}),
+tot AS (SELECT fy.fy_label, count(DISTINCT g.case_id) AS n FROM g JOIN fy ON g.action_date BETWEEN fy.first_day AND fy.last_day GROUP BY 1),
+cl AS (SELECT fy.fy_label, count(*) AS n FROM d JOIN fy ON d.closed BETWEEN fy.first_day AND fy.last_day GROUP BY 1),
+nc AS (SELECT fy.fy_label, count(*) FILTER (WHERE d.closed IS NOT NULL) AS n FROM d JOIN fy ON d.opened BETWEEN fy.first_day AND fy.last_day GROUP BY 1),
+op AS (SELECT nullif(count(*) FILTER (WHERE closed IS NULL), 0) AS n FROM d),
+t AS (
+  SELECT fy.fy_label, nullif(tot.n, 0) AS total, op.n AS open, nullif(cl.n, 0) AS closed, nullif(nc.n, 0) AS new_closed
+  FROM fy CROSS JOIN op LEFT JOIN tot ON tot.fy_label = fy.fy_label LEFT JOIN cl ON cl.fy_label = fy.fy_label
+  LEFT JOIN nc ON nc.fy_label = fy.fy_label
+)
+SELECT fy_label, CAST(total AS BIGINT) AS total_enquiries, CAST(open AS BIGINT) AS open_enquiries,
+  CAST(closed AS BIGINT) AS closed_enquiries, CAST(new_closed AS BIGINT) AS new_closed,
+  CASE WHEN coalesce(total, 0) = 0 THEN 0.0 ELSE CAST(open AS DOUBLE) / total END AS open_pct,
+  CASE WHEN coalesce(total, 0) = 0 THEN 0.0 ELSE CAST(closed AS DOUBLE) / total END AS closed_pct
+FROM t
+"""
+
+# Each financial month's share of its year's new enquiries, in SQL (DuckDB).
+NEW_ENQUIRIES_MONTH_SHARE_SQL = f"""
+WITH g AS ({GRAIN_SQL}), m AS ({FISCAL_MONTHS_SQL}), d AS ({ENQUIRY_DATES_SQL}),
+c AS (SELECT m.fy_label, m.fy_month_no, count(*) AS n FROM d JOIN m ON d.opened BETWEEN m.first_day AND m.last_day GROUP BY 1, 2),
+y AS (SELECT fy_label, sum(n) AS n FROM c GROUP BY 1)
+SELECT m.fy_label, m.fy_month_no, CAST(c.n AS BIGINT) AS new_enquiries,
+  CASE WHEN coalesce(y.n, 0) = 0 THEN 0.0 ELSE CAST(c.n AS DOUBLE) / y.n END AS month_share
+FROM m LEFT JOIN c ON c.fy_label = m.fy_label AND c.fy_month_no = m.fy_month_no LEFT JOIN y ON y.fy_label = m.fy_label
+"""
+
+# Active enquiries per financial year and closure band, in SQL (DuckDB).
+ENQUIRIES_BY_CLOSURE_BAND_BY_FY_SQL = f"""
+WITH g AS ({GRAIN_SQL}), fy AS ({FISCAL_YEARS_SQL}), d AS ({ENQUIRY_DATES_SQL}),
+b AS (
+  SELECT case_id,
+    CASE WHEN closed IS NULL THEN 'Open / Not yet closed' WHEN opened IS NULL THEN NULL
+         WHEN date_diff('day', opened, closed) <= 30 THEN 'Under 30 days'
+         WHEN date_diff('day', opened, closed) <= 90 THEN '31 - 90 days'
+         WHEN date_diff('day', opened, closed) <= 180 THEN '91 - 180 days' ELSE 'Over 180 days' END AS band,
+    CASE WHEN closed IS NULL THEN 5 WHEN opened IS NULL THEN NULL
+         WHEN date_diff('day', opened, closed) <= 30 THEN 1 WHEN date_diff('day', opened, closed) <= 90 THEN 2
+         WHEN date_diff('day', opened, closed) <= 180 THEN 3 ELSE 4 END AS sort
+  FROM d
+),
+p AS (SELECT DISTINCT fy.fy_label, g.case_id FROM g JOIN fy ON g.action_date BETWEEN fy.first_day AND fy.last_day),
+y AS (SELECT fy_label, count(*) AS n FROM p GROUP BY 1)
+SELECT p.fy_label, b.band AS closure_band, CAST(b.sort AS INTEGER) AS closure_band_sort, count(*) AS enquiries,
+  CAST(count(*) AS DOUBLE) / max(y.n) AS share
+FROM p JOIN b ON b.case_id = p.case_id JOIN y ON y.fy_label = p.fy_label
+GROUP BY p.fy_label, b.band, b.sort
+"""

@@ -139,3 +139,17 @@ SELECT CAST(y AS VARCHAR) || '/' || lpad(CAST((y + 1) % 100 AS VARCHAR), 2, '0')
        make_date(CAST(y AS INTEGER), 4, 1) AS first_day, make_date(CAST(y + 1 AS INTEGER), 3, 31) AS last_day
 FROM range(2013, 2027) t(y)
 """
+
+FISCAL_MONTHS_SQL = """
+SELECT CAST(y AS VARCHAR) || '/' || lpad(CAST((y + 1) % 100 AS VARCHAR), 2, '0') AS fy_label,
+       CAST(y AS INTEGER) AS fy_start_year, CAST(m AS INTEGER) AS fy_month_no,
+       make_date(CAST(CASE WHEN m <= 9 THEN y ELSE y + 1 END AS INTEGER), CAST((m + 2) % 12 + 1 AS INTEGER), 1) AS first_day,
+       last_day(make_date(CAST(CASE WHEN m <= 9 THEN y ELSE y + 1 END AS INTEGER), CAST((m + 2) % 12 + 1 AS INTEGER), 1)) AS last_day
+FROM range(2013, 2027) t(y), range(1, 13) u(m)
+"""
+
+# Cases with at least one fact row, with their opening and closing dates.
+ENQUIRY_DATES_SQL = """
+SELECT DISTINCT g.case_id, CAST(c.case_date AS DATE) AS opened, CAST(c.case_closed_at AS DATE) AS closed
+FROM g JOIN cases c ON c.case_id = g.case_id
+"""
