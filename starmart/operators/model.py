@@ -195,8 +195,7 @@ def build_fact_actions_from(src: Sources) -> DataFrame:
         "action_id", F.col("action_case_id").alias("case_id"), "action_date", "action_by",
         "action_type", "action_duration_mins", "action_referral_org", "action_referral_date",
     )
-    case_roles = src.live("cases").select("case_id", "case_owner", "case_closed_by")
-    links = live_case_clients(src).join(case_roles, "case_id", "inner")
+    links = live_case_clients(src, ["case_owner", "case_closed_by"])
     rows = contacts.join(links, "case_id", "inner").select(
         "*", *referral_signpost_columns(), stage_text("action_type").alias("_staged_type")
     )

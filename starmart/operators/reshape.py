@@ -139,17 +139,23 @@ def previous_owners_from(src: Sources) -> DataFrame:
     )
 
 
-def live_case_clients(src: Sources) -> DataFrame:
-    """(case_id, client_id) for each live link of a live case to a live client.
+def live_links(src: Sources) -> DataFrame:
+    """(case_id, client_id) of every live link row."""
+    return src.live("case_client_link").select(
+        F.col("link_case_id").alias("case_id"), F.col("link_client_id").alias("client_id")
+    )
+
+
+def live_case_clients(src: Sources, case_cols: list[str] = ()) -> DataFrame:
+    """(case_id, client_id) for each live link of a live case to a live client,
+    with any requested columns of the case.
 
     Identical link rows each stay, since each one fans out the actions again.
     """
-    cases = src.live("cases").select("case_id")
+    cases = src.live("cases").select("case_id", *case_cols)
     clients = src.live("client_records").select("client_id")
-    links = src.live("case_client_link").select(
-        F.col("link_case_id").alias("case_id"), F.col("link_client_id").alias("client_id")
-    )
-    return links.join(cases, "case_id", "left_semi").join(clients, "client_id", "left_semi")
+    how = "inner" if case_cols else "left_semi"
+    return live_links(src).join(cases, "case_id", how).join(clients, "client_id", "left_semi")
 
 
 def interaction_rows(src: Sources, contact_cols: list[str] | None = None) -> DataFrame:
@@ -382,8 +388,9 @@ def interaction_sides(src: Sources) -> tuple[DataFrame, DataFrame, DataFrame]:
             *[F.col(c) for c in ("last_action_date", "latest_deadline_date", "enquiry_time", "last_action_info")],
         )
     )
+    # the inner joins to live clients and live cases restrict the links themselves
     links = (
-        live_case_clients(src)
+        live_links(src)
         .select(F.col("case_id").alias("_case_id"), F.col("client_id").alias("_client_id"))
         .join(clients, "_client_id", "inner")
         .join(cases, "_case_id", "inner")
