@@ -441,7 +441,10 @@ def publish_star_to(star: Star, path: str) -> DataFrame:
     base = path.rstrip("/")
     fact = star.fact.withColumn("fiscal_year", F.coalesce(fy_label(F.col("action_date")), F.lit("none")))
     write_by_year(fact, f"{base}/fact_actions", "fiscal_year", ["action_id", "client_id"], len(star.fy_labels) + 1)
-    for name, df in [("dim_client", star.dim_client), ("dim_enquiry", star.dim_enquiry),
+    # the client dimension's row set comes from the written fact, not a second fan-out join
+    written = spark.read.parquet(f"{base}/fact_actions").select("client_id").distinct()
+    dim_client = star.client_attributes.join(written, "client_id", "left_semi")
+    for name, df in [("dim_client", dim_client), ("dim_enquiry", star.dim_enquiry),
                      ("dim_staff", star.dim_staff), ("dim_date", star.dim_date)]:
         df.write.mode("overwrite").parquet(f"{base}/{name}")
     counts = [
