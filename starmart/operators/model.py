@@ -271,6 +271,13 @@ def client_attributes_from(src: Sources) -> DataFrame:
     )
 
 
+def client_registration_from(src: Sources) -> DataFrame:
+    """Registration date and registrar of every live client (no cleaning)."""
+    return src.live("client_records").select(
+        "client_id", F.to_date("created_at").alias("added_date"), staff_name("created_by").alias("added_by")
+    )
+
+
 def build_dim_client_from(src: Sources) -> DataFrame:
     """One row per client referenced by the fact, with cleaned attributes and geography."""
     return client_attributes_from(src).join(fact_client_ids(src), "client_id", "left_semi")
@@ -383,6 +390,7 @@ class Star:
     dim_staff = property(lambda self: self._get("dim_staff"))
     dim_date = property(lambda self: self._get("dim_date"))
     client_attributes = property(lambda self: self._get("client_attributes"))
+    client_registration = property(lambda self: self._get("client_registration"))
     enquiry_attributes = property(lambda self: self._get("enquiry_attributes"))
 
     @classmethod
@@ -398,6 +406,7 @@ class Star:
                 "dim_staff": lambda: build_dim_staff_from(src.table("staff")),
                 "dim_date": lambda: build_dim_date(spark, start, end),
                 "client_attributes": lambda: client_attributes_from(src),
+                "client_registration": lambda: client_registration_from(src),
                 "enquiry_attributes": lambda: enquiry_attributes_from(src),
             },
             calendar_fy_labels(start, end),
@@ -421,6 +430,9 @@ class Star:
                 "dim_staff": reader("dim_staff"),
                 "dim_date": lambda: dim_date,
                 "client_attributes": reader("dim_client"),
+                "client_registration": lambda: spark.read.parquet(f"{base}/dim_client").select(
+                    "client_id", "added_date", "added_by"
+                ),
                 "enquiry_attributes": reader("dim_enquiry"),
             },
             labels,
