@@ -30,10 +30,17 @@ def trim_ws(col: Column | str) -> Column:
     return F.trim(_c(col), F.lit(WHITE_SPACE))
 
 
+_HAS_CONTROL = "[\\x00-\\x1F\\x7F-\\x9F]"
+
+
 def strip_control(col: Column | str) -> Column:
-    """Delete every control character anywhere in the value (``translate``
-    deletes characters that have no replacement)."""
-    return F.translate(_c(col), CONTROL_CHARACTERS, "")
+    """Delete every control character anywhere in the value.
+
+    A character-class search finds the few values that hold one, and only
+    those are rewritten (``translate`` deletes characters with no replacement);
+    long clean notes are scanned once and returned as they are."""
+    c = _c(col)
+    return F.when(c.rlike(_HAS_CONTROL), F.translate(c, CONTROL_CHARACTERS, "")).otherwise(c)
 
 
 def stage_text(col: Column | str) -> Column:
