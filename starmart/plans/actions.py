@@ -18,6 +18,7 @@ from starmart.plans.report import (
     GRAIN_SQL,
     by_calendar,
     fact_by_fy,
+    fact_counts_by_fy,
     fy_frame,
     fy_labels,
     growth_cols,
@@ -64,8 +65,9 @@ def actions_for_new_enquiries_by_fy(spark: SparkSession, root: str) -> DataFrame
     """Fact rows whose case was opened in the year, whenever the action happened."""
     star = Star.from_sources(spark, root)
     opened = star.enquiry_attributes.select("case_id", "opened_date")
-    rows = by_calendar(star.fact.select("case_id").join(opened, "case_id", "inner"), "opened_date", star)
-    counts = rows.groupBy("fy_label").agg(blank_count(F.count(F.lit(1))).alias("actions_for_new_enquiries"))
+    per_case = star.fact.groupBy("case_id").agg(F.count(F.lit(1)).alias("n"))
+    rows = by_calendar(per_case.join(opened, "case_id", "inner"), "opened_date", star)
+    counts = rows.groupBy("fy_label").agg(blank_count(F.sum("n")).alias("actions_for_new_enquiries"))
     return on_frame(fy_frame(star).select("fy_label"), [counts], ["fy_label"])
 
 
@@ -121,12 +123,14 @@ def format_growth(spark: SparkSession, root: str) -> DataFrame:
 
 def actions_by_service_area_by_fy(spark: SparkSession, root: str) -> DataFrame:
     star = Star.from_sources(spark, root)
-    rows = fact_by_fy(star, "client_id").join(star.client_attributes.select("client_id", "region"), "client_id", "left")
+    rows = fact_counts_by_fy(star, "client_id").join(
+        star.client_attributes.select("client_id", "region"), "client_id", "left"
+    )
     in_area = F.coalesce(F.col("region") == R.SERVICE_AREA, F.lit(False))
     counts = rows.groupBy("fy_label").agg(
-        blank_count(F.count(F.lit(1))).alias("total_actions"),
-        blank_count(F.count_if(in_area)).alias("wm_actions"),
-        blank_count(F.count_if(~in_area)).alias("out_of_area_actions"),
+        blank_count(F.sum("n")).alias("total_actions"),
+        blank_count(F.sum(F.when(in_area, F.col("n")).otherwise(0))).alias("wm_actions"),
+        blank_count(F.sum(F.when(~in_area, F.col("n")).otherwise(0))).alias("out_of_area_actions"),
     )
     df = on_frame(fy_frame(star).select("fy_label"), [counts], ["fy_label"])
     return df.select(

@@ -24,6 +24,7 @@ from starmart.plans.report import (
     by_calendar,
     entities_by_fy,
     fact_by_fy,
+    fact_counts_by_fy,
     fy_frame,
     fy_labels,
     growth_cols,
@@ -115,17 +116,15 @@ def iaa_enquiries_and_actions_by_fy(spark: SparkSession, root: str) -> DataFrame
     flags = flag_regulated_column(
         star.enquiry_attributes.select("case_id", "enquiry_type", "q3_answer"), "enquiry_type", "q3_answer"
     ).select("case_id", (F.col("is_iaa") == "IAA").alias("iaa"))
-    rows = fact_by_fy(star, "case_id").join(flags, "case_id", "left")
+    rows = fact_counts_by_fy(star, "case_id").join(flags, "case_id", "left")
     iaa = F.coalesce(F.col("iaa"), F.lit(False))
-    actions = rows.groupBy("fy_label").agg(
-        blank_count(F.count(F.lit(1))).alias("total_actions"),
-        blank_count(F.count_if(iaa)).alias("iaa_actions"),
-    )
-    cases = rows.select("fy_label", "case_id", iaa.alias("iaa")).distinct().groupBy("fy_label").agg(
+    counts = rows.groupBy("fy_label").agg(
+        blank_count(F.sum("n")).alias("total_actions"),
+        blank_count(F.sum(F.when(iaa, F.col("n")).otherwise(0))).alias("iaa_actions"),
         blank_count(F.count(F.lit(1))).alias("total_enquiries"),
-        blank_count(F.count_if("iaa")).alias("iaa_enquiries"),
+        blank_count(F.count_if(iaa)).alias("iaa_enquiries"),
     )
-    df = on_frame(fy_frame(star).select("fy_label"), [cases, actions], ["fy_label"])
+    df = on_frame(fy_frame(star).select("fy_label"), [counts], ["fy_label"])
     return df.select(
         "fy_label", "total_enquiries", "iaa_enquiries",
         safe_ratio("iaa_enquiries", "total_enquiries").alias("iaa_enquiries_pct"),
@@ -269,13 +268,17 @@ def report_by_enquiry_type(spark: SparkSession, root: str) -> DataFrame:
     client served under two types counts once."""
     star = Star.from_sources(spark, root)
     types = star.enquiry_attributes.select("case_id", "enquiry_type")
-    rows = fact_by_fy(star, "case_id", "client_id").join(types, "case_id", "left")
+    # one row per (year, case, client) with its action count, before the case join
+    pairs = fact_by_fy(star, "case_id", "client_id").groupBy("fy_label", "case_id", "client_id").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    rows = pairs.join(types, "case_id", "left")
     opened = enquiries_on(star, "opened_date", ["enquiry_type"])
     measures = ["total_actions", "total_enquiries", "clients_served", "new_enquiries"]
 
     def cells(keys: list[str]) -> DataFrame:
         parts = [
-            rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("total_actions")),
+            rows.groupBy(*keys).agg(F.sum("n").alias("total_actions")),
             rows.select(*keys, "case_id").distinct().groupBy(*keys).agg(F.count(F.lit(1)).alias("total_enquiries")),
             rows.select(*keys, "client_id").distinct().groupBy(*keys).agg(F.count(F.lit(1)).alias("clients_served")),
             opened.groupBy(*keys).agg(F.count(F.lit(1)).alias("new_enquiries")),

@@ -87,6 +87,15 @@ def filter_members(df: DataFrame, col: str, values: list[str], negate: bool = Fa
     return df.filter(c.isin(values))
 
 
+def fact_counts_by_fy(star: Star, key: str) -> DataFrame:
+    """Fact rows per (financial year, key), with the row count ``n``.
+
+    Reports that attach a case or client attribute to fact rows join this
+    instead of the rows themselves: the counts are combined map-side, so a
+    key holding a large share of all actions arrives as one row per year."""
+    return fact_by_fy(star, key).groupBy("fy_label", key).agg(F.count(F.lit(1)).alias("n"))
+
+
 def count_flag(cond: Column) -> Column:
     """Blank-aware conditional count."""
     return blank_count(F.count_if(cond))
@@ -114,7 +123,7 @@ def growth_cols(cols: dict[str, tuple[str, str]]) -> list[Column]:
 
 __all__ = [
     "blank_count", "blank_minus", "by_calendar", "calendar_days", "count_flag", "entities_by_fy",
-    "fact_by_fy", "filter_members", "fy_frame", "fy_labels", "growth", "growth_cols", "month_frame", "on_frame",
+    "fact_by_fy", "fact_counts_by_fy", "filter_members", "fy_frame", "fy_labels", "growth", "growth_cols", "month_frame", "on_frame",
     "safe_ratio", "spread_over", "with_prior_year",
 ]
 
