@@ -123,3 +123,101 @@ def test_gender_counts(spark, sf001, star):
         r = got[fy]
         assert r.female_clients == blank(int(fem.sum())) and r.new_female == blank(int((fem & new).sum()))
         assert close(r.female_pct, (int(fem.sum()) / len(g)) if fem.sum() else None)
+
+
+ASSESSED = ["gender", "nationality", "ethnic_origin", "spoken_language", "english_proficiency",
+            "employment_status", "housing_status", "housing_provider", "client_immigration_status",
+            "marital_status", "sexual_orientation", "religion", "disability"]
+
+
+def test_client_dq(spark, sf001, star):
+    from starmart.plans import quality
+    _, dim_client, _ = star
+    missing = (dim_client[ASSESSED] == "Missing entry").any(axis=1)
+    invalid = (dim_client[ASSESSED] == "Invalid entry").any(axis=1)
+    r = quality.client_dq_summary(spark, sf001).collect()[0]
+    assert (r.total_records, r.missing_entries, r.invalid_entries) == (len(dim_client), blank(missing.sum()), blank(invalid.sum()))
+    assert close(r.dq_issues_pct, (missing.sum() + invalid.sum()) / len(dim_client))
+    by = {r.added_by: r.dq_errors for r in quality.client_dq_by_staff(spark, sf001).collect()}
+    errors = (missing.astype(int) + invalid.astype(int)).groupby(dim_client["added_by"]).sum()
+    assert by == {k: blank(v) for k, v in errors.items()}
+
+
+def test_postcode_dq(spark, sf001, star):
+    from starmart.plans import quality
+    _, d, _ = star
+    raw, pc = d["post_code_raw"], d["postcode"]
+    err = pc.isin(["Missing entry", "Invalid entry"])
+    assessed = raw[raw.notna() & (raw != "")].nunique()
+    ok = raw[pc.notna() & (pc != "") & ~err].nunique()
+    error = d.loc[err, "post_code_raw"].fillna(NULL_KEY).nunique()
+    r = quality.postcode_dq_summary(spark, sf001).collect()[0]
+    assert (r.assessed, r.dq_ok, r.dq_error) == (blank(assessed), blank(ok), blank(error))
+    by = {r.added_by: r.postcode_errors for r in quality.postcode_dq_by_staff(spark, sf001).collect()}
+    want = d[err].assign(k=d.loc[err, "post_code_raw"].fillna(NULL_KEY)).groupby("added_by")["k"].nunique().to_dict()
+    assert by == want
+
+
+def test_field_quality_profile(spark, sf001, star):
+    from starmart.plans import quality
+    _, d, _ = star
+    got = {r.column_name: r for r in quality.field_quality_profile(spark, sf001).collect()}
+    for c in ASSESSED:
+        v = d[c]
+        clean = v.notna() & ~v.isin(["Missing entry", "Invalid entry"])
+        r = got[c]
+        assert (r.clean_values, r.missing, r.invalid, r.unmapped, r.distinct_clean) == (
+            clean.sum(), (v == "Missing entry").sum(), (v == "Invalid entry").sum(), v.isna().sum(), v[clean].nunique())
+
+
+def test_enquiries_by_service_area(spark, sf001, star):
+    fact, dim_client, _ = star
+    f = fact.merge(dim_client[["client_id", "region"]], on="client_id", how="left")
+    got = {r.fy_label: r for r in enquiries.enquiries_by_service_area_by_fy(spark, sf001).collect()}
+    for fy, g in f.groupby("fy_label"):
+        inside = g["region"] == AREA
+        r = got[fy]
+        assert r.total_enquiries == g["case_id"].nunique()
+        assert r.wm_enquiries == blank(g.loc[inside, "case_id"].nunique())
+        assert r.out_of_area_enquiries == blank(g.loc[~inside, "case_id"].nunique())
+
+
+def test_region_totals(spark, sf001, star):
+    fact, dim_client, _ = star
+    f = fact.merge(dim_client[["client_id", "region"]], on="client_id", how="left")
+    got = {(r.fy_label, r.region, r.region_level): r.clients_served
+           for r in clients.clients_served_by_region_with_totals(spark, sf001).collect()}
+    for (fy, reg), g in f.groupby(["fy_label", f["region"].fillna(NULL_KEY)]):
+        assert got[(fy, None if reg == NULL_KEY else reg, "detail")] == g["client_id"].nunique()
+    for fy, g in f.groupby("fy_label"):
+        assert got[(fy, None, "all")] == g["client_id"].nunique()
+    assert got[(None, None, "all")] == f["client_id"].nunique()
+
+
+def test_enquiry_type_share(spark, sf001, star):
+    fact, _, e = star
+    e = e.assign(t=e["enquiry_type"].fillna(NULL_KEY), fy=e["opened_date"].map(fy_of))
+    active = fact[["fy_label", "case_id"]].drop_duplicates().merge(e[["case_id", "t"]], on="case_id")
+    got = {(r.fy_label, r.enquiry_type): r for r in enquiries.enquiry_type_share_by_fy(spark, sf001).collect()}
+    new = e[e["fy"].notna()].groupby(["fy", "t"]).size()
+    tot = active.groupby(["fy_label", "t"]).size()
+    keys = set(new.index) | set(tot.index)
+    keys = {k for k in keys if "2013/14" <= k[0] <= "2026/27"}
+    assert len(got) == len(keys)
+    for fy, t in keys:
+        r = got[(fy, None if t == NULL_KEY else t)]
+        assert r.new_enquiries == blank(new.get((fy, t), 0)) and r.total_enquiries == blank(tot.get((fy, t), 0))
+
+
+def test_staff_workload(spark, sf001, star):
+    from starmart.plans import staff
+    fact, _, e = star
+    names = {r.staff_name for r in model.build_dim_staff(spark, sf001).collect()}
+    got = {(r.fy_label, r.staff_name): r for r in staff.staff_workload_by_fy(spark, sf001).collect()}
+    acts = fact.assign(s=fact["action_by"].where(fact["action_by"].isin(names), NULL_KEY)).groupby(["fy_label", "s"]).size()
+    for (fy, s), n in acts.items():
+        assert got[(fy, None if s == NULL_KEY else s)].actions == n
+    opened = e.assign(fy=e["opened_date"].map(fy_of), s=e["owner"].where(e["owner"].isin(names), NULL_KEY))
+    for (fy, s), n in opened[opened["fy"].notna()].groupby(["fy", "s"]).size().items():
+        if "2013/14" <= fy <= "2026/27":
+            assert got[(fy, None if s == NULL_KEY else s)].new_owned == n
