@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: adaptive execution with skew-join splitting and
-# partition coalescing, and a fixed time zone so timestamp_ntz casts are stable.
+# partition coalescing, a fixed time zone so timestamp_ntz casts are stable, and
+# a disk-backed state store for the streaming job's de-duplication state.
 JOB_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
