@@ -73,14 +73,19 @@ def actions_for_new_enquiries_by_fy(spark: SparkSession, root: str) -> DataFrame
 
 def action_type_share_by_fy(spark: SparkSession, root: str) -> DataFrame:
     """Actions per (year, cleaned type), as a share of the year and of all
-    selected actions (every fact row in the calendar). The denominators come
-    from the small cell table, so no fact row is read twice."""
+    selected actions. Nothing is selected, so the second denominator is every
+    fact row, including rows whose action date is blank. Both denominators come
+    from one pass: rows are counted per (year, type), the blank-date rows
+    forming a year of their own that only the grand total uses."""
     star = Star.from_sources(spark, root)
-    cells = fact_by_fy(star, "action_type").groupBy("fy_label", "action_type").agg(
+    counted = star.fact.groupBy(fy_label(F.col("action_date")).alias("_fy"), "action_type").agg(
         F.count(F.lit(1)).alias("actions")
     )
+    everything = spread_over(counted.agg(F.sum("actions").alias("_total")), fy_labels(star))
+    cells = counted.join(
+        F.broadcast(fy_frame(star).select(F.col("fy_label").alias("_fy"))), "_fy", "inner"
+    ).withColumnRenamed("_fy", "fy_label")
     year = cells.groupBy("fy_label").agg(F.sum("actions").alias("_year"))
-    everything = spread_over(year.agg(F.sum("_year").alias("_total")), fy_labels(star))
     df = cells.join(year, "fy_label").join(everything, "fy_label")
     return df.select(
         "fy_label", "action_type", "actions",

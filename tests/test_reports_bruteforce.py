@@ -90,7 +90,7 @@ def test_report_by_enquiry_type(spark, sf001, star):
 
 def test_action_type_shares(spark, sf001, star):
     fact, _, _ = star
-    total = len(fact)
+    total = model.build_fact_actions(spark, sf001).count()
     got = {(r.fy_label, r.action_type): r for r in actions.action_type_share_by_fy(spark, sf001).collect()}
     assert len(got) == fact.groupby(["fy_label", fact["action_type"].fillna(NULL_KEY)]).ngroups
     for (fy, t), g in fact.groupby(["fy_label", fact["action_type"].fillna(NULL_KEY)]):
