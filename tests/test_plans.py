@@ -4,7 +4,7 @@ column pruning reach the scans, and unused cleaner joins are removed."""
 import pytest
 
 from starmart.operators import model, reshape, vocabulary
-from starmart.plans import actions, clients, enquiries, quality, staff
+from starmart.plans import actions, cells, clients, enquiries, quality, staff
 
 JOBS = [
     reshape.build_interactions, reshape.case_window_columns, model.build_fact_actions,
@@ -12,6 +12,7 @@ JOBS = [
     clients.clients_served_by_fy, clients.clients_share_by_attribute_by_fy,
     enquiries.enquiries_by_fy, enquiries.report_by_enquiry_type, actions.actions_by_fy,
     actions.action_type_share_by_fy, staff.staff_workload_by_fy, quality.field_quality_profile,
+    cells.fact_measures_by_fy_and_region,
 ]
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"]
 

@@ -221,3 +221,26 @@ def test_staff_workload(spark, sf001, star):
     for (fy, s), n in opened[opened["fy"].notna()].groupby(["fy", "s"]).size().items():
         if "2013/14" <= fy <= "2026/27":
             assert got[(fy, None if s == NULL_KEY else s)].new_owned == n
+
+
+def test_fact_report_cells_slicers_and_total(spark, sf001, star):
+    from starmart.plans import cells
+    fact, dim_client, _ = star
+    f = fact.merge(dim_client[["client_id", "region", "added_date"]], on="client_id", how="left")
+    s = model.Star.from_sources(spark, sf001)
+    got = {(r.fy_label, r.region, r.cell_level): r
+           for r in cells.fact_report(s, ["fy_label", "region"], totals=True).collect()}
+    for (fy, reg), g in f.groupby(["fy_label", f["region"].fillna(NULL_KEY)]):
+        r = got[(fy, None if reg == NULL_KEY else reg, "detail")]
+        first, last = dt.date(int(fy[:4]), 4, 1), dt.date(int(fy[:4]) + 1, 3, 31)
+        clients_ = g.drop_duplicates("client_id")
+        new = clients_["added_date"].map(lambda d: d is not None and first <= d <= last).sum()
+        assert (r.total_actions, r.total_enquiries, r.clients_served, r.new_clients) == (
+            len(g), g["case_id"].nunique(), g["client_id"].nunique(), blank(new))
+    total = got[(None, None, "all")]
+    assert (total.total_actions, total.total_enquiries, total.clients_served) == (
+        len(f), f["case_id"].nunique(), f["client_id"].nunique())
+    # a slicer on a client column and a year, grouped by enquiry type
+    sliced = cells.fact_report(s, ["enquiry_type"], where={"region": [AREA], "fy_label": ["2020/21"]}).collect()
+    sub = f[(f["region"] == AREA) & (f["fy_label"] == "2020/21")]
+    assert sum(r.total_actions or 0 for r in sliced) == len(sub)
