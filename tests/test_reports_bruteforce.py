@@ -244,3 +244,101 @@ def test_fact_report_cells_slicers_and_total(spark, sf001, star):
     sliced = cells.fact_report(s, ["enquiry_type"], where={"region": [AREA], "fy_label": ["2020/21"]}).collect()
     sub = f[(f["region"] == AREA) & (f["fy_label"] == "2020/21")]
     assert sum(r.total_actions or 0 for r in sliced) == len(sub)
+
+
+def fy_bounds(fy):
+    y = int(fy[:4])
+    return dt.date(y, 4, 1), dt.date(y + 1, 3, 31)
+
+
+def served_table(fact, dim_client):
+    pairs = fact[["fy_label", "client_id"]].drop_duplicates().merge(dim_client, on="client_id")
+    out = {}
+    for fy, g in pairs.groupby("fy_label"):
+        first, last = fy_bounds(fy)
+        new = int(g["added_date"].map(lambda d: d is not None and first <= d <= last).sum())
+        out[fy] = (len(g), new)
+    return out
+
+
+def test_served_growth(spark, sf001, star):
+    fact, dim_client, _ = star
+    served = served_table(fact, dim_client)
+    got = {r.fy_label: r for r in clients.clients_served_growth_by_fy(spark, sf001).collect()}
+    for fy, r in got.items():
+        prev = f"{int(fy[:4]) - 1}/{int(fy[:4]) % 100:02d}"
+        if fy == "2013/14":
+            assert r.served_last_year is None and r.served_growth == 0.0
+            continue
+        s_prev = served.get(prev, (0, 0))[0]
+        s_cur = served.get(fy, (0, 0))[0]
+        assert r.served_last_year == blank(s_prev)
+        assert close(r.served_growth, 0.0 if s_prev == 0 else (s_cur - s_prev) / s_prev)
+
+
+def test_new_vs_returning_by_month(spark, sf001, star):
+    fact, dim_client, _ = star
+    f = fact.assign(m=fact["action_date"].map(lambda d: (d.month - 4) % 12 + 1))
+    pairs = f[["fy_label", "m", "client_id"]].drop_duplicates().merge(dim_client, on="client_id")
+    got = {(r.fy_label, r.fy_month_no): r for r in clients.new_vs_returning_by_month(spark, sf001).collect()}
+    assert len(got) == 168
+    for (fy, m), g in pairs.groupby(["fy_label", "m"]):
+        y = int(fy[:4]) + (1 if m > 9 else 0)
+        month = (m + 2) % 12 + 1
+        first = dt.date(y, month, 1)
+        last = (dt.date(y + (month == 12), month % 12 + 1, 1) - dt.timedelta(days=1))
+        new = int(g["added_date"].map(lambda d: d is not None and first <= d <= last).sum())
+        r = got[(fy, m)]
+        assert (r.served, r.new) == (len(g), blank(new))
+        assert r.returning == len(g) - new
+
+
+def test_rates_and_staff_averages(spark, sf001, star):
+    from starmart.plans import staff
+    fact, _, e = star
+    heads = model.build_dim_staff(spark, sf001).count()
+    rates = {r.fy_label: r for r in enquiries.enquiry_rates_by_fy(spark, sf001).collect()}
+    avgs = {r.fy_label: r for r in staff.staff_averages_by_fy(spark, sf001).collect()}
+    closed = e.assign(fy=e["closed_date"].map(fy_of))
+    for fy, g in fact.groupby("fy_label"):
+        cases, clients_ = g["case_id"].nunique(), g["client_id"].nunique()
+        assert close(rates[fy].enquiries_per_client, cases / clients_)
+        assert close(rates[fy].avg_enquiries_per_month, cases / 12)
+        c = closed[closed["fy"] == fy]
+        a = avgs[fy]
+        assert a.total_staff == heads
+        assert close(a.avg_actions_per_staff, len(g) / heads)
+        assert close(a.avg_enquiries_owned_per_staff, cases / heads)
+        assert close(a.avg_enquiries_closed_per_staff, len(c) / heads)
+        assert a.closed_no_staff == blank(int((c["closed_by"] == "Unknown").sum()))
+
+
+def test_demographics_and_distinct_values(spark, sf001, star):
+    _, d, _ = star
+    got = clients.client_demographic_counts_by_fy(spark, sf001).collect()
+    disability = int(d["disability"].isin(clients.DISABILITY_CATEGORIES).sum())
+    eth = d["ethnic_origin"]
+    majority = int((eth.notna() & (eth != "") & ~eth.isin(clients.NOT_GLOBAL_MAJORITY)).sum())
+    nrpf = int(d["client_immigration_status"].isin(clients.NRPF_STATUSES).sum())
+    assert all((r.with_disability, r.global_majority, r.nrpf) == (blank(disability), blank(majority), blank(nrpf)) for r in got)
+    dv = clients.distinct_valid_values(spark, sf001).collect()[0]
+
+    def valid(col):
+        v = d[col]
+        return v[v.notna() & (v != "") & ~v.isin(["Missing entry", "Invalid entry"])].nunique()
+    assert (dv.nationalities, dv.religions, dv.spoken_languages) == (
+        blank(valid("nationality")), blank(valid("religion")), blank(valid("spoken_language")))
+
+
+def test_shares_by_authority_and_attribute(spark, sf001, star):
+    fact, d, _ = star
+    pairs = fact[["fy_label", "client_id"]].drop_duplicates().merge(d, on="client_id")
+    got = {(r.fy_label, r.local_authority): r for r in clients.clients_share_by_authority_by_fy(spark, sf001).collect()}
+    for (fy, la), g in pairs.groupby(["fy_label", pairs["local_authority"].fillna(NULL_KEY)]):
+        r = got[(fy, None if la == NULL_KEY else la)]
+        assert r.clients_served == len(g) and close(r.share, len(g) / (pairs["fy_label"] == fy).sum())
+    attr = {(r.fy_label, r.attribute, r.value): r.clients_served
+            for r in clients.clients_share_by_attribute_by_fy(spark, sf001).collect()}
+    for col in ["gender", "nationality", "disability"]:
+        for (fy, v), g in pairs.groupby(["fy_label", pairs[col].fillna(NULL_KEY)]):
+            assert attr[(fy, col, None if v == NULL_KEY else v)] == len(g)
