@@ -94,6 +94,23 @@ def concat_sorted(df: DataFrame, key: str, value: str, sep: str = ", ") -> DataF
     return keys.join(listed, key, "left").select(key, joined.alias("joined"))
 
 
+def project_rename(df: DataFrame, mapping: dict[str, str], drop: list[str] = ()) -> DataFrame:
+    """Select and rename columns (``{output: input}``), then drop some; an
+    unknown input or dropped column is an error rather than a silent null."""
+    unknown = [c for c in list(mapping.values()) + list(drop) if c not in df.columns]
+    if unknown:
+        raise ValueError(f"unknown columns: {unknown}")
+    return df.select(*[F.col(src).alias(out) for out, src in mapping.items()]).drop(*drop)
+
+
+def join_live(left: DataFrame, right: DataFrame, on: str | list[str], deleted_at: str) -> DataFrame:
+    """Left join that only matches live rows of ``right``: a deleted parent
+    gives nulls and the left row stays (the delete test sits in the join
+    condition, not in a filter after it)."""
+    live = right.filter(F.col(deleted_at).isNull())
+    return left.join(live, on, "left")
+
+
 # ---------------------------------------------------------------- extract pieces
 
 def pivot_client_attributes_from(src: Sources) -> DataFrame:
