@@ -27,7 +27,7 @@ from starmart.operators.hygiene import (
     strip_control_text,
     trim_text,
 )
-from starmart.operators.reshape import build_interactions_from, pivot_client_attributes_from
+from starmart.operators.reshape import WHITE_SPACE_SQL, build_interactions_from, pivot_client_attributes_from
 from starmart.sources.tables import Sources
 
 __all__ = [
@@ -94,3 +94,15 @@ def staged_date_failures(spark: SparkSession, root: str) -> DataFrame:
         F.col("parsed").cast("bigint").alias("parsed"),
         (F.col("present") - F.col("parsed")).cast("bigint").alias("failed"),
     )
+
+
+def _staged_sql(col: str) -> str:
+    return rf"regexp_replace(trim({col}, {WHITE_SPACE_SQL}), '[\x00-\x1f\x7f-\x9f]', '', 'g')"
+
+
+# Live actions with trimmed, control-stripped text columns, in SQL (DuckDB).
+STAGE_TEXT_COLUMNS_SQL = f"""
+SELECT action_id, {_staged_sql("action_type")} AS action_type, {_staged_sql("action_notes")} AS action_notes,
+  {_staged_sql("action_referral_org")} AS action_referral_org
+FROM contacts WHERE action_deleted_at IS NULL
+"""
