@@ -70,6 +70,9 @@ def stream_actions_by_fy_and_type(spark: SparkSession, root: str) -> DataFrame:
     path = table_path(root, "contacts")
     check_schema("contacts", spark.read.parquet(path).schema, SCHEMAS["contacts"])
     base = scratch_dir(spark, "stream_actions")
+    # a fresh folder: start from an empty result so a stream with no rows still reads back
+    empty = spark.createDataFrame([], "fy_label string, action_type string, actions bigint")
+    empty.write.mode("overwrite").parquet(f"{base}/counts")
     query = run_actions_stream(
         spark, root, src.table("lookups"), f"{base}/counts", f"{base}/checkpoint", file_glob="contacts.parquet"
     )
