@@ -12,7 +12,7 @@ JOBS = [
     clients.clients_served_by_fy, clients.clients_share_by_attribute_by_fy,
     enquiries.enquiries_by_fy, enquiries.report_by_enquiry_type, actions.actions_by_fy,
     actions.action_type_share_by_fy, staff.staff_workload_by_fy, quality.field_quality_profile,
-    cells.fact_measures_by_fy_and_region,
+    cells.fact_measures_by_fy_and_region, cells.enquiries_by_fy_and_type,
 ]
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"]
 

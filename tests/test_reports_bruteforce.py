@@ -342,3 +342,25 @@ def test_shares_by_authority_and_attribute(spark, sf001, star):
     for col in ["gender", "nationality", "disability"]:
         for (fy, v), g in pairs.groupby(["fy_label", pairs[col].fillna(NULL_KEY)]):
             assert attr[(fy, col, None if v == NULL_KEY else v)] == len(g)
+
+
+def test_enquiry_report(spark, sf001, star):
+    from starmart.plans import cells
+    _, _, e = star
+    s = model.Star.from_sources(spark, sf001)
+    e = e.assign(fy=e["opened_date"].map(fy_of), t=e["enquiry_type"].fillna(NULL_KEY))
+    e = e[e["fy"].notna() & (e["fy"] >= "2013/14") & (e["fy"] <= "2026/27")]
+    got = {(r.fy_label, r.enquiry_type, r.cell_level): r
+           for r in cells.enquiry_report(s, ["fy_label", "enquiry_type"], totals=True).collect()}
+    for (fy, t), g in e.groupby(["fy", "t"]):
+        r = got[(fy, None if t == NULL_KEY else t, "detail")]
+        done = g[g["closed_date"].notna()]
+        assert (r.enquiries, r.closed_enquiries, r.open_enquiries) == (len(g), blank(len(done)), blank(len(g) - len(done)))
+        days = [(c - o).days for o, c in zip(done["opened_date"], done["closed_date"]) if o is not None]
+        assert close(r.avg_days_to_closure, sum(days) / len(days) if days else None)
+    assert got[(None, None, "all")].enquiries == len(e)
+    sliced = cells.enquiry_report(s, ["owner"], where={"closure_band": ["Under 30 days"]}, date_role="closed_date").collect()
+    full = star[2]
+    in_calendar = full["closed_date"].map(lambda d: d is not None and dt.date(2013, 4, 1) <= d <= dt.date(2027, 3, 31))
+    want = full[in_calendar & (full["closure_band"] == "Under 30 days")].groupby("owner").size().to_dict()
+    assert {r.owner: r.enquiries for r in sliced} == want
