@@ -22,14 +22,20 @@ def fy_of(d):
     return f"{y}/{(y + 1) % 100:02d}"
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def root(request, data_dir):
+    import os
+    return os.path.join(data_dir, request.param)
+
+
 @pytest.fixture(scope="module")
-def star(spark, sf001):
-    fact = model.build_fact_actions(spark, sf001).toPandas()
+def star(spark, root):
+    fact = model.build_fact_actions(spark, root).toPandas()
     fact["fy_label"] = fact["action_date"].map(fy_of)
     fact = fact[fact["fy_label"].notna()]
     fact = fact[(fact["action_date"] >= dt.date(2013, 4, 1)) & (fact["action_date"] <= dt.date(2027, 3, 31))]
-    dim_client = model.build_dim_client(spark, sf001).toPandas()
-    dim_enquiry = model.build_dim_enquiry(spark, sf001).toPandas()
+    dim_client = model.build_dim_client(spark, root).toPandas()
+    dim_enquiry = model.build_dim_enquiry(spark, root).toPandas()
     return fact, dim_client, dim_enquiry
 
 
@@ -52,22 +58,22 @@ def blank(n):
     return None if n == 0 else int(n)
 
 
-def test_actions_by_service_area(spark, sf001, star):
+def test_actions_by_service_area(spark, root, star):
     fact, dim_client, _ = star
     f = fact.merge(dim_client[["client_id", "region"]], on="client_id", how="left")
-    got = {r.fy_label: r for r in actions.actions_by_service_area_by_fy(spark, sf001).collect()}
+    got = {r.fy_label: r for r in actions.actions_by_service_area_by_fy(spark, root).collect()}
     for fy, g in f.groupby("fy_label"):
         wm = int((g["region"] == AREA).sum())
         r = got[fy]
         assert r.total_actions == len(g) and r.wm_actions == blank(wm) and r.out_of_area_actions == blank(len(g) - wm)
 
 
-def test_iaa(spark, sf001, star):
+def test_iaa(spark, root, star):
     fact, _, dim_enquiry = star
     e = dim_enquiry.assign(iaa=dim_enquiry["enquiry_type"].fillna("").str.strip().str.lower().eq("immigration")
                            & dim_enquiry["q3_answer"].fillna("").str.strip().str.lower().eq("yes"))
     f = fact.merge(e[["case_id", "iaa"]], on="case_id", how="left")
-    got = {r.fy_label: r for r in enquiries.iaa_enquiries_and_actions_by_fy(spark, sf001).collect()}
+    got = {r.fy_label: r for r in enquiries.iaa_enquiries_and_actions_by_fy(spark, root).collect()}
     for fy, g in f.groupby("fy_label"):
         r = got[fy]
         assert r.total_actions == len(g) and r.iaa_actions == blank(int(g["iaa"].sum()))
@@ -75,11 +81,11 @@ def test_iaa(spark, sf001, star):
         assert r.iaa_enquiries == blank(g.loc[g["iaa"], "case_id"].nunique())
 
 
-def test_report_by_enquiry_type(spark, sf001, star):
+def test_report_by_enquiry_type(spark, root, star):
     fact, _, dim_enquiry = star
     f = fact.merge(dim_enquiry[["case_id", "enquiry_type"]], on="case_id", how="left")
     f["enquiry_type"] = f["enquiry_type"].astype(object).where(f["enquiry_type"].notna(), None)
-    got = {(r.fy_label, r.enquiry_type, r.type_level): r for r in enquiries.report_by_enquiry_type(spark, sf001).collect()}
+    got = {(r.fy_label, r.enquiry_type, r.type_level): r for r in enquiries.report_by_enquiry_type(spark, root).collect()}
     for (fy, t), g in f.groupby(["fy_label", f["enquiry_type"].fillna(NULL_KEY)]):
         r = got[(fy, None if t == NULL_KEY else t, "detail")]
         assert (r.total_actions, r.total_enquiries, r.clients_served) == (len(g), g["case_id"].nunique(), g["client_id"].nunique())
@@ -88,10 +94,10 @@ def test_report_by_enquiry_type(spark, sf001, star):
         assert (r.total_actions, r.total_enquiries, r.clients_served) == (len(g), g["case_id"].nunique(), g["client_id"].nunique())
 
 
-def test_action_type_shares(spark, sf001, star):
+def test_action_type_shares(spark, root, star):
     fact, _, _ = star
-    total = model.build_fact_actions(spark, sf001).count()
-    got = {(r.fy_label, r.action_type): r for r in actions.action_type_share_by_fy(spark, sf001).collect()}
+    total = model.build_fact_actions(spark, root).count()
+    got = {(r.fy_label, r.action_type): r for r in actions.action_type_share_by_fy(spark, root).collect()}
     assert len(got) == fact.groupby(["fy_label", fact["action_type"].fillna(NULL_KEY)]).ngroups
     for (fy, t), g in fact.groupby(["fy_label", fact["action_type"].fillna(NULL_KEY)]):
         r = got[(fy, None if t == NULL_KEY else t)]
@@ -99,10 +105,10 @@ def test_action_type_shares(spark, sf001, star):
         assert r.actions == len(g) and close(r.share_of_year, len(g) / year) and close(r.share_of_selected, len(g) / total)
 
 
-def test_q_answers(spark, sf001, star):
+def test_q_answers(spark, root, star):
     fact, _, dim_enquiry = star
     pairs = fact[["fy_label", "case_id"]].drop_duplicates().merge(dim_enquiry, on="case_id")
-    got = {(r.fy_label, r.question, r.answer): r for r in enquiries.enquiries_by_q_answer_by_fy(spark, sf001).collect()}
+    got = {(r.fy_label, r.question, r.answer): r for r in enquiries.enquiries_by_q_answer_by_fy(spark, root).collect()}
     for q in (1, 2, 3):
         col = f"q{q}_answer"
         for (fy, a), g in pairs.groupby(["fy_label", pairs[col].fillna(NULL_KEY)]):
@@ -111,10 +117,10 @@ def test_q_answers(spark, sf001, star):
             assert r.enquiries == len(g) and r.share_as_shipped == 1.0 and close(r.share, len(g) / year)
 
 
-def test_gender_counts(spark, sf001, star):
+def test_gender_counts(spark, root, star):
     fact, dim_client, _ = star
     pairs = fact[["fy_label", "client_id"]].drop_duplicates().merge(dim_client, on="client_id")
-    got = {r.fy_label: r for r in clients.clients_by_gender_by_fy(spark, sf001).collect()}
+    got = {r.fy_label: r for r in clients.clients_by_gender_by_fy(spark, root).collect()}
     for fy, g in pairs.groupby("fy_label"):
         first = dt.date(int(fy[:4]), 4, 1)
         last = dt.date(int(fy[:4]) + 1, 3, 31)
@@ -130,20 +136,20 @@ ASSESSED = ["gender", "nationality", "ethnic_origin", "spoken_language", "englis
             "marital_status", "sexual_orientation", "religion", "disability"]
 
 
-def test_client_dq(spark, sf001, star):
+def test_client_dq(spark, root, star):
     from starmart.plans import quality
     _, dim_client, _ = star
     missing = (dim_client[ASSESSED] == "Missing entry").any(axis=1)
     invalid = (dim_client[ASSESSED] == "Invalid entry").any(axis=1)
-    r = quality.client_dq_summary(spark, sf001).collect()[0]
+    r = quality.client_dq_summary(spark, root).collect()[0]
     assert (r.total_records, r.missing_entries, r.invalid_entries) == (len(dim_client), blank(missing.sum()), blank(invalid.sum()))
     assert close(r.dq_issues_pct, (missing.sum() + invalid.sum()) / len(dim_client))
-    by = {r.added_by: r.dq_errors for r in quality.client_dq_by_staff(spark, sf001).collect()}
+    by = {r.added_by: r.dq_errors for r in quality.client_dq_by_staff(spark, root).collect()}
     errors = (missing.astype(int) + invalid.astype(int)).groupby(dim_client["added_by"]).sum()
     assert by == {k: blank(v) for k, v in errors.items()}
 
 
-def test_postcode_dq(spark, sf001, star):
+def test_postcode_dq(spark, root, star):
     from starmart.plans import quality
     _, d, _ = star
     raw, pc = d["post_code_raw"], d["postcode"]
@@ -151,17 +157,17 @@ def test_postcode_dq(spark, sf001, star):
     assessed = raw[raw.notna() & (raw != "")].nunique()
     ok = raw[pc.notna() & (pc != "") & ~err].nunique()
     error = d.loc[err, "post_code_raw"].fillna(NULL_KEY).nunique()
-    r = quality.postcode_dq_summary(spark, sf001).collect()[0]
+    r = quality.postcode_dq_summary(spark, root).collect()[0]
     assert (r.assessed, r.dq_ok, r.dq_error) == (blank(assessed), blank(ok), blank(error))
-    by = {r.added_by: r.postcode_errors for r in quality.postcode_dq_by_staff(spark, sf001).collect()}
+    by = {r.added_by: r.postcode_errors for r in quality.postcode_dq_by_staff(spark, root).collect()}
     want = d[err].assign(k=d.loc[err, "post_code_raw"].fillna(NULL_KEY)).groupby("added_by")["k"].nunique().to_dict()
     assert by == want
 
 
-def test_field_quality_profile(spark, sf001, star):
+def test_field_quality_profile(spark, root, star):
     from starmart.plans import quality
     _, d, _ = star
-    got = {r.column_name: r for r in quality.field_quality_profile(spark, sf001).collect()}
+    got = {r.column_name: r for r in quality.field_quality_profile(spark, root).collect()}
     for c in ASSESSED:
         v = d[c]
         clean = v.notna() & ~v.isin(["Missing entry", "Invalid entry"])
@@ -170,10 +176,10 @@ def test_field_quality_profile(spark, sf001, star):
             clean.sum(), (v == "Missing entry").sum(), (v == "Invalid entry").sum(), v.isna().sum(), v[clean].nunique())
 
 
-def test_enquiries_by_service_area(spark, sf001, star):
+def test_enquiries_by_service_area(spark, root, star):
     fact, dim_client, _ = star
     f = fact.merge(dim_client[["client_id", "region"]], on="client_id", how="left")
-    got = {r.fy_label: r for r in enquiries.enquiries_by_service_area_by_fy(spark, sf001).collect()}
+    got = {r.fy_label: r for r in enquiries.enquiries_by_service_area_by_fy(spark, root).collect()}
     for fy, g in f.groupby("fy_label"):
         inside = g["region"] == AREA
         r = got[fy]
@@ -182,11 +188,11 @@ def test_enquiries_by_service_area(spark, sf001, star):
         assert r.out_of_area_enquiries == blank(g.loc[~inside, "case_id"].nunique())
 
 
-def test_region_totals(spark, sf001, star):
+def test_region_totals(spark, root, star):
     fact, dim_client, _ = star
     f = fact.merge(dim_client[["client_id", "region"]], on="client_id", how="left")
     got = {(r.fy_label, r.region, r.region_level): r.clients_served
-           for r in clients.clients_served_by_region_with_totals(spark, sf001).collect()}
+           for r in clients.clients_served_by_region_with_totals(spark, root).collect()}
     for (fy, reg), g in f.groupby(["fy_label", f["region"].fillna(NULL_KEY)]):
         assert got[(fy, None if reg == NULL_KEY else reg, "detail")] == g["client_id"].nunique()
     for fy, g in f.groupby("fy_label"):
@@ -194,11 +200,11 @@ def test_region_totals(spark, sf001, star):
     assert got[(None, None, "all")] == f["client_id"].nunique()
 
 
-def test_enquiry_type_share(spark, sf001, star):
+def test_enquiry_type_share(spark, root, star):
     fact, _, e = star
     e = e.assign(t=e["enquiry_type"].fillna(NULL_KEY), fy=e["opened_date"].map(fy_of))
     active = fact[["fy_label", "case_id"]].drop_duplicates().merge(e[["case_id", "t"]], on="case_id")
-    got = {(r.fy_label, r.enquiry_type): r for r in enquiries.enquiry_type_share_by_fy(spark, sf001).collect()}
+    got = {(r.fy_label, r.enquiry_type): r for r in enquiries.enquiry_type_share_by_fy(spark, root).collect()}
     new = e[e["fy"].notna()].groupby(["fy", "t"]).size()
     tot = active.groupby(["fy_label", "t"]).size()
     keys = set(new.index) | set(tot.index)
@@ -209,11 +215,11 @@ def test_enquiry_type_share(spark, sf001, star):
         assert r.new_enquiries == blank(new.get((fy, t), 0)) and r.total_enquiries == blank(tot.get((fy, t), 0))
 
 
-def test_staff_workload(spark, sf001, star):
+def test_staff_workload(spark, root, star):
     from starmart.plans import staff
     fact, _, e = star
-    names = {r.staff_name for r in model.build_dim_staff(spark, sf001).collect()}
-    got = {(r.fy_label, r.staff_name): r for r in staff.staff_workload_by_fy(spark, sf001).collect()}
+    names = {r.staff_name for r in model.build_dim_staff(spark, root).collect()}
+    got = {(r.fy_label, r.staff_name): r for r in staff.staff_workload_by_fy(spark, root).collect()}
     acts = fact.assign(s=fact["action_by"].where(fact["action_by"].isin(names), NULL_KEY)).groupby(["fy_label", "s"]).size()
     for (fy, s), n in acts.items():
         assert got[(fy, None if s == NULL_KEY else s)].actions == n
@@ -223,11 +229,11 @@ def test_staff_workload(spark, sf001, star):
             assert got[(fy, None if s == NULL_KEY else s)].new_owned == n
 
 
-def test_fact_report_cells_slicers_and_total(spark, sf001, star):
+def test_fact_report_cells_slicers_and_total(spark, root, star):
     from starmart.plans import cells
     fact, dim_client, _ = star
     f = fact.merge(dim_client[["client_id", "region", "added_date"]], on="client_id", how="left")
-    s = model.Star.from_sources(spark, sf001)
+    s = model.Star.from_sources(spark, root)
     got = {(r.fy_label, r.region, r.cell_level): r
            for r in cells.fact_report(s, ["fy_label", "region"], totals=True).collect()}
     for (fy, reg), g in f.groupby(["fy_label", f["region"].fillna(NULL_KEY)]):
@@ -261,10 +267,10 @@ def served_table(fact, dim_client):
     return out
 
 
-def test_served_growth(spark, sf001, star):
+def test_served_growth(spark, root, star):
     fact, dim_client, _ = star
     served = served_table(fact, dim_client)
-    got = {r.fy_label: r for r in clients.clients_served_growth_by_fy(spark, sf001).collect()}
+    got = {r.fy_label: r for r in clients.clients_served_growth_by_fy(spark, root).collect()}
     for fy, r in got.items():
         prev = f"{int(fy[:4]) - 1}/{int(fy[:4]) % 100:02d}"
         if fy == "2013/14":
@@ -276,11 +282,11 @@ def test_served_growth(spark, sf001, star):
         assert close(r.served_growth, 0.0 if s_prev == 0 else (s_cur - s_prev) / s_prev)
 
 
-def test_new_vs_returning_by_month(spark, sf001, star):
+def test_new_vs_returning_by_month(spark, root, star):
     fact, dim_client, _ = star
     f = fact.assign(m=fact["action_date"].map(lambda d: (d.month - 4) % 12 + 1))
     pairs = f[["fy_label", "m", "client_id"]].drop_duplicates().merge(dim_client, on="client_id")
-    got = {(r.fy_label, r.fy_month_no): r for r in clients.new_vs_returning_by_month(spark, sf001).collect()}
+    got = {(r.fy_label, r.fy_month_no): r for r in clients.new_vs_returning_by_month(spark, root).collect()}
     assert len(got) == 168
     for (fy, m), g in pairs.groupby(["fy_label", "m"]):
         y = int(fy[:4]) + (1 if m > 9 else 0)
@@ -293,12 +299,12 @@ def test_new_vs_returning_by_month(spark, sf001, star):
         assert r.returning == len(g) - new
 
 
-def test_rates_and_staff_averages(spark, sf001, star):
+def test_rates_and_staff_averages(spark, root, star):
     from starmart.plans import staff
     fact, _, e = star
-    heads = model.build_dim_staff(spark, sf001).count()
-    rates = {r.fy_label: r for r in enquiries.enquiry_rates_by_fy(spark, sf001).collect()}
-    avgs = {r.fy_label: r for r in staff.staff_averages_by_fy(spark, sf001).collect()}
+    heads = model.build_dim_staff(spark, root).count()
+    rates = {r.fy_label: r for r in enquiries.enquiry_rates_by_fy(spark, root).collect()}
+    avgs = {r.fy_label: r for r in staff.staff_averages_by_fy(spark, root).collect()}
     closed = e.assign(fy=e["closed_date"].map(fy_of))
     for fy, g in fact.groupby("fy_label"):
         cases, clients_ = g["case_id"].nunique(), g["client_id"].nunique()
@@ -313,15 +319,15 @@ def test_rates_and_staff_averages(spark, sf001, star):
         assert a.closed_no_staff == blank(int((c["closed_by"] == "Unknown").sum()))
 
 
-def test_demographics_and_distinct_values(spark, sf001, star):
+def test_demographics_and_distinct_values(spark, root, star):
     _, d, _ = star
-    got = clients.client_demographic_counts_by_fy(spark, sf001).collect()
+    got = clients.client_demographic_counts_by_fy(spark, root).collect()
     disability = int(d["disability"].isin(clients.DISABILITY_CATEGORIES).sum())
     eth = d["ethnic_origin"]
     majority = int((eth.notna() & (eth != "") & ~eth.isin(clients.NOT_GLOBAL_MAJORITY)).sum())
     nrpf = int(d["client_immigration_status"].isin(clients.NRPF_STATUSES).sum())
     assert all((r.with_disability, r.global_majority, r.nrpf) == (blank(disability), blank(majority), blank(nrpf)) for r in got)
-    dv = clients.distinct_valid_values(spark, sf001).collect()[0]
+    dv = clients.distinct_valid_values(spark, root).collect()[0]
 
     def valid(col):
         v = d[col]
@@ -330,24 +336,24 @@ def test_demographics_and_distinct_values(spark, sf001, star):
         blank(valid("nationality")), blank(valid("religion")), blank(valid("spoken_language")))
 
 
-def test_shares_by_authority_and_attribute(spark, sf001, star):
+def test_shares_by_authority_and_attribute(spark, root, star):
     fact, d, _ = star
     pairs = fact[["fy_label", "client_id"]].drop_duplicates().merge(d, on="client_id")
-    got = {(r.fy_label, r.local_authority): r for r in clients.clients_share_by_authority_by_fy(spark, sf001).collect()}
+    got = {(r.fy_label, r.local_authority): r for r in clients.clients_share_by_authority_by_fy(spark, root).collect()}
     for (fy, la), g in pairs.groupby(["fy_label", pairs["local_authority"].fillna(NULL_KEY)]):
         r = got[(fy, None if la == NULL_KEY else la)]
         assert r.clients_served == len(g) and close(r.share, len(g) / (pairs["fy_label"] == fy).sum())
     attr = {(r.fy_label, r.attribute, r.value): r.clients_served
-            for r in clients.clients_share_by_attribute_by_fy(spark, sf001).collect()}
+            for r in clients.clients_share_by_attribute_by_fy(spark, root).collect()}
     for col in ["gender", "nationality", "disability"]:
         for (fy, v), g in pairs.groupby(["fy_label", pairs[col].fillna(NULL_KEY)]):
             assert attr[(fy, col, None if v == NULL_KEY else v)] == len(g)
 
 
-def test_enquiry_report(spark, sf001, star):
+def test_enquiry_report(spark, root, star):
     from starmart.plans import cells
     _, _, e = star
-    s = model.Star.from_sources(spark, sf001)
+    s = model.Star.from_sources(spark, root)
     e = e.assign(fy=e["opened_date"].map(fy_of), t=e["enquiry_type"].fillna(NULL_KEY))
     e = e[e["fy"].notna() & (e["fy"] >= "2013/14") & (e["fy"] <= "2026/27")]
     got = {(r.fy_label, r.enquiry_type, r.cell_level): r
