@@ -22,3 +22,19 @@ def test_publish_star_counts_keys_and_rerun(spark, data_dir):
     again = {r.table_name: r.row_count for r in refresh.publish_star(spark, root, out).collect()}
     assert again == counts
     assert set(os.listdir(os.path.join(out, "fact_actions"))) >= {"_SUCCESS"}
+
+
+def test_reports_match_over_published_star(spark, data_dir):
+    from starmart.plans.cells import enquiry_report, fact_report
+
+    root = os.path.join(data_dir, "sf0.001")
+    out = tempfile.mkdtemp(prefix="starmart-star-")
+    refresh.publish_star(spark, root, out).collect()
+    published, built = model.Star.from_published(spark, out), model.Star.from_sources(spark, root)
+    for report, kwargs in [
+        (fact_report, dict(by=["fy_label", "region"], where={"gender": ["Female (including trans woman)", None]}, totals=True)),
+        (enquiry_report, dict(by=["fy_label", "closure_band"], date_role="closed_date", totals=True)),
+    ]:
+        a = sorted((tuple(r) for r in report(built, **kwargs).collect()), key=repr)
+        b = sorted((tuple(r) for r in report(published, **kwargs).collect()), key=repr)
+        assert a == b
