@@ -21,6 +21,7 @@ def blank_count(count: Column | str) -> Column:
 
 
 def blank_minus(a: Column | str, b: Column | str) -> Column:
+    """a - b, a blank counting as 0 unless both are blank."""
     a, b = _c(a), _c(b)
     return F.when(a.isNull() & b.isNull(), F.lit(None)).otherwise(
         F.coalesce(a, F.lit(0)) - F.coalesce(b, F.lit(0))
@@ -28,6 +29,7 @@ def blank_minus(a: Column | str, b: Column | str) -> Column:
 
 
 def blank_plus(a: Column | str, b: Column | str) -> Column:
+    """a + b, a blank counting as 0 unless both are blank."""
     a, b = _c(a), _c(b)
     return F.when(a.isNull() & b.isNull(), F.lit(None)).otherwise(
         F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0))

@@ -49,6 +49,7 @@ def coerce_types(df: DataFrame) -> DataFrame:
 
 
 def proper_case_staff(df: DataFrame, cols: list[str] = STAFF_COLUMNS) -> DataFrame:
+    """Proper-case the staff-name columns."""
     return df.withColumns({c: proper_case(c) for c in cols if c in df.columns})
 
 
@@ -57,10 +58,12 @@ def _text_columns(df: DataFrame) -> list[str]:
 
 
 def trim_text(df: DataFrame) -> DataFrame:
+    """Trim Unicode white space from every text column."""
     return df.withColumns({c: trim_ws(c) for c in _text_columns(df)})
 
 
 def strip_control_text(df: DataFrame) -> DataFrame:
+    """Delete control characters from every text column."""
     return df.withColumns({c: strip_control(c) for c in _text_columns(df)})
 
 

@@ -69,6 +69,7 @@ def closure_band_columns(opened: Column, closed: Column) -> tuple[Column, Column
 
 
 def closure_band(spark: SparkSession, root: str) -> DataFrame:
+    """Closure band and sort key of every live case, by days from opening to closure."""
     cases = Sources(spark, root).live("cases")
     label, sort = closure_band_columns(F.to_date("case_date"), F.to_date("case_closed_at"))
     return cases.select("case_id", label.alias("closure_band"), sort.alias("closure_band_sort"))
@@ -101,6 +102,7 @@ def flag_regulated_column(
 
 
 def flag_regulated(spark: SparkSession, root: str) -> DataFrame:
+    """Regulated immigration advice flag of every live case, from its type and third answer."""
     cases = Sources(spark, root).live("cases").select(
         "case_id", enquiry_type_column("case_type").alias("enquiry_type"),
         stage_text("case_q3_answer").alias("q3_answer"),
@@ -158,6 +160,7 @@ def age_band(spark: SparkSession, root: str, as_of: dt.date | None = None) -> Da
 
 
 def enquiry_type_column(col: str) -> Column:
+    """Staged enquiry type with the legacy label renamed."""
     old, new = LEGACY_ENQUIRY_TYPE
     return F.replace(stage_text(col), F.lit(old), F.lit(new))
 
@@ -243,6 +246,7 @@ def build_fact_actions_from(src: Sources) -> DataFrame:
 
 
 def build_fact_actions(spark: SparkSession, root: str) -> DataFrame:
+    """The action fact: one row per live action and live client link of its case."""
     return build_fact_actions_from(Sources(spark, root))
 
 
@@ -314,6 +318,7 @@ def build_dim_client_from(src: Sources) -> DataFrame:
 
 
 def build_dim_client(spark: SparkSession, root: str) -> DataFrame:
+    """The client dimension: one row per client the fact references."""
     return build_dim_client_from(Sources(spark, root))
 
 
@@ -357,6 +362,7 @@ def build_dim_enquiry_from(src: Sources) -> DataFrame:
 
 
 def build_dim_enquiry(spark: SparkSession, root: str) -> DataFrame:
+    """The enquiry dimension: one row per case the fact references."""
     return build_dim_enquiry_from(Sources(spark, root))
 
 
@@ -382,6 +388,7 @@ def build_dim_staff_from(staff: DataFrame) -> DataFrame:
 
 
 def build_dim_staff(spark: SparkSession, root: str) -> DataFrame:
+    """The staff dimension: proper-cased live account names plus Unknown."""
     return build_dim_staff_from(Sources(spark, root).table("staff"))
 
 

@@ -75,15 +75,18 @@ def _raw_postcodes(src: Sources) -> DataFrame:
 
 
 def normalize_postcodes(spark: SparkSession, root: str) -> DataFrame:
+    """Each distinct raw client postcode in its normalised written form."""
     values = _raw_postcodes(Sources(spark, root))
     return values.select("post_code_raw", normalize_postcode("post_code_raw").alias("clean_postcode"))
 
 
 def validate_postcodes_from(values: DataFrame) -> DataFrame:
+    """Final postcode form or quality signal for each raw postcode row."""
     return with_final_postcode(values, "post_code_raw").select("post_code_raw", "final_postcode")
 
 
 def validate_postcodes(spark: SparkSession, root: str) -> DataFrame:
+    """Final postcode form or quality signal for each distinct raw client postcode."""
     return validate_postcodes_from(_raw_postcodes(Sources(spark, root)))
 
 
@@ -99,6 +102,7 @@ def cache_lookup(cache: DataFrame) -> DataFrame:
 
 
 def load_postcode_cache(spark: SparkSession, root: str) -> DataFrame:
+    """The hand-kept postcode cache as a lookup keyed by final postcode."""
     return cache_lookup(Sources(spark, root).table("postcode_cache"))
 
 
@@ -161,6 +165,7 @@ def enrich_postcodes(codes: DataFrame, gazetteer: DataFrame, cache: DataFrame) -
 
 
 def build_locations_from(src: Sources) -> DataFrame:
+    """Checked postcode and geography for each distinct raw client postcode."""
     codes = validate_postcodes_from(_raw_postcodes(src))
     return enrich_postcodes(codes, src.table("postcode_gazetteer"), src.table("postcode_cache")).select(
         "post_code_raw", "postcode", "local_authority", "ward", "region"
@@ -168,6 +173,7 @@ def build_locations_from(src: Sources) -> DataFrame:
 
 
 def build_locations(spark: SparkSession, root: str) -> DataFrame:
+    """Checked postcode, local authority, ward and region per distinct raw client postcode."""
     return build_locations_from(Sources(spark, root))
 
 
@@ -192,6 +198,7 @@ def resolve_cache_misses(codes: DataFrame, cache: DataFrame, gazetteer: DataFram
 
 
 def merged_cache(codes: DataFrame, cache: DataFrame, gazetteer: DataFrame) -> DataFrame:
+    """The existing cache rows plus the resolved cache misses."""
     cols = ["final_postcode", "local_authority", "region", "ward"]
     return cache.select(*cols).unionByName(resolve_cache_misses(codes, cache, gazetteer).select(*cols))
 
@@ -207,6 +214,7 @@ def write_cache(merged: DataFrame, path: str) -> DataFrame:
 
 
 def refresh_postcode_cache(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
+    """Add resolvable missing postcodes to the cache and write the new cache table."""
     src = Sources(spark, root)
     codes = validate_postcodes_from(_raw_postcodes(src))
     merged = merged_cache(codes, src.table("postcode_cache"), src.table("postcode_gazetteer"))

@@ -40,6 +40,7 @@ CASE_FIELDS = ["Project Tag", "Project Tag 2", "Referral Source", "Signpost Sour
 
 
 def snake(name: str) -> str:
+    """A field name in snake case (lower case, words joined by underscores)."""
     return "_".join(name.lower().split())
 
 
@@ -114,6 +115,7 @@ def join_live(left: DataFrame, right: DataFrame, on: str | list[str], deleted_at
 # ---------------------------------------------------------------- extract pieces
 
 def pivot_client_attributes_from(src: Sources) -> DataFrame:
+    """Client EAV pivot over the given sources."""
     return pivot_eav(
         src.live("client_attributes"), "attr_client_id", "attr_field", "attr_value",
         CLIENT_FIELDS, "client_id",
@@ -121,6 +123,7 @@ def pivot_client_attributes_from(src: Sources) -> DataFrame:
 
 
 def pivot_case_attributes_from(src: Sources) -> DataFrame:
+    """Case EAV pivot over the given sources."""
     return pivot_eav(
         src.live("case_attributes"), "case_attr_case_id", "case_attr_field", "case_attr_value",
         CASE_FIELDS, "case_id",
@@ -150,6 +153,7 @@ def household_reference_from(src: Sources) -> DataFrame:
 
 
 def previous_owners_from(src: Sources) -> DataFrame:
+    """Each case's previous owners, sorted and comma-separated, repeats kept."""
     hist = src.table("case_ownership_history")
     return concat_sorted(hist, "hist_case_id", "hist_previous_owner").select(
         F.col("hist_case_id").alias("case_id"), F.col("joined").alias("previous_owners")
@@ -187,6 +191,7 @@ def interaction_rows(src: Sources, contact_cols: list[str] | None = None) -> Dat
 
 
 def interaction_grain(spark: SparkSession, root: str) -> DataFrame:
+    """One row per live action and live client link of its live case (the fan-out grain)."""
     src = Sources(spark, root)
     return interaction_rows(src, ["action_id", "action_case_id", "action_date"]).select(
         "action_id", "case_id", "client_id", "action_date"
@@ -236,6 +241,7 @@ def case_columns_from(src: Sources) -> DataFrame:
 
 
 def case_window_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Per case: last action date, latest deadline, total fanned-out minutes and latest notes."""
     return case_columns_from(Sources(spark, root)).drop("min_client_id")
 
 
@@ -251,6 +257,7 @@ def split_by_type(type_col: Column, routes: dict[str, list[tuple[str, Column]]])
 
 
 def referral_signpost_columns() -> list[Column]:
+    """Referral and signpost organisation and date columns routed by the raw action type."""
     org, when_ = F.col("action_referral_org"), F.col("action_referral_date")
     return split_by_type(
         F.col("action_type"),
@@ -262,6 +269,7 @@ def referral_signpost_columns() -> list[Column]:
 
 
 def split_referral_signpost(spark: SparkSession, root: str) -> DataFrame:
+    """Each live action's organisation and date routed into referral or signpost columns."""
     src = Sources(spark, root)
     return src.live("contacts").select("action_id", *referral_signpost_columns())
 
@@ -280,6 +288,7 @@ def staff_attributes(src: Sources) -> DataFrame:
 
 
 def action_staff_attributes(spark: SparkSession, root: str) -> DataFrame:
+    """The acting staff member's access level and site for each live action."""
     src = Sources(spark, root)
     acts = src.live("contacts").select("action_id", fold_ws_key("action_by").alias("_staff_key"))
     return acts.join(F.broadcast(staff_attributes(src)), "_staff_key", "left").select(
@@ -436,6 +445,7 @@ def build_interactions_from(src: Sources, staged: bool = False, with_action_id:
 
 
 def build_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """The 80-column flat interaction table."""
     return build_interactions_from(Sources(spark, root))
 
 
@@ -449,6 +459,7 @@ def analytics_view(df: DataFrame, pii_cols: list[str] | None = None) -> DataFram
 
 
 def analytics_view_query(spark: SparkSession, root: str) -> DataFrame:
+    """The flat interaction table without its personal columns (67 columns)."""
     return analytics_view(build_interactions(spark, root))
 
 
@@ -463,10 +474,12 @@ def pivot_case_attributes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def household_reference(spark: SparkSession, root: str) -> DataFrame:
+    """Household of each live client."""
     return household_reference_from(Sources(spark, root))
 
 
 def previous_owners(spark: SparkSession, root: str) -> DataFrame:
+    """Previous owners of each case as one comma-separated text."""
     return previous_owners_from(Sources(spark, root))
 
 

@@ -67,10 +67,12 @@ def stage_staff_names(spark: SparkSession, root: str) -> DataFrame:
 
 
 def parse_client_dates_from(pivot: DataFrame) -> DataFrame:
+    """Client date fields parsed from text for the given pivot rows."""
     return pivot.select("client_id", *[parse_text_date(c).alias(c) for c in CLIENT_DATE_FIELDS])
 
 
 def parse_client_dates(spark: SparkSession, root: str) -> DataFrame:
+    """Each client's text date fields as dates; unreadable values become null."""
     return parse_client_dates_from(pivot_client_attributes_from(Sources(spark, root)))
 
 

@@ -39,6 +39,7 @@ def controlled_labels_from(lookups: DataFrame) -> DataFrame:
 
 
 def controlled_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Active labels of each controlled list."""
     return controlled_labels_from(Sources(spark, root).table("lookups"))
 
 
@@ -269,6 +270,7 @@ def clean_other_columns_from(pivot: DataFrame, specs: dict[str, dict] | None = N
 
 
 def clean_other_columns(spark: SparkSession, root: str) -> DataFrame:
+    """The ten client columns without a shipped cleaner, staged and blank-signalled."""
     return clean_other_columns_from(pivot_client_attributes_from(Sources(spark, root)))
 
 
@@ -279,27 +281,32 @@ def _distinct(df: DataFrame, col: str, raw_name: str) -> DataFrame:
 
 
 def clean_gender_map(spark: SparkSession, root: str) -> DataFrame:
+    """Every distinct raw gender value with its label, signal or null."""
     pivot = pivot_client_attributes_from(Sources(spark, root))
     return with_gender_clean(_distinct(pivot, "gender", "gender_raw"), "gender_raw", "gender_clean")
 
 
 def clean_nationality_map(spark: SparkSession, root: str) -> DataFrame:
+    """Every distinct raw nationality with its label, signal or null."""
     src = Sources(spark, root)
     values = _distinct(pivot_client_attributes_from(src), "nationality", "nationality_raw")
     return with_nationality_clean(values, "nationality_raw", "nationality_clean", src.table("lookups"))
 
 
 def clean_employment_map(spark: SparkSession, root: str) -> DataFrame:
+    """Every distinct raw employment status with its label, signal or null."""
     src = Sources(spark, root)
     values = _distinct(pivot_client_attributes_from(src), "employment_status", "employment_raw")
     return with_employment_clean(values, "employment_raw", "employment_clean", src.table("lookups"))
 
 
 def staged_action_types(src: Sources) -> DataFrame:
+    """Staged action types of live actions."""
     return src.live("contacts").select(stage_text("action_type").alias("action_type_raw"))
 
 
 def clean_action_type_map(spark: SparkSession, root: str) -> DataFrame:
+    """Every distinct staged action type with its channel label, signal or null."""
     src = Sources(spark, root)
     values = staged_action_types(src).distinct()
     return with_action_type_clean(values, "action_type_raw", "action_type_clean", src.table("lookups"))

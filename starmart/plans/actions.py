@@ -31,6 +31,7 @@ from starmart.sources.tables import Sources
 
 
 def total_actions(star: Star) -> DataFrame:
+    """Fact rows per financial year, blank when none."""
     return fact_by_fy(star).groupBy("fy_label").agg(blank_count(F.count(F.lit(1))).alias("total_actions"))
 
 
@@ -117,6 +118,7 @@ def _action_growth(star: Star) -> DataFrame:
 
 
 def action_growth_by_fy(spark: SparkSession, root: str) -> DataFrame:
+    """Actions per financial year, the previous year's, and the yearly growth."""
     return _action_growth(Star.from_sources(spark, root))
 
 
@@ -127,6 +129,7 @@ def format_growth(spark: SparkSession, root: str) -> DataFrame:
 
 
 def actions_by_service_area_by_fy(spark: SparkSession, root: str) -> DataFrame:
+    """Actions for in-area and other clients per financial year, and their shares."""
     star = Star.from_sources(spark, root)
     rows = fact_counts_by_fy(star, "client_id").join(
         star.client_attributes.select("client_id", "region"), "client_id", "left"

@@ -49,18 +49,21 @@ def enquiries_on(star: Star, date_col: str, cols: list[str] = ()) -> DataFrame:
 
 
 def new_enquiries(star: Star) -> DataFrame:
+    """Enquiry-dimension rows opened per financial year."""
     return enquiries_on(star, "opened_date").groupBy("fy_label").agg(
         blank_count(F.count(F.lit(1))).alias("new_enquiries")
     )
 
 
 def enquiries_table(star: Star) -> DataFrame:
+    """Active, new and returning enquiries per financial year, with the year's start."""
     frame = fy_frame(star).select("fy_label", "fy_start_year")
     df = on_frame(frame, [active_enquiries(star), new_enquiries(star)], ["fy_label"])
     return df.withColumn("returning_enquiries", blank_minus("total_enquiries", "new_enquiries"))
 
 
 def enquiries_by_fy(spark: SparkSession, root: str) -> DataFrame:
+    """Active, new and returning enquiries per financial year, with shares."""
     df = enquiries_table(Star.from_sources(spark, root))
     return df.select(
         "fy_label", "total_enquiries", "new_enquiries", "returning_enquiries",
@@ -70,6 +73,7 @@ def enquiries_by_fy(spark: SparkSession, root: str) -> DataFrame:
 
 
 def enquiry_growth_by_fy(spark: SparkSession, root: str) -> DataFrame:
+    """Active, new and returning enquiries a year earlier and their yearly growth."""
     df = enquiries_table(Star.from_sources(spark, root))
     cols = ["total_enquiries", "new_enquiries", "returning_enquiries"]
     df = with_prior_year(df, ["fy_label"], cols)
@@ -87,6 +91,7 @@ def enquiry_growth_by_fy(spark: SparkSession, root: str) -> DataFrame:
 
 
 def enquiry_status_by_fy(spark: SparkSession, root: str) -> DataFrame:
+    """Open, closed and new-then-closed enquiries per financial year, with shares."""
     star = Star.from_sources(spark, root)
     open_all = star.dim_enquiry.agg(
         blank_count(F.count_if(F.col("closed_date").isNull())).alias("open_enquiries")
@@ -134,6 +139,7 @@ def iaa_enquiries_and_actions_by_fy(spark: SparkSession, root: str) -> DataFrame
 
 
 def new_enquiries_month_share(spark: SparkSession, root: str) -> DataFrame:
+    """Each financial month's share of its year's new enquiries."""
     star = Star.from_sources(spark, root)
     months = month_frame(star).select("fy_label", "fy_month_no")
     opened = enquiries_on(star, "opened_date")
@@ -198,6 +204,7 @@ def enquiries_by_q_answer_by_fy(spark: SparkSession, root: str) -> DataFrame:
 
 
 def enquiry_rates_by_fy(spark: SparkSession, root: str) -> DataFrame:
+    """Active enquiries per served client and per financial month."""
     star = Star.from_sources(spark, root)
     served = entities_by_fy(star, "client_id").groupBy("fy_label").agg(
         blank_count(F.count(F.lit(1))).alias("clients_served")
@@ -212,6 +219,7 @@ def enquiry_rates_by_fy(spark: SparkSession, root: str) -> DataFrame:
 
 
 def avg_days_to_closure_by_fy(spark: SparkSession, root: str) -> DataFrame:
+    """Closures per financial year and their mean days from opening."""
     star = Star.from_sources(spark, root)
     closed = enquiries_on(star, "closed_date", ["opened_date"]).groupBy("fy_label").agg(
         blank_count(F.count(F.lit(1))).alias("closed_enquiries"),
@@ -245,6 +253,7 @@ def enquiries_by_service_area_by_fy(spark: SparkSession, root: str) -> DataFrame
 
 
 def enquiries_by_closure_band_by_fy(spark: SparkSession, root: str) -> DataFrame:
+    """Active enquiries per financial year and closure band, with shares."""
     star = Star.from_sources(spark, root)
     bands = star.enquiry_attributes.select("case_id", "closure_band", "closure_band_sort")
     pairs = entities_by_fy(star, "case_id")

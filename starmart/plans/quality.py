@@ -25,6 +25,7 @@ def any_column_is(cols: list[str], value: str) -> Column:
 
 
 def client_dq_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Client records assessed, those with any missing or invalid value, and the issue rate."""
     dim = Star.from_sources(spark, root).dim_client
     df = dim.agg(
         F.count(F.lit(1)).alias("total_records"),
@@ -38,6 +39,7 @@ def client_dq_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def client_dq_by_staff(spark: SparkSession, root: str) -> DataFrame:
+    """Clients with missing plus clients with invalid values, per registrar."""
     dim = Star.from_sources(spark, root).dim_client
     missing = any_column_is(ASSESSED_COLUMNS, R.MISSING).cast("int")
     invalid = any_column_is(ASSESSED_COLUMNS, R.INVALID).cast("int")
@@ -68,6 +70,7 @@ def postcode_dq_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def postcode_dq_by_staff(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct raw postcodes in error per registrar (null and empty count as values)."""
     dim = Star.from_sources(spark, root).dim_client
     return (
         dim.filter(_postcode_error())

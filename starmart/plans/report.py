@@ -26,6 +26,7 @@ from starmart.operators.model import Star
 
 
 def calendar_days(star: Star, date_col: str = "date") -> DataFrame:
+    """Calendar days with financial year, start year and month number."""
     return star.dim_date.select(
         F.col("date").alias(date_col), "fy_label", "fy_start_year", "fy_month_no"
     )
@@ -70,6 +71,7 @@ def spread_over(df: DataFrame, labels: list[str], col: str = "fy_label") -> Data
 
 
 def fact_by_fy(star: Star, *cols: str) -> DataFrame:
+    """Fact rows with their financial year and month (rows outside the calendar drop out)."""
     return by_calendar(star.fact.select("action_date", *cols), "action_date", star)
 
 

@@ -100,10 +100,12 @@ class SchemaMismatch(ValueError):
 
 
 def table_path(root: str, name: str) -> str:
+    """The Parquet path of a source table under a folder."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
 def check_schema(name: str, found: T.StructType, declared: T.StructType) -> None:
+    """Raise SchemaMismatch when a declared column is missing or stored with another type."""
     stored = {f.name: f.dataType for f in found.fields}
     problems = []
     for field in declared.fields:
