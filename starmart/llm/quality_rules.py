@@ -6,6 +6,7 @@ are shuffled.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 from operator import or_
 
@@ -62,25 +63,38 @@ def line_fails(line: Column) -> Column:
     )
 
 
-def _pairs(hashes: Column, gap: int) -> Column:
-    """Hash of each entry together with the one `gap` places on; three steps make 8 words."""
-    return F.slice(F.transform(hashes, lambda h, i: F.xxhash64(h, F.get(hashes, i + gap))), F.lit(1), F.greatest(F.size(hashes) - gap, F.lit(0)))
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Use a value many times but compute it once, wherever the optimiser moves the expression."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
 
 
-def _repeat_words(windows: Column, ranked: Column) -> Column:
-    """Words inside windows that occur twice or more, from the windows sorted by hash."""
+def repeated_words(words: Column) -> Column:
+    """Words inside 8-word windows that occur twice or more, the first included."""
 
-    def twin(entry: Column, i: Column) -> Column:
-        same = (F.get(ranked, i - 1)["h"] == entry["h"]) | (F.get(ranked, i + 1)["h"] == entry["h"])
-        return F.coalesce(same, F.lit(False))
+    def pairs(hashes: Column, gap: int) -> Column:
+        """Each hash joined with the one `gap` places on; three steps make windows of 8."""
+        joined = F.transform(hashes, lambda h, i: F.xxhash64(h, F.get(hashes, i + gap)))
+        return F.slice(joined, F.lit(1), F.greatest(F.size(hashes) - gap, F.lit(0)))
 
-    def add(total: Column, place: Column) -> Column:
-        return F.struct((total["n"] + F.least(F.lit(WINDOW), place - total["last"])).alias("n"), place.alias("last"))
+    def covered(ranked: Column) -> Column:
+        """Words covered by windows that have a twin beside them in the sorted list."""
 
-    places = F.array_sort(F.transform(F.filter(ranked, twin), lambda entry: entry["i"]))
-    start = F.struct(F.lit(0).alias("n"), F.lit(-WINDOW).alias("last"))
-    repeats = F.aggregate(places, start, add, lambda total: total["n"])
-    return F.when(F.size(F.array_distinct(windows)) == F.size(windows), 0).otherwise(repeats)
+        def twin(entry: Column, i: Column) -> Column:
+            same = (F.get(ranked, i - 1)["h"] == entry["h"]) | (F.get(ranked, i + 1)["h"] == entry["h"])
+            return F.coalesce(same, F.lit(False))
+
+        def add(total: Column, place: Column) -> Column:
+            return F.struct((total["n"] + F.least(F.lit(WINDOW), place - total["last"])).alias("n"), place.alias("last"))
+
+        places = F.array_sort(F.transform(F.filter(ranked, twin), lambda entry: entry["i"]))
+        return F.aggregate(places, F.struct(F.lit(0).alias("n"), F.lit(-WINDOW).alias("last")), add, lambda total: total["n"])
+
+    def count(windows: Column) -> Column:
+        ranked = F.sort_array(F.transform(windows, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
+        return F.when(F.size(F.array_distinct(windows)) == F.size(windows), 0).otherwise(_let(ranked, covered))
+
+    hashes = F.transform(words, lambda w: F.xxhash64(w))
+    return _let(hashes, lambda one: _let(pairs(one, 1), lambda two: _let(pairs(two, 2), lambda four: _let(pairs(four, 4), count))))
 
 
 def judge(documents: DataFrame, text: str = "text") -> DataFrame:
@@ -100,34 +114,27 @@ def judge(documents: DataFrame, text: str = "text") -> DataFrame:
     """
     value = F.coalesce(F.col(text), F.lit(""))
     wordy = F.filter(F.split(value, "\n"), lambda x: x.rlike(NOT_SPACE))
-    ranked = F.sort_array(F.transform(F.col("_windows"), lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
     lost = F.length(F.array_join(F.col("_lines"), "")) - F.length(F.array_join(F.col("_good"), ""))
     return (
-        documents.withColumn("_words", words_of(F.col(text)))
-        .withColumns({"_hashes": F.transform("_words", lambda w: F.xxhash64(w)), "_lines": wordy})
-        .withColumns({
-            "n_words": F.size("_words").cast("long"),
-            "word_chars": F.length(F.array_join("_words", "")).cast("long"),
+        documents.withColumns({
+            "_words": words_of(F.col(text)), "_lines": wordy,
             "_marks": F.array_join(F.regexp_extract_all(value, F.lit(ANY_MARK), F.lit(0)), ""),
-            "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
-            "_windows": _pairs(F.col("_hashes"), 1),
         })
         .withColumns({
+            "n_words": F.size("_words").cast("long"),
+            "word_chars": F.length(F.array_join("_words", "")).cast("long"),
             "n_symbols": F.regexp_count("_marks", F.lit(SYMBOLS)).cast("long"),
+            "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
+            "n_repeat_words": repeated_words(F.col("_words")).cast("long"),
             # Most texts hold nothing that any rule could object to; their lines need no look.
             "_good": F.when(
-                (F.length("_marks") > 1) | has_boilerplate(value),
-                F.filter("_lines", lambda x: ~line_fails(x)),
+                (F.length("_marks") > 1) | has_boilerplate(value), F.filter("_lines", lambda x: ~line_fails(x))
             ).otherwise(F.col("_lines")),
-            "_windows": _pairs(F.col("_windows"), 2),
         })
-        .withColumn("_windows", _pairs(F.col("_windows"), 4))
-        .withColumn("_ranked", F.when(F.size(F.array_distinct("_windows")) < F.size("_windows"), ranked))
-        .withColumn("n_repeat_words", _repeat_words(F.col("_windows"), F.col("_ranked")).cast("long"))
         .withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")))
         .withColumn("kept", ~F.col("base_failed") & (lost <= MAX_LOST_SHARE * F.length(F.array_join("_lines", ""))))
         .withColumn("clean_text", F.when(F.col(text).isNotNull(), F.array_join("_good", "\n")))
-        .drop("_words", "_hashes", "_lines", "_marks", "_good", "_windows", "_ranked")
+        .drop("_words", "_lines", "_marks", "_good")
     )
 
 
