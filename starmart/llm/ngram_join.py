@@ -1,9 +1,11 @@
 """Near-duplicate documents: an exact Jaccard self-join of 4-word shingle sets, cut vertically.
 
 1. Shingles get one global order: thin hash bins first, so that shingles of common passages
-   come last. Two sets that are similar enough share one of their first shingles (a prefix of
-   15% of the set), so documents without such a partner are done.
-2. Documents that share a prefix shingle, directly or through others, form a candidate group.
+   come last. The first part of a set (its prefix, 22% of it) holds at least k shingles of any
+   set that is similar enough, k being 7% of the set. A document with fewer shared ones has no
+   partner. Of the others, each leaves out its (k - 1) / 2 most frequent ones: whatever two
+   partners leave out, they still share one. So a common passage alone joins no documents.
+2. Documents that still share a shingle, directly or through others, form a candidate group.
    Only these send their shingles on. A large group is dealt in blocks, and every pair of
    blocks is compared in a task of its own.
 3. A task cuts the shingle order into fragments, counts the overlaps of all pairs in each
@@ -19,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.llm import arrays
@@ -89,8 +91,11 @@ def _bins(shingle: int):
 
 
 def _prefixes(shingle: int, percent: int, load):
+    def spare(sizes: np.ndarray) -> np.ndarray:
+        return np.maximum(1, (100 - percent) * sizes // 200)
+
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The first shingles of each set in the global order, as many as a partner must share one of."""
+        """The first shingles of each set in the global order, and how many a partner has of them."""
         order = load.value
         for batch in arrays.chunks(batches):
             values, bounds = _sets(batch.column("text"), shingle)
@@ -98,9 +103,9 @@ def _prefixes(shingle: int, percent: int, load):
             sizes = np.diff(bounds)
             row = np.repeat(np.arange(len(sizes)), sizes)
             by = np.lexsort((values, order[(values >> np.uint64(64 - BIN_BITS)).astype(np.int64)], row))
-            first = sizes - (percent * sizes + 99) // 100 + 1
-            take = by[np.arange(len(values)) - bounds[row] < first[row]]
-            yield pa.record_batch({"shingle": values[take].view(np.int64), "name": name[row[take]]})
+            least = (percent * sizes + 99) // 100  # of the set in common, and the size of a partner
+            take = by[np.arange(len(values)) - bounds[row] < (sizes - least + spare(sizes))[row]]
+            yield pa.record_batch({"shingle": values[take].view(np.int64), "name": name[row[take]], "k": spare(least)[row[take]].astype(np.int32)})
 
     return prefixes
 
@@ -186,9 +191,15 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     bins = rows.select("text").mapInArrow(_bins(shingle), "bin int, n long").groupBy("bin").agg(F.sum("n").alias("n")).toPandas()
     load = np.zeros(1 << BIN_BITS, np.int64)  # one number a bin, however large the corpus
     load[bins["bin"]] = bins["n"]
-    prefixes = rows.select("text").mapInArrow(_prefixes(shingle, percent, spark.sparkContext.broadcast(load)), "shingle long, name long")
-    shared = prefixes.groupBy("shingle").agg(F.min("name").alias("a"), F.max("name").alias("b")).where("a < b").select("shingle", "a")
-    links = prefixes.join(shared, "shingle").select("a", F.col("name").alias("b"))
+    prefixes = rows.select("text").mapInArrow(_prefixes(shingle, percent, spark.sparkContext.broadcast(load)), "shingle long, name long, k int")
+    shared = prefixes.groupBy("shingle").agg(F.min("name").alias("a"), F.max("name").alias("b"), F.count(F.lit(1)).alias("n")).where("a < b").select("shingle", "n")
+    of_set = Window.partitionBy("name")
+    kept = (
+        prefixes.join(shared, "shingle").distinct()
+        .withColumns({"own": F.count(F.lit(1)).over(of_set), "rank": F.row_number().over(of_set.orderBy(F.desc("n"), "shingle"))})
+        .where((F.col("own") >= F.col("k")) & (F.col("rank") > F.floor((F.col("k") - 1) / 2))).select("shingle", "name").checkpoint()
+    )
+    links = kept.join(kept.groupBy("shingle").agg(F.min("name").alias("a")), "shingle").select("a", F.col("name").alias("b"))
     groups = components(links)
 
     sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("n"))
