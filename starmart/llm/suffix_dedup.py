@@ -228,9 +228,9 @@ def remove_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text"
         F.collect_list(F.when(F.col("n") <= hot, F.col("at"))).alias("few"), F.collect_list(F.when(F.col("n") > hot, F.col("at"))).alias("many")
     )
     near = texts.join(spots, "text_key")
-    suffixes = near.where(F.size("few") > 0).select("text_key", "text", F.col("few").alias("spots")).mapInArrow(_suffixes, "suffix binary, before binary, text_key long, at int")
+    suffixes = near.where(F.size("few") > 0).select(*texts.columns, F.col("few").alias("spots")).mapInArrow(_suffixes, "suffix binary, before binary, text_key long, at int")
     spans = suffixes.repartitionByRange(F.substring("suffix", 1, GRAM)).mapInArrow(_sorted_spans, "text_key long, start int, end int")
-    windows = near.where(F.size("many") > 0).select("text_key", "text", F.col("many").alias("spots")).mapInArrow(_windows, "window long, check long, text_key long, start int")
+    windows = near.where(F.size("many") > 0).select(*texts.columns, F.col("many").alias("spots")).mapInArrow(_windows, "window long, check long, text_key long, start int")
     repeated = windows.groupBy("window", "check").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
     counted = windows.join(repeated, ["window", "check"]).select("text_key", "start", (F.col("start") + LENGTH).alias("end"))
     found = spans.unionByName(counted).groupBy("text_key").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
