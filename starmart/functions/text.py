@@ -84,7 +84,8 @@ def proper_case(col: Column | str) -> Column:
     fast = F.replace(F.initcap(spaced), F.lit(_WORD_MARK + " "), F.lit(""))
     return (
         F.when(col.isNull(), F.lit(None).cast("string"))
-        .when(col.contains(_WORD_MARK), _proper_case_runs(col))
+        # Lower-casing a dotted capital I adds a combining dot, which would start a new word.
+        .when(col.contains(_WORD_MARK) | col.contains("İ"), _proper_case_runs(col))
         .otherwise(fast)
     )
 

@@ -11,13 +11,15 @@ after a stop neither loses nor double-counts rows.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import fy_label
 from starmart.functions.text import stage_text
 from starmart.operators.vocabulary import with_action_type_clean
-from starmart.sources.storage import scratch_dir
+from starmart.sources.storage import shared_dir
 from starmart.sources.tables import SCHEMAS, Sources, check_schema, table_path
 
 
@@ -64,18 +66,29 @@ def run_actions_stream(
     return writer.start()
 
 
-def stream_actions_by_fy_and_type(spark: SparkSession, root: str) -> DataFrame:
-    """Run the stream over the contacts table to completion and return the counts."""
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    """Ask the path's own file system, which may be one that only Spark can read."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).getFileStatus(hadoop_path).isDirectory()
+
+
+def stream_actions_by_fy_and_type(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
+    """Run the stream over all contacts that have arrived and return the counts.
+
+    The table may be one file or a folder of part files. Progress and counts are kept in
+    ``work_dir``, by default a folder of the shared storage that belongs to this table, so the
+    next call counts only the files that came since.
+    """
     src = Sources(spark, root)
     path = table_path(root, "contacts")
     check_schema("contacts", spark.read.parquet(path).schema, SCHEMAS["contacts"])
-    base = scratch_dir(spark, "stream_actions")
-    # a fresh folder: start from an empty result so a stream with no rows still reads back
+    base = work_dir or f"{shared_dir(spark)}/starmart/stream_actions/{hashlib.sha256(path.encode()).hexdigest()[:16]}"
+    # start from an empty result, so that a stream with no rows still reads back
     empty = spark.createDataFrame([], "fy_label string, action_type string, actions bigint")
-    empty.write.mode("overwrite").parquet(f"{base}/counts")
-    query = run_actions_stream(
-        spark, root, src.table("lookups"), f"{base}/counts", f"{base}/checkpoint", file_glob="contacts.parquet"
-    )
+    empty.write.mode("ignore").parquet(f"{base}/counts")
+    # Streams read folders: of a table in one file, its parent with only that file.
+    folder, names = (path, "*") if _is_folder(spark, path) else (root, "contacts.parquet")
+    query = run_actions_stream(spark, folder, src.table("lookups"), f"{base}/counts", f"{base}/checkpoint", file_glob=names)
     query.awaitTermination()
     return spark.read.parquet(f"{base}/counts").select(
         "fy_label", "action_type", F.col("actions").cast("bigint").alias("actions")

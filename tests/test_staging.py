@@ -24,3 +24,10 @@ def test_stage_equals_steps_and_staged_inputs(spark, data_dir):
     staged_inputs = reshape.build_interactions_from(Sources(spark, root), staged=True)
     assert staged_inputs.schema == one_pass.schema
     assert same_rows(staged_inputs, one_pass)
+
+
+def test_dotted_capital_i_starts_one_word(spark):
+    from starmart.functions.text import proper_case
+
+    got = spark.createDataFrame([("İBRAHIM o'BRIEN",)], "name string").select(proper_case("name").alias("name")).first()
+    assert got["name"] == "İbrahim O'Brien"

@@ -8,7 +8,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from starmart.sources.tables import Sources
-from starmart.streaming.actions_stream import counts_by_fy_and_type, run_actions_stream
+from starmart.streaming.actions_stream import counts_by_fy_and_type, run_actions_stream, stream_actions_by_fy_and_type
 
 
 def as_set(df):
@@ -42,3 +42,14 @@ def test_stream_restart_counts_each_action_once(spark, data_dir):
     land(parts[0], "a-again")
     run_actions_stream(spark, landing, lookups, out, checkpoint, files_per_batch=1).awaitTermination()
     assert as_set(spark.read.parquet(out)) == as_set(counts_by_fy_and_type(contacts, lookups))
+
+
+def test_registered_stream_reads_files_and_folders_and_resumes(spark, data_dir, tmp_path):
+    """A table stored as one file and as a folder of parts gives the same counts; a second call counts nothing twice."""
+    root = f"{data_dir}/sf0.001"
+    expected = as_set(counts_by_fy_and_type(Sources(spark, root).table("contacts"), Sources(spark, root).table("lookups")))
+    for name in ("contacts", "lookups"):
+        spark.read.parquet(f"{root}/{name}.parquet").repartition(3).write.parquet(f"{tmp_path}/{name}.parquet")
+    for i, folder in enumerate((root, str(tmp_path))):
+        for _ in range(2):
+            assert as_set(stream_actions_by_fy_and_type(spark, folder, f"{tmp_path}/work{i}")) == expected
