@@ -20,17 +20,10 @@ from starmart.functions.text import clean_then_trim, stage_text, strip_control,
 from starmart.operators.reshape import pivot_client_attributes_from
 from starmart.sources.tables import Sources, live_rows
 
-_NUMBER = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
-
-
 def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
-def _contains_any(col: Column, parts: list[str]) -> Column:
-    return reduce(lambda a, b: a | b, [col.contains(p) for p in parts])
-
-
 # ---------------------------------------------------------------- controlled lists
 
 def controlled_labels_from(lookups: DataFrame) -> DataFrame:
@@ -72,60 +65,29 @@ def _match_alias(df: DataFrame, key: Column, table: DataFrame, key_name: str) ->
 
 # ---------------------------------------------------------------- gender
 
-def with_gender_clean(df: DataFrame, raw: str, out: str) -> DataFrame:
-    """Gender label, quality signal or null, as native ``CASE`` expressions.
+def first_rule(typed: Column, plain: Column, rules: list[R.ValueRule]) -> Column:
+    """(label, reason) of the first rule that a value meets, null when it meets none."""
+    decided = F.lit(None)
+    for rule in reversed(rules):
+        form = plain if rule.plain else typed
+        tests = [form.isin(rule.words)] if rule.words else []
+        tests += [form.rlike(rule.pattern)] if rule.pattern else []
+        outcome = F.struct(F.lit(rule.label).alias("label"), F.lit(rule.reason).cast("string").alias("reason"))
+        decided = F.when(reduce(lambda a, b: a | b, tests), outcome).otherwise(decided)
+    return decided
 
-    Order: missing, prefer-not, wrong-field detectors, controlled labels,
-    direction-aware trans entries, non-binary, kinship words, female and male
-    spellings, single letters, else null. The lower-cased value ``v``, its
-    punctuation-free form ``p`` and the spelling-folded form ``n`` are staged
-    as columns so each is computed once per row.
+
+def with_gender_clean(df: DataFrame, raw: str, out: str, reason: str | None = None) -> DataFrame:
+    """Gender label, quality signal or null, by the ordered rules of ``GENDER_RULES``.
+
+    With ``reason``, a column of that name says what an invalid value is instead of a gender.
+    Both forms of the value are columns of their own, so each is computed once per row.
     """
-    r = F.col(raw)
-    df = df.withColumn("_g_v", F.lower(strip_control(trim_ws(r))))
-    v = F.col("_g_v")
-    df = df.withColumn("_g_p", trim_ws(F.translate(v, R.GENDER_PUNCTUATION, "")))
-    p = F.col("_g_p")
-    df = df.withColumn(
-        "_g_n",
-        F.when(p.isin(R.GENDER_FEMALE_SPELLINGS), F.lit("female"))
-        .when(p.isin(R.GENDER_MALE_SPELLINGS), F.lit("male"))
-        .otherwise(p),
-    )
-    n = F.col("_g_n")
-    wrong_field = (
-        v.isin(R.GENDER_PUNCTUATION_TOKENS)
-        | v.rlike(_NUMBER)
-        | _contains_any(v, R.GENDER_ADDRESS_SUBSTRINGS)
-        | v.endswith(" st")
-        | v.startswith("st ")
-        | v.isin(R.GENDER_NOISE_WORDS)
-        | v.isin(R.GENDER_NOISE_LETTERS)
-        | v.isin(R.GENDER_NAME_WORDS)
-    )
-    trans = n.contains("trans")
-    clean = (
-        F.when(r.isNull() | (v == "") | v.isin(R.GENDER_MISSING_WORDS), F.lit(R.MISSING))
-        .when(v.isin(R.GENDER_PREFER_NOT_WORDS) | v.contains("prefer not"), F.lit(R.GENDER_PREFER_NOT))
-        .when(wrong_field, F.lit(R.INVALID))
-        .when(p == "female including trans woman", F.lit(R.GENDER_FEMALE))
-        .when(p == "male including trans man", F.lit(R.GENDER_MALE))
-        .when(p == "non binary", F.lit(R.GENDER_NON_BINARY))
-        .when(p == "other not listed", F.lit(R.GENDER_OTHER))
-        .when(p == "prefer not to say", F.lit(R.GENDER_PREFER_NOT))
-        .when(n.isin("both", "other (not listed)", "other not listed", "other"), F.lit(R.GENDER_OTHER))
-        .when(trans & _contains_any(p, R.GENDER_TRANS_FEMALE_CUES), F.lit(R.GENDER_FEMALE))
-        .when(trans & _contains_any(p, R.GENDER_TRANS_MALE_CUES), F.lit(R.GENDER_MALE))
-        .when(trans, F.lit(R.GENDER_OTHER))
-        .when(n.contains("nonbinary") | n.contains("non-bin") | (n == "nb"), F.lit(R.GENDER_NON_BINARY))
-        .when(n == "girl", F.lit(R.GENDER_FEMALE))
-        .when(n.isin("boy", "son") | n.contains("nephew"), F.lit(R.GENDER_MALE))
-        .when(n.isin("female", "woman") | n.contains("female"), F.lit(R.GENDER_FEMALE))
-        .when(n.isin("male", "man") | n.startswith("male"), F.lit(R.GENDER_MALE))
-        .when(n == "f", F.lit(R.GENDER_FEMALE))
-        .when(n == "m", F.lit(R.GENDER_MALE))
-    )
-    return df.withColumn(out, clean).drop("_g_v", "_g_p", "_g_n")
+    df = df.withColumn("_typed", F.coalesce(F.lower(strip_control(trim_ws(F.col(raw)))), F.lit("")))
+    df = df.withColumn("_plain", trim_ws(F.translate("_typed", R.GENDER_PUNCTUATION, "")))
+    df = df.withColumn("_rule", first_rule(F.col("_typed"), F.col("_plain"), R.GENDER_RULES))
+    added = {out: F.col("_rule.label")} | ({reason: F.col("_rule.reason")} if reason else {})
+    return df.withColumns(added).drop("_typed", "_plain", "_rule")
 
 
 # ---------------------------------------------------------------- nationality
@@ -286,6 +248,13 @@ def clean_gender_map(spark: SparkSession, root: str) -> DataFrame:
     return with_gender_clean(_distinct(pivot, "gender", "gender_raw"), "gender_raw", "gender_clean")
 
 
+def explain_invalid_genders(spark: SparkSession, root: str) -> DataFrame:
+    """Each gender value judged invalid, how many clients have it, and what it is instead."""
+    values = pivot_client_attributes_from(Sources(spark, root)).groupBy(F.col("gender").alias("gender_raw"))
+    judged = with_gender_clean(values.agg(F.count(F.lit(1)).alias("clients")), "gender_raw", "_clean", "reason")
+    return judged.filter(F.col("_clean") == R.INVALID).select("gender_raw", "clients", "reason")
+
+
 def clean_nationality_map(spark: SparkSession, root: str) -> DataFrame:
     """Every distinct raw nationality with its label, signal or null."""
     src = Sources(spark, root)

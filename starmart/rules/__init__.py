@@ -11,10 +11,13 @@ from __future__ import annotations
 import csv
 from functools import lru_cache
 from importlib import resources
+from typing import NamedTuple
 
 MISSING = "Missing entry"
 INVALID = "Invalid entry"
 SIGNALS = (MISSING, INVALID)
+# A whole value that is a number.
+NUMBER = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 
 # ---------------------------------------------------------------- gender
 # Controlled gender labels, in the order of the service's dropdown.
@@ -24,45 +27,68 @@ GENDER_NON_BINARY = "Non-binary"
 GENDER_OTHER = "Other (not listed)"
 GENDER_PREFER_NOT = "Prefer not to say"
 
-# Values meaning the field was never completed.
-GENDER_MISSING_WORDS = ["none", "not captured", "not recorded"]
-# Values meaning an explicit choice not to disclose (tested with a "prefer not" substring too).
-GENDER_PREFER_NOT_WORDS = ["n/a", "na", "n a", "unspecified", "not specified"]
-# Punctuation-only tokens.
-GENDER_PUNCTUATION_TOKENS = [".", "..", "-", ",", "--", "/", "\\", "...", "'"]
-# Substrings of addresses, accommodation and contact details typed into the field.
-GENDER_ADDRESS_SUBSTRINGS = [
-    "flat", "room", "road", "waterloo", "street", " st ", " avenue", " ave", "hotel", "homeless", "@",
-]
-# Demographic words and titles that do not state a gender.
-GENDER_NOISE_WORDS = ["english", "indian", "gender", "mrs", "ms", "miss"]
-# Single letters with no clear gender meaning.
-GENDER_NOISE_LETTERS = ["w", "o", "r", "a", "b", "g", "t", "n"]
-# Personal names typed into the gender field.
+# Characters taken out of a value before its plain form is looked up.
+GENDER_PUNCTUATION = ".,;:'`-_()/\\"
+
+# Personal names found in the gender field.
 GENDER_NAME_WORDS = [
     "f4", "muhammad", "radlinski", "patricia", "conrod", "bahram", "liyana", "audrey",
     "ezzuldin", "zahra", "malik", "omer gul", "najib", "michael", "amir", "mebrahmton",
     "adem", "marin", "mario", "vladyslaz", "allaalrahman", "shamsan", "fumilola roberta",
     "mehdi", "ana", "massoud", "bernice",
 ]
-# Punctuation deleted before spelling and label matching.
-GENDER_PUNCTUATION = ".,;:'`-_()/\\"
-# Cue substrings that mark a trans entry as female.
-GENDER_TRANS_FEMALE_CUES = ["she", "male to female", "mtf", "trans woman", "transwoman"]
-# Cue substrings that mark a trans entry as male.
-GENDER_TRANS_MALE_CUES = ["he", "female to male", "ftm", "trans man", "transman"]
-# Misspellings folded to "female".
+# Words that staff typed for female.
 GENDER_FEMALE_SPELLINGS = [
     "femail", "femal", "femalle", "femele", "femae", "femaale", "feamle", "feale", "femnale",
     "femaile", "ffemale", "famale", "fremale", "frmale", "fe", "fmale", "famle", "famele",
     "fenale", "fenmale", "femalr", "famel", "feamil", "fem", "feml", "emale", "women",
     "woman", "fale", "fenake", "femakle", "femle", "femali", "ff", "femal3", "feminin",
-    "femanle", "fema", "femaie", "fermale", "daughter",
+    "femanle", "fema", "femaie", "fermale", "daughter", "girl", "f",
 ]
-# Misspellings folded to "male".
+# Words that staff typed for male.
 GENDER_MALE_SPELLINGS = [
     "mail", "mal", "maale", "male", "maler", "maled", "make", "mle", "maile", "malr", "nale",
-    "mn", "m?", "mr", "mlae", "malle", "ma", "men", "malw",
+    "mn", "m?", "mr", "mlae", "malle", "ma", "men", "malw", "man", "boy", "son", "m",
+]
+
+
+class ValueRule(NamedTuple):
+    """A value gets `label` when its form is one of `words` or holds a match of `pattern`.
+
+    The form is the value as typed, or with `plain` the value without punctuation. `reason` says
+    what an invalid value is instead.
+    """
+
+    label: str
+    words: list[str]
+    pattern: str | None = None
+    plain: bool = False
+    reason: str | None = None
+
+
+# The first rule that matches decides; a value that none matches goes to review.
+GENDER_RULES = [
+    ValueRule(MISSING, ["", "none", "not captured", "not recorded"]),
+    ValueRule(GENDER_PREFER_NOT, ["n/a", "na", "n a", "unspecified", "not specified"], "prefer not"),
+    ValueRule(INVALID, [".", "..", "-", ",", "--", "/", "\\", "...", "'"], reason="punctuation"),
+    ValueRule(INVALID, [], NUMBER, reason="number or address"),
+    ValueRule(
+        INVALID, [], "flat|room|road|waterloo|street|^st | st | st$| ave|hotel|homeless|@", reason="number or address",
+    ),
+    ValueRule(INVALID, ["english", "indian", "gender", "mrs", "ms", "miss"], reason="other attribute"),
+    ValueRule(INVALID, ["w", "o", "r", "a", "b", "g", "t", "n"], reason="single letter"),
+    ValueRule(INVALID, GENDER_NAME_WORDS, reason="personal name"),
+    ValueRule(GENDER_PREFER_NOT, ["prefer not to say"], plain=True),
+    ValueRule(GENDER_OTHER, ["other not listed", "other", "both"], plain=True),
+    ValueRule(GENDER_FEMALE, ["female including trans woman"], plain=True),
+    ValueRule(GENDER_MALE, ["male including trans man"], plain=True),
+    ValueRule(GENDER_FEMALE, [], "^(?=.*trans).*(she|male to female|mtf|trans ?woman)", plain=True),
+    ValueRule(GENDER_MALE, [], "^(?=.*trans).*(he|female to male|ftm|trans ?man)", plain=True),
+    ValueRule(GENDER_OTHER, [], "trans", plain=True),
+    ValueRule(GENDER_NON_BINARY, ["non binary", "nb"], "nonbinary", plain=True),
+    ValueRule(GENDER_MALE, GENDER_MALE_SPELLINGS, "nephew", plain=True),
+    ValueRule(GENDER_FEMALE, GENDER_FEMALE_SPELLINGS, "female", plain=True),
+    ValueRule(GENDER_MALE, [], "^male", plain=True),
 ]
 
 # ---------------------------------------------------------------- employment

@@ -11,8 +11,6 @@ from starmart.functions.text import CONTROL_CHARACTERS, WHITE_SPACE
 from starmart.operators import postcode, vocabulary
 from starmart.sources.tables import Sources
 
-NUMBER = re.compile(r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$")
-
 
 def trim(s):
     return s.strip(WHITE_SPACE)
@@ -22,49 +20,6 @@ def clean(s):
     return "".join(ch for ch in s if ch not in CONTROL_CHARACTERS)
 
 
-def gender(raw):
-    if raw is None:
-        return R.MISSING
-    v = clean(trim(raw)).lower()
-    p = trim("".join(ch for ch in v if ch not in R.GENDER_PUNCTUATION))
-    n = "female" if p in R.GENDER_FEMALE_SPELLINGS else "male" if p in R.GENDER_MALE_SPELLINGS else p
-    if v == "" or v in R.GENDER_MISSING_WORDS:
-        return R.MISSING
-    if v in R.GENDER_PREFER_NOT_WORDS or "prefer not" in v:
-        return R.GENDER_PREFER_NOT
-    wrong = (
-        v in R.GENDER_PUNCTUATION_TOKENS or NUMBER.match(v) is not None
-        or any(x in v for x in R.GENDER_ADDRESS_SUBSTRINGS) or v.endswith(" st") or v.startswith("st ")
-        or v in R.GENDER_NOISE_WORDS or v in R.GENDER_NOISE_LETTERS or v in R.GENDER_NAME_WORDS
-    )
-    if wrong:
-        return R.INVALID
-    exact = {"female including trans woman": R.GENDER_FEMALE, "male including trans man": R.GENDER_MALE,
-             "non binary": R.GENDER_NON_BINARY, "other not listed": R.GENDER_OTHER,
-             "prefer not to say": R.GENDER_PREFER_NOT}
-    if p in exact:
-        return exact[p]
-    if n in ("both", "other (not listed)", "other not listed", "other"):
-        return R.GENDER_OTHER
-    if "trans" in n:
-        if any(c in p for c in R.GENDER_TRANS_FEMALE_CUES):
-            return R.GENDER_FEMALE
-        if any(c in p for c in R.GENDER_TRANS_MALE_CUES):
-            return R.GENDER_MALE
-        return R.GENDER_OTHER
-    if "nonbinary" in n or "non-bin" in n or n == "nb":
-        return R.GENDER_NON_BINARY
-    if n == "girl":
-        return R.GENDER_FEMALE
-    if n in ("boy", "son") or "nephew" in n:
-        return R.GENDER_MALE
-    if n in ("female", "woman") or "female" in n:
-        return R.GENDER_FEMALE
-    if n in ("male", "man") or n.startswith("male"):
-        return R.GENDER_MALE
-    return {"f": R.GENDER_FEMALE, "m": R.GENDER_MALE}.get(n)
-
-
 def nationality(raw, labels):
     if raw is not None and raw in labels:
         return raw
@@ -135,11 +90,6 @@ def active(spark, root, group):
     return {r.label for r in rows if r.lookup_group == group}
 
 
-def test_gender_map(spark, root):
-    rows = vocabulary.clean_gender_map(spark, root).collect()
-    assert rows and all(r.gender_clean == gender(r.gender_raw) for r in rows)
-
-
 def test_nationality_map(spark, root):
     labels = active(spark, root, "nationality")
     rows = vocabulary.clean_nationality_map(spark, root).collect()
