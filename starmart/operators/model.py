@@ -192,56 +192,26 @@ def build_dim_date(
 
 # ---------------------------------------------------------------- fact
 
-def staff_name_map(src: Sources) -> DataFrame:
-    """Each distinct raw staff name typed in live actions, cases and clients,
-    with its staff name: casing and hygiene run once per distinct name."""
-    cases = src.live("cases")
-    raw = [
-        src.live("contacts").select(F.col("action_by").alias("raw_name")),
-        cases.select(F.col("case_created_by").alias("raw_name")),
-        cases.select(F.col("case_owner").alias("raw_name")),
-        cases.select(F.col("case_closed_by").alias("raw_name")),
-        src.live("client_records").select(F.col("created_by").alias("raw_name")),
-    ]
-    names = raw[0]
-    for r in raw[1:]:
-        names = names.unionByName(r)
-    return names.distinct().select("raw_name", staff_name("raw_name").alias("staff_name"))
-
-
-def with_mapped_names(df: DataFrame, names: DataFrame, columns: dict[str, str]) -> DataFrame:
-    """Add staff-name columns by joining the name map on each raw column; a
-    null raw name becomes ``Unknown``. The map is small and key-unique, so the
-    joins are broadcast at run time and pruned when unused."""
-    for out, raw in columns.items():
-        m = names.select(F.col("raw_name").alias(f"{out}_raw"), F.col("staff_name").alias(out))
-        df = df.join(m, F.col(raw) == F.col(f"{out}_raw"), "left").drop(f"{out}_raw")
-        df = df.withColumn(out, F.coalesce(F.col(out), F.lit(UNKNOWN_STAFF)))
-    return df
-
-
 def build_fact_actions_from(src: Sources) -> DataFrame:
-    """One row per live action and live client link of its live case."""
-    contacts = src.live("contacts").select(
-        "action_id", F.col("action_case_id").alias("case_id"), "action_date", "action_by",
-        "action_type", "action_duration_mins", "action_referral_org", "action_referral_date",
-    )
-    links = live_case_clients(src, ["case_owner", "case_closed_by"])
-    rows = contacts.join(links, "case_id", "inner").select(
-        "*", *referral_signpost_columns(), stage_text("action_type").alias("_staged_type")
-    )
-    typed = with_action_type_clean(rows, "_staged_type", "_clean_type", src.table("lookups"))
-    names = staff_name_map(src)
-    typed = with_mapped_names(typed, names, {"_by": "action_by", "_owner": "case_owner", "_closer": "case_closed_by"})
-    return typed.select(
-        "action_id", "case_id", "client_id",
+    """One row per live action and live client link of its live case.
+
+    Types and staff names are cleaned before actions meet links, so once per action and link."""
+    contacts = src.live("contacts").select("*", stage_text("action_type").alias("_staged_type"))
+    actions = with_action_type_clean(contacts, "_staged_type", "_clean_type", src.table("lookups")).select(
+        "action_id", F.col("action_case_id").alias("case_id"),
         F.to_date("action_date").alias("action_date"),
-        F.col("_by").alias("action_by"),
-        F.col("_owner").alias("case_owner"),
-        F.col("_closer").alias("case_closed_by"),
+        staff_name("action_by").alias("action_by"),
         F.col("_clean_type").alias("action_type"),
         F.col("action_duration_mins").cast("bigint").alias("action_minutes"),
-        "referral_agency", "signpost_agency",
+        *referral_signpost_columns(),
+    )
+    links = live_case_clients(src, ["case_owner", "case_closed_by"]).select(
+        "case_id", "client_id",
+        staff_name("case_owner").alias("case_owner"), staff_name("case_closed_by").alias("case_closed_by"),
+    )
+    return actions.join(links, "case_id", "inner").select(
+        "action_id", "case_id", "client_id", "action_date", "action_by", "case_owner", "case_closed_by",
+        "action_type", "action_minutes", "referral_agency", "signpost_agency",
     )
 
 
@@ -270,7 +240,7 @@ def fact_client_ids(src: Sources) -> DataFrame:
     """Distinct clients the fact references: live clients linked to a live case
     that has at least one live action. Read from the link table and the case
     keys of actions, without building the fanned-out fact."""
-    acted = src.live("contacts").select(F.col("action_case_id").alias("case_id"))
+    acted = src.live("contacts").select(F.col("action_case_id").alias("case_id")).distinct()
     return live_case_clients(src).join(acted, "case_id", "left_semi").select("client_id").distinct()
 
 
@@ -489,7 +459,7 @@ def publish_star_to(star: Star, path: str) -> DataFrame:
     spark = star.fact.sparkSession
     base = path.rstrip("/")
     fact = star.fact.withColumn("fiscal_year", F.coalesce(fy_label(F.col("action_date")), F.lit("none")))
-    write_by_year(fact, f"{base}/fact_actions", "fiscal_year", ["action_id", "client_id"], len(star.fy_labels) + 1)
+    write_by_year(fact, f"{base}/fact_actions", "fiscal_year")
     # the client dimension's row set comes from the written fact, not a second fan-out join
     written = spark.read.parquet(f"{base}/fact_actions").select("client_id").distinct()
     dim_client = star.client_attributes.join(written, "client_id", "left_semi")

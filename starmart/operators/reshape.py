@@ -9,9 +9,8 @@ Shape of the plan (all declarative; Catalyst and AQE pick the physical joins):
 * The per-case columns are a grouped aggregate joined back on ``case_id``
   rather than windows: a window would pull every row of a hot case into one
   task, an aggregate reduces it to one row per map task first.
-* Only fixed-size tables (staff) are broadcast explicitly; everything else is
-  left to the size-checked broadcast of AQE or a shuffle join, and AQE's skew
-  join splits a hot ``case_id`` partition.
+* Nothing is broadcast by hint: the planner broadcasts a side whose size it has
+  checked, and otherwise AQE's skew join splits a hot ``case_id`` partition.
 """
 
 from __future__ import annotations
@@ -171,12 +170,15 @@ def live_case_clients(src: Sources, case_cols: list[str] = ()) -> DataFrame:
     """(case_id, client_id) for each live link of a live case to a live client,
     with any requested columns of the case.
 
-    Identical link rows each stay, since each one fans out the actions again.
+    Identical link rows each stay, since each one fans out the actions again. Clients are joined
+    last: the result is then partitioned by client, and a join with actions shuffles it by case
+    once more, which lets adaptive execution split a case that holds many actions.
     """
     cases = src.live("cases").select("case_id", *case_cols)
     clients = src.live("client_records").select("client_id")
-    how = "inner" if case_cols else "left_semi"
-    return live_links(src).join(cases, "case_id", how).join(clients, "client_id", "left_semi")
+    if case_cols:
+        return live_links(src).join(cases, "case_id").join(clients.distinct(), "client_id")
+    return live_links(src).join(cases, "case_id", "left_semi").join(clients, "client_id", "left_semi")
 
 
 def interaction_rows(src: Sources, contact_cols: list[str] | None = None) -> DataFrame:
@@ -276,7 +278,7 @@ def split_referral_signpost(spark: SparkSession, root: str) -> DataFrame:
 
 def staff_attributes(src: Sources) -> DataFrame:
     """Live staff by name key (case and edge white space folded): smallest
-    non-null access level and site. Fixed-size, so it is safe to broadcast."""
+    non-null access level and site."""
     return (
         src.live("staff")
         .groupBy(fold_ws_key("staff_username").alias("_staff_key"))
@@ -291,7 +293,7 @@ def action_staff_attributes(spark: SparkSession, root: str) -> DataFrame:
     """The acting staff member's access level and site for each live action."""
     src = Sources(spark, root)
     acts = src.live("contacts").select("action_id", fold_ws_key("action_by").alias("_staff_key"))
-    return acts.join(F.broadcast(staff_attributes(src)), "_staff_key", "left").select(
+    return acts.join(staff_attributes(src), "_staff_key", "left").select(
         "action_id", "staff_access_level", "staff_site"
     )
 
@@ -418,8 +420,8 @@ def interaction_sides(src: Sources) -> tuple[DataFrame, DataFrame, DataFrame]:
     links = (
         live_links(src)
         .select(F.col("case_id").alias("_case_id"), F.col("client_id").alias("_client_id"))
-        .join(clients, "_client_id", "inner")
         .join(cases, "_case_id", "inner")
+        .join(clients, "_client_id", "inner")  # last, as in live_case_clients
         .drop("_client_id")
     )
     return actions, links, staff_attributes(src)
@@ -439,7 +441,7 @@ def build_interactions_from(src: Sources, staged: bool = False, with_action_id:
     actions, links, staff = interaction_sides(src)
     if staged:
         actions, links, staff = stage(actions), stage(links), stage(staff)
-    flat = actions.join(links, "_case_id", "inner").join(F.broadcast(staff), "_staff_key", "left")
+    flat = actions.join(staff, "_staff_key", "left").join(links, "_case_id", "inner")
     cols = (["action_id"] if with_action_id else []) + FLAT_COLUMNS
     return flat.select(*cols)
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import parse_text_date
@@ -66,14 +66,23 @@ def stage_staff_names(spark: SparkSession, root: str) -> DataFrame:
     return names.select("raw_name", staff_name("raw_name").alias("staff_name"))
 
 
-def parse_client_dates_from(pivot: DataFrame) -> DataFrame:
-    """Client date fields parsed from text for the given pivot rows."""
-    return pivot.select("client_id", *[parse_text_date(c).alias(c) for c in CLIENT_DATE_FIELDS])
+def parse_client_dates_from(pivot: DataFrame, failures: Observation | None = None) -> DataFrame:
+    """Client date fields parsed from text for the given pivot rows.
+
+    ``failures`` receives, for each field, how many non-blank values are not dates, once the
+    result has been computed. Without one the counts go to Spark's query listeners, under the
+    name ``client_date_failures``."""
+    unread = [
+        F.count_if((F.coalesce(stage_text(c), F.lit("")) != "") & parse_text_date(c).isNull()).alias(c)
+        for c in CLIENT_DATE_FIELDS
+    ]
+    observed = pivot.select("client_id", *CLIENT_DATE_FIELDS).observe(failures or "client_date_failures", *unread)
+    return observed.select("client_id", *[parse_text_date(c).alias(c) for c in CLIENT_DATE_FIELDS])
 
 
-def parse_client_dates(spark: SparkSession, root: str) -> DataFrame:
-    """Each client's text date fields as dates; unreadable values become null."""
-    return parse_client_dates_from(pivot_client_attributes_from(Sources(spark, root)))
+def parse_client_dates(spark: SparkSession, root: str, failures: Observation | None = None) -> DataFrame:
+    """Each client's text date fields as dates; unreadable values become null and are counted."""
+    return parse_client_dates_from(pivot_client_attributes_from(Sources(spark, root)), failures)
 
 
 def staged_date_failures(spark: SparkSession, root: str) -> DataFrame:

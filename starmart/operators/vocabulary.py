@@ -56,7 +56,7 @@ def _rule_table(spark: SparkSession, rows: list[tuple[str, str]], key: str, labe
 
 def _match_label(df: DataFrame, raw: Column, labels: DataFrame, alias: str) -> DataFrame:
     """Exact, case-sensitive left lookup of the raw value in a controlled list."""
-    return df.join(F.broadcast(labels), raw == F.col(alias), "left")
+    return df.join(labels, raw == F.col(alias), "left")
 
 
 def _match_alias(df: DataFrame, key: Column, table: DataFrame, key_name: str) -> DataFrame:

@@ -6,22 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import fy_label
-from starmart.operators.model import CALENDAR_END, CALENDAR_START, Star, calendar_fy_labels, publish_star_to
+from starmart.operators.model import Star, publish_star_to
 from starmart.operators.reshape import build_interactions_from
-from starmart.operators.staging import stage
 from starmart.sources.storage import scratch_dir
 from starmart.sources.tables import Sources
 from starmart.sources.writers import write_by_year
 
 
-def materialize_staging(staged: DataFrame, path: str, n_years: int = len(calendar_fy_labels(CALENDAR_START, CALENDAR_END)) + 1) -> DataFrame:
+def materialize_staging(staged: DataFrame, path: str) -> DataFrame:
     """Store the staged table once for every later job and read it back.
 
     Partitioned by financial year of the action date so that period reports
     prune files; each year is spread over many writing tasks. Written whole
     with overwrite, so a rerun after a stop leaves the same table."""
     out = staged.withColumn("fiscal_year", F.coalesce(fy_label(F.col("action_date")), F.lit("none")))
-    write_by_year(out, path, "fiscal_year", ["client_reference", "enquiry_reference", "action_date"], n_years)
+    write_by_year(out, path, "fiscal_year")
     return staged.sparkSession.read.parquet(path)
 
 
@@ -29,7 +28,7 @@ def weekly_refresh(spark: SparkSession, root: str, path: str | None = None) -> D
     """Read the nine operational tables, build the flat interaction table, stage
     it, and store the staged table (under the shared checkpoint folder unless a
     path is given)."""
-    staged = stage(build_interactions_from(Sources(spark, root)))
+    staged = build_interactions_from(Sources(spark, root), staged=True)
     return materialize_staging(staged, path or scratch_dir(spark, "staged_interactions"))
 
 

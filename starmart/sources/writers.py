@@ -7,21 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def write_by_year(df: DataFrame, path: str, year_col: str, key_cols: list[str], n_years: int) -> None:
+def write_by_year(df: DataFrame, path: str, year_col: str) -> None:
     """Overwrite ``path`` with ``df`` partitioned by ``year_col``.
 
-    Rows are hash-partitioned on the year and a salt taken from the row keys,
-    with about ``spark.sql.shuffle.partitions / n_years`` salt values per year,
-    so every year is written by many tasks (one file each) rather than one
-    task per year, and a year holding most rows cannot stall the write.
+    Rows are brought together by year. Adaptive execution then splits large years over
+    many writing tasks and joins small ones, by their measured size.
     """
-    spark = df.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    salts = max(1, partitions // max(1, n_years))
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in key_cols]), F.lit(salts))
-    (
-        df.repartition(partitions, F.col(year_col), salt)
-        .write.mode("overwrite")
-        .partitionBy(year_col)
-        .parquet(path)
-    )
+    df.hint("rebalance", F.col(year_col)).write.mode("overwrite").partitionBy(year_col).parquet(path)
