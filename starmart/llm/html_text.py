@@ -2,13 +2,15 @@
 
 Pages are read tag by tag into a tree, with the end tags that HTML lets authors leave out. The
 tree is then rendered: hidden elements vanish, blocks stand on lines of their own, list items get
-their mark and indent, and the cells of a table are padded to columns.
+their mark and indent, and the cells of a table are padded to columns. A table that arranges a page
+rather than data is rendered as the blocks in its cells.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -21,24 +23,28 @@ from starmart.sources.tables import table_path
 
 TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+>|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"<]*+"|'[^'<]*+'|["'])*+)>|[^<]++|<""", re.S)
 HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
-HIDDEN_MARK = re.compile(r"""(?:^|\s)(?:hidden(?=[\s=/]|$)|aria-hidden\s*=\s*["']?true)""")
+ATTRIBUTE = re.compile(r"""([^\s=/"']++)(?:\s*=\s*+("[^"]*+"|'[^']*+'|[^\s"']++))?""")
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 UNSEEN = frozenset("head script style template noscript iframe object svg math audio video select datalist canvas title".split())
 RAW = frozenset("script style textarea title".split())
 BLOCKS = frozenset(
     "address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
-    "header hr li main nav ol p pre section summary table tr ul caption".split()
+    "header hr li main nav ol p pre section summary table td th tr ul caption".split()
 )
 SPACED = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table pre blockquote figure".split())
 # A start tag ends the open element named first, unless an element of the second set stands between.
 CELLS = ("td", "th")
+ROW_GROUPS = ("tbody", "thead", "tfoot")
 IMPLIED = {
     "li": (("li",), ("ul", "ol")), "dt": (("dt", "dd"), ("dl",)), "dd": (("dt", "dd"), ("dl",)), "tr": (("tr",), ("table",)),
-    "td": (CELLS, ("table", "tr")), "th": (CELLS, ("table", "tr")), "tbody": (("tbody", "thead"), ("table",)), "tfoot": (("tbody", "thead"), ("table",)),
+    "td": (CELLS, ("table", "tr")), "th": (CELLS, ("table", "tr")), "tbody": (ROW_GROUPS, ("table",)), "thead": (ROW_GROUPS, ("table",)), "tfoot": (ROW_GROUPS, ("table",)),
     "body": (("head",), ()),
 }
 HEAD = frozenset("title style script meta link base template noscript".split())
+# Columns are padded up to this width; a longer cell pushes the rest of its row aside.
+MAX_WIDTH = 60
+MAX_SPAN = 1000
 
 
 @dataclass(slots=True)
@@ -47,18 +53,44 @@ class Node:
 
     name: str
     hidden: bool = False
+    span: int = 1
     children: list = field(default_factory=list)
 
 
+def _attributes(text: str) -> dict[str, str]:
+    return {name: value.strip("\"'") for name, value in ATTRIBUTE.findall(text.lower())}
+
+
+def _element(name: str, text: str) -> Node:
+    """An element with what its attributes say on its looks."""
+    node = Node(name, name in UNSEEN)
+    if text and name not in UNSEEN:
+        given = _attributes(text)
+        node.hidden = "hidden" in given or bool(HIDDEN_STYLE.search(given.get("style", "")))
+        if (span := given.get("colspan", "")).isdecimal():
+            node.span = min(max(int(span[:5]), 1), MAX_SPAN)
+    return node
+
+
 def parse(page: str) -> Node:
     """The tree of a page; whatever is left open ends with the page."""
     root = Node("")
     stack = [root]
+    opened: Counter[str] = Counter()
     position = 0
 
+    def start(node: Node, stays: bool = True) -> None:
+        stack[-1].children.append(node)
+        if stays:
+            stack.append(node)
+            opened[node.name] += 1
+
     def close(names: tuple[str, ...], barriers: tuple[str, ...]) -> None:
+        if not any(opened[name] for name in names):
+            return
         for i in range(len(stack) - 1, 0, -1):
             if stack[i].name in names:
+                opened.subtract(node.name for node in stack[i:])
                 del stack[i:]
                 return
             if stack[i].name in barriers:
@@ -72,25 +104,28 @@ def parse(page: str) -> Node:
             if page[token.start()] != "<" or token[0] == "<":
                 stack[-1].children.append(html.unescape(token[0]))
         elif token[1]:
-            close((name,), ("td", "th") if name not in ("table", "tr", "td", "th", "tbody", "thead", "tfoot") else ("table",) if name != "table" else ())
+            if name == "table":
+                close((name,), ())
+            else:
+                close((name,), ("table",) if name in (*CELLS, *ROW_GROUPS, "tr") else (*CELLS, "table"))
+        elif name == "form" and stack[-1].name in ("table", "tr", *ROW_GROUPS):
+            continue  # a form between the parts of a table does not part them
         else:
             if name in BLOCKS:
-                close(("p",), ("td", "th", "li", "div", "table"))
+                close(("p",), (*CELLS, "li", "div", "table"))
             if name in IMPLIED:
                 close(*IMPLIED[name])
             elif name not in HEAD:
                 close(("head",), ("body",))
-            attributes = token[3]
-            hidden = name in UNSEEN or bool(attributes) and bool(HIDDEN_MARK.search(attributes) or HIDDEN_STYLE.search(attributes))
-            node = Node(name, hidden)
-            stack[-1].children.append(node)
+            if name in CELLS and stack[-1].name in ("table", *ROW_GROUPS):
+                start(Node("tr"))
+            node = _element(name, token[3])
+            start(node, name not in VOID)
             if name in RAW:
                 end = re.compile(rf"</{name}", re.I).search(page, position)
                 stop = end.start() if end else len(page)
-                node.children.append(page[position:stop])
+                node.children.append(html.unescape(page[position:stop]))
                 position = stop
-            if name not in VOID:
-                stack.append(node)
     return root
 
 
@@ -127,21 +162,60 @@ class _Lines:
             self.lines.append("")
 
 
-def _rows(table: Node) -> Iterator[list[Node]]:
-    for child in table.children:
-        if isinstance(child, Node) and not child.hidden:
-            if child.name == "tr":
-                yield [c for c in child.children if isinstance(c, Node) and c.name in CELLS and not c.hidden]
-            elif child.name in ("tbody", "thead", "tfoot"):
-                yield from _rows(child)
+def _arranges_page(table: Node) -> bool:
+    """Some cell holds a table, or several paragraphs, lists or headings."""
+    steps = [(child, 0) for child in table.children]
+    found: Counter[int] = Counter()
+    while steps:
+        node, cell = steps.pop()
+        if isinstance(node, str) or node.hidden:
+            continue
+        if node.name in CELLS:
+            cell = id(node)
+        elif cell and node.name in SPACED:
+            found[cell] += 1
+            if node.name == "table" or found[cell] > 1:
+                return True
+        steps += [(child, cell) for child in reversed(node.children)]
+    return False
+
+
+def _rows(table: Node) -> tuple[list[list[Node]], list]:
+    """The cells of each row, and whatever stands outside of cells."""
+    rows, loose = [], []
+    steps = table.children[::-1]
+    while steps:
+        node = steps.pop()
+        if isinstance(node, str) or node.name not in ("tr", *ROW_GROUPS):
+            loose.append(node)
+        elif node.hidden:
+            continue
+        elif node.name == "tr":
+            cells = [isinstance(child, Node) and child.name in CELLS for child in node.children]
+            rows.append([child for child, cell in zip(node.children, cells) if cell and not child.hidden])
+            loose += [child for child, cell in zip(node.children, cells) if not cell]
+        else:
+            steps += reversed(node.children)
+    return rows, loose
 
 
-def _table(table: Node, out: _Lines) -> None:
-    """Rows as lines, cells padded to the width of their column."""
-    rows = [[" ".join(render(cell).split()) for cell in row] for row in _rows(table)]
-    widths = [max(len(row[i]) for row in rows if i < len(row)) for i in range(max(map(len, rows), default=0))]
-    for row in rows:
-        out.write("  ".join(cell.ljust(width) for cell, width in zip(row, widths)), True)
+def _write_rows(rows: list[list[Node]], out: _Lines) -> None:
+    """Rows as lines, cells padded to the width of their columns."""
+    out.end()
+    texts = [[(" ".join(render(cell).split()), cell.span) for cell in row] for row in rows]
+    widths: Counter[int] = Counter()
+    for row in texts:
+        column = 0
+        for text, span in row:
+            if span == 1:
+                widths[column] = max(widths[column], min(len(text), MAX_WIDTH))
+            column += span
+    for row in texts:
+        line, column = [], 0
+        for text, span in row:
+            line.append(text.ljust(sum(widths[i] + 2 for i in range(column, column + span) if i in widths) - 2))
+            column += span
+        out.write("  ".join(line), True)
         out.end()
 
 
@@ -168,12 +242,10 @@ def render(root: Node) -> str:
                 steps.append((lambda: (out.end(), out.gap()), 0, "", False))
             elif block:
                 steps.append((out.end, 0, "", False))
-            if node.name == "table":
-                for child in node.children:
-                    if isinstance(child, Node) and child.name == "caption" and not child.hidden:
-                        out.write(render(child), False)
-                        out.end()
-                _table(node, out)
+            if node.name == "table" and not _arranges_page(node):
+                rows, loose = _rows(node)
+                steps.append((lambda rows=rows: _write_rows(rows, out), 0, "", False))
+                steps += [(child, 0, "table", keep) for child in reversed(loose)]
                 continue
             if node.name in ("ul", "ol"):
                 out.indent += 2 + (node.name == "ol")
