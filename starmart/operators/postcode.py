@@ -221,6 +221,42 @@ def refresh_postcode_cache(spark: SparkSession, root: str, out_path: str | None
     return write_cache(merged, out_path or scratch_dir(spark, "postcode_cache"))
 
 
+# ---------------------------------------------------------------- corrections
+
+def _masked(code: Column) -> Column:
+    """The code once for each position, with that position blotted out."""
+    return F.transform(F.sequence(F.lit(1), F.length(code)), lambda i: F.concat(
+        F.substring(code, F.lit(1), i - 1), F.lit("*"), F.substring(code, i + 1, F.length(code))
+    ))
+
+
+def suggest_postcode_corrections(spark: SparkSession, root: str) -> DataFrame:
+    """For each client postcode that cannot be resolved, the one known postcode a character away.
+
+    Two codes that differ in one character agree once that position is blotted out, so candidates
+    are found by an equality join. ``suggested_postcode`` is null unless there is exactly one.
+    """
+    src = Sources(spark, root)
+    plain = lambda c: F.regexp_replace(F.upper(c), "[^A-Z0-9]", "")
+    invalid = build_locations_from(src).where(F.col("postcode") == R.INVALID).select(F.col("post_code_raw").alias("post_code"))
+    typed = (
+        pivot_client_attributes_from(src).join(invalid, "post_code", "left_semi")
+        .groupBy(plain("post_code").alias("typed_postcode")).agg(F.count(F.lit(1)).alias("clients"))
+    )
+    known = src.table("postcode_gazetteer").select("postcode", "admin_district", plain("postcode").alias("_plain"))
+    typed = typed.where("typed_postcode <> ''").join(known.select(F.col("_plain").alias("typed_postcode")), "typed_postcode", "left_anti")
+    # Text longer than any known postcode has no candidates and needs no keys.
+    longest = known.agg(F.max(F.length("_plain"))).scalar()
+    keys = typed.where(F.length("typed_postcode") <= longest).select("typed_postcode", F.explode(_masked(F.col("typed_postcode"))).alias("_key"))
+    near = known.where("admin_district IS NOT NULL AND _plain <> ''").select("postcode", F.explode(_masked(F.col("_plain"))).alias("_key"))
+    found = keys.join(near, "_key").groupBy("typed_postcode").agg(
+        F.count_distinct("postcode").alias("candidates"), F.min("postcode").alias("_first")
+    )
+    return typed.join(found, "typed_postcode", "left").select(
+        "typed_postcode", "clients", F.coalesce("candidates", F.lit(0)).cast("bigint").alias("candidates"),
+        F.when(F.col("candidates") == 1, F.col("_first")).alias("suggested_postcode"),
+    )
+
 
 # One row per cached final postcode with its smallest values, in SQL (DuckDB).
 LOAD_POSTCODE_CACHE_SQL = """
