@@ -1,4 +1,4 @@
-"""Near-duplicate documents: an exact Jaccard self-join of 4-word shingle sets, cut vertically.
+"""Near-duplicate documents: an exact Jaccard self-join of word shingle sets, cut vertically.
 
 1. Shingles get one global order: thin hash bins first, so that shingles of common passages
    come last. The first part of a set (its prefix, 22% of it) holds at least k shingles of any
@@ -174,8 +174,8 @@ def _compare(percent: int):
 def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = SHINGLE, percent: int = PERCENT, block: int = BLOCK) -> DataFrame:
     """(id, text_key, n_shingles, component_id, first_text) of every document.
 
-    Documents link when their sets of distinct shingles (4 lower-cased words) have a Jaccard
-    similarity of 0.85 or more; ``component_id`` is the smallest id that links lead to, and
+    Documents link when their sets of distinct shingles (`shingle` lower-cased words) have a
+    Jaccard similarity of `percent` or more; ``component_id`` is the smallest id that links lead to, and
     ``first_text`` the key of that document's text. A text with fewer words is one shingle.
 
     Null and blank texts have no shingles and are linked with nothing. Rows are told apart by
@@ -230,14 +230,14 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     )
 
 
-def keep_first(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+def keep_first(documents: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
     """One document of each group of near duplicates: the one with the smallest id; same columns.
 
     Documents without words are no duplicates of each other, and all stay. Of repeated rows one
     stays.
     """
     marked = documents.withColumns({"_key": F.xxhash64(F.coalesce(F.col(text), F.lit(""))), "_worded": F.coalesce(F.col(text).rlike(NOT_SPACE), F.lit(False))})
-    firsts = near_duplicates(documents, key, text).where("text_key = first_text").select(F.col("text_key").alias("_key")).distinct()
+    firsts = near_duplicates(documents, key, text, shingle, percent).where("text_key = first_text").select(F.col("text_key").alias("_key")).distinct()
     row = F.min_by(F.struct(*documents.columns), F.struct(F.col(key).isNull(), key)).alias("_row")
     return marked.where("_worded").groupBy("_key").agg(row).join(firsts, "_key", "semi").select("_row.*").unionByName(
         marked.where("NOT _worded").select(*documents.columns)
