@@ -1,7 +1,8 @@
 """Drop lines that a site repeats on many of its pages.
 
 The share of a site's pages that hold a line tells boilerplate from text: menus, footers and
-notices are everywhere on their site, whatever they say.
+notices are everywhere on their site, whatever they say. Copies of a page count as one page,
+or else the whole text of a page that is copied often would count as boilerplate.
 """
 
 from __future__ import annotations
@@ -11,7 +12,9 @@ from pyspark.sql import functions as F
 
 from starmart.sources.tables import table_path
 
-MAX_RATIO = 0.2
+# On sites of 500 to 19,000 pages, lines of running text reach 0.95% of the pages; headers and
+# footers reach 13%.
+MAX_RATIO = 0.01
 MIN_PAGES = 5
 # Boilerplate lines (8 bytes each) up to which the table of sites is sent to every executor.
 BROADCAST_LINES = 500_000
@@ -24,14 +27,15 @@ def _lines(text: Column) -> Column:
 def boilerplate(documents: DataFrame, site: str = "source", text: str = "text", max_ratio: float = MAX_RATIO, min_pages: int = MIN_PAGES) -> DataFrame:
     """(site, lines): for each site, hashes of the lines on more than `max_ratio` of its pages.
 
-    A page counts once however often it repeats a line. At least `min_pages` pages must agree,
+    A page counts once however often it repeats a line, and so do pages with the same text. At least `min_pages` pages must agree,
     so small sites lose nothing by chance. A site has at most 1 / `max_ratio` times as many such
     lines as an average page has lines.
     """
     name = F.coalesce(F.concat(F.lit("="), F.col(site)), F.lit("")).alias("site")
     hashes = F.array_distinct(F.transform(F.filter(_lines(F.col(text)), lambda x: F.trim(x) != ""), lambda x: F.xxhash64(F.trim(x))))
-    pages = documents.groupBy(name).agg(F.count(F.lit(1)).alias("pages"))
-    counts = documents.select(name, F.explode(hashes).alias("line")).groupBy("site", "line").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_pages)
+    page = F.xxhash64(text).alias("page")
+    pages = documents.select(name, page).groupBy("site").agg(F.count_distinct("page").alias("pages"))
+    counts = documents.select(name, page, F.explode(hashes).alias("line")).groupBy("site", "line").agg(F.count_distinct("page").alias("n")).where(F.col("n") >= min_pages)
     return counts.join(pages, "site").where(F.col("n") > max_ratio * F.col("pages")).groupBy("site").agg(F.collect_list("line").alias("lines"))
 
 
@@ -39,7 +43,7 @@ def drop_boilerplate(documents: DataFrame, site: str = "source", text: str = "te
     """Documents without their site's boilerplate lines; same columns.
 
     Lines are compared without spaces at their ends; blank lines stay. Pages without a site form
-    one site of their own. Repeated rows are pages of their own. A null text stays null, a text
+    one site of their own. A null text stays null, a text
     of boilerplate only becomes empty.
     """
     found = boilerplate(documents, site, text, max_ratio, min_pages).withColumnsRenamed({"site": "_site", "lines": "_lines"}).checkpoint()
