@@ -1,7 +1,9 @@
 """Find licence notices by an exact set-similarity join of text blocks with licence templates.
 
-A block is a line of text. It matches a template when it holds at least 80% of the template's
-distinct words. Words are ordered by how often the whole corpus uses them, rarest first, and
+A block is a line of text, or a stretch of a paragraph, which finds notices that are wrapped over
+several lines. It matches a template when it holds at least 80% of the template's distinct words.
+A stretch is at most a quarter longer than the template, so that words scattered over a long
+paragraph make no notice. Words are ordered by how often the whole corpus uses them, rarest first, and
 three filters leave few blocks to compare: a match shares one of the template's first words in
 that order (prefix), has enough words (length), and finds its first common word early enough to
 reach the threshold with what follows (position). None of them loses a match.
@@ -9,6 +11,7 @@ reach the threshold with what follows (position). None of them loses a match.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -71,7 +74,8 @@ def scan(documents: DataFrame, key: str = "doc_id", text: str = "text", template
 
     ``n_base`` counts the places of the PHRASES, ``first_word`` and ``last_word`` are the first
     and last of them. ``blocks`` lists each line that matches a template, with its first word,
-    label and the share of the template in it. ``labels`` joins both kinds, and ``score`` is the
+    label and the share of the template in it, and the best stretch of a paragraph where that
+    holds more of a template than any of its lines. ``labels`` joins both kinds, and ``score`` is the
     best share, or 1 where a phrase stands.
 
     Each row is scanned by itself: ids may be null or repeated. Null and empty texts have no
@@ -83,6 +87,7 @@ def scan(documents: DataFrame, key: str = "doc_id", text: str = "text", template
     order = np.lexsort((vocabulary, counts))
     ranked = [[int(w) for w in vocabulary[order] if w in s] for s in sets]
     needed = [-(-percent * len(s) // 100) for s in ranked]
+    widths = (np.diff(_hashes(pa.array([text for _, text in templates], pa.string()))[3]) * 5 // 4).tolist()
     starters = np.unique(np.array([w for s, n in zip(ranked, needed) for w in s[: len(s) - n + 1]], np.uint64))
     _, _, words, bounds = _hashes(pa.array(list(PHRASES), pa.string()))
     phrases = [(label, b - a, arrays.word_windows(words[a:b], int(b - a))[0]) for label, a, b in zip(PHRASES.values(), bounds, bounds[1:])]
@@ -94,6 +99,23 @@ def scan(documents: DataFrame, key: str = "doc_id", text: str = "text", template
             if len(held) >= least and len(words) - first >= least and (n := sum(w in held for w in words)) >= least:
                 yield label, n / len(words)
 
+    def stretches(block: list[int]) -> Iterator[tuple[int, str, float]]:
+        """The best stretch of a paragraph for each template that it matches."""
+        held = set(block)
+        for (label, _), words, least, width in zip(templates, ranked, needed, widths):
+            if sum(w in held for w in words) < least:
+                continue
+            wanted, seen, best, first = set(words), Counter(), (0, 0), 0
+            places = [i for i, w in enumerate(block) if w in wanted]
+            for place in places:
+                seen[block[place]] += 1
+                while places[first] <= place - width:
+                    seen[block[places[first]]] -= 1
+                    first += 1
+                best = max(best, (sum(n > 0 for n in seen.values()), -places[first]))
+            if best[0] >= least:
+                yield -best[1], label, best[0] / len(words)
+
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.chunks(batches):
             data, starts, hashes, bounds = _hashes(batch.column("text"))
@@ -103,13 +125,26 @@ def scan(documents: DataFrame, key: str = "doc_id", text: str = "text", template
                 places = np.flatnonzero((arrays.word_windows(hashes, int(size)) == phrase) & arrays.starts_of_windows(bounds, int(size))[: max(0, len(hashes) - size + 1)])
                 for place, row in zip(places.tolist(), (np.searchsorted(bounds, places, "right") - 1).tolist()):
                     found[row].append((place - int(bounds[row]), label))
-            # First word of each line; a text starts a line too.
-            edges = np.union1d(np.searchsorted(starts, np.flatnonzero(data == 0x0A)), bounds)
             at = np.minimum(np.searchsorted(starters, hashes), len(starters) - 1)
-            lines = np.unique(np.searchsorted(edges, np.flatnonzero(starters[at] == hashes), "right") - 1)
-            for a, b in zip(edges[lines].tolist(), edges[lines + 1].tolist()):
+            places = np.flatnonzero(starters[at] == hashes)
+
+            def started(edges: np.ndarray) -> list[tuple[int, int]]:
+                """The blocks between these edges that hold a starter."""
+                held = np.unique(np.searchsorted(edges, places, "right") - 1)
+                return list(zip(edges[held].tolist(), edges[held + 1].tolist()))
+
+            # First word of each line; a text starts a line too. After a line without words a paragraph starts.
+            after = np.searchsorted(starts, np.flatnonzero(data == 0x0A))
+            lines = started(np.union1d(after, bounds))
+            for a, b in lines:
                 row = int(np.searchsorted(bounds, a, "right")) - 1
                 blocks[row] += [{"word": a - int(bounds[row]), "label": label, "share": share} for label, share in match(hashes[a:b].tolist())]
+            for a, b in sorted({*started(np.union1d(after[1:][after[1:] == after[:-1]], bounds))} - {*lines}):
+                row = int(np.searchsorted(bounds, a, "right")) - 1
+                start, end = a - int(bounds[row]), b - int(bounds[row])
+                for word, label, share in stretches(hashes[a:b].tolist()):
+                    if share > max((x["share"] for x in blocks[row] if x["label"] == label and start <= x["word"] < end), default=0):
+                        blocks[row].append({"word": start + word, "label": label, "share": share})
             base = [sorted({label for _, label in x}) for x in found]
             yield pa.RecordBatch.from_arrays([
                 batch.column("id"), pa.array(np.diff(bounds)), pa.array([len(x) for x in found], pa.int64()),
