@@ -72,17 +72,38 @@ def _is_folder(spark: SparkSession, path: str) -> bool:
     return hadoop_path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).getFileStatus(hadoop_path).isDirectory()
 
 
+def _progress_folder(spark: SparkSession, path: str, base: str) -> str:
+    """The folder under ``base`` with the progress on a table's present files.
+
+    The file source never rereads a path, so progress holds only while all files that it covers
+    are still there with the same size and time. Otherwise a new folder starts from nothing.
+    """
+    files = spark.read.format("binaryFile").load(path).select("path", "length", "modificationTime")
+    files.limit(0).withColumn("run", F.lit(0)).write.mode("ignore").parquet(f"{base}/files")
+    known = spark.read.parquet(f"{base}/files")
+    run = known.agg(F.coalesce(F.max("run"), F.lit(0))).first()[0]
+    covered = known.where(F.col("run") == run)
+    if not covered.join(files, files.columns, "left_anti").isEmpty():
+        run += 1
+    new = files.withColumn("run", F.lit(run)).join(known, known.columns, "left_anti")
+    if not new.isEmpty():
+        new.write.mode("append").parquet(f"{base}/files")
+    return f"{base}/{run}"
+
+
 def stream_actions_by_fy_and_type(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
     """Run the stream over all contacts that have arrived and return the counts.
 
     The table may be one file or a folder of part files. Progress and counts are kept in
     ``work_dir``, by default a folder of the shared storage that belongs to this table, so the
-    next call counts only the files that came since.
+    next call counts only the files that came since. When a counted file was replaced or removed,
+    the whole table is counted anew.
     """
     src = Sources(spark, root)
     path = table_path(root, "contacts")
     check_schema("contacts", spark.read.parquet(path).schema, SCHEMAS["contacts"])
     base = work_dir or f"{shared_dir(spark)}/starmart/stream_actions/{hashlib.sha256(path.encode()).hexdigest()[:16]}"
+    base = _progress_folder(spark, path, base)
     # start from an empty result, so that a stream with no rows still reads back
     empty = spark.createDataFrame([], "fy_label string, action_type string, actions bigint")
     empty.write.mode("ignore").parquet(f"{base}/counts")

@@ -5,6 +5,8 @@ final counts must equal the batch aggregation over all actions, each once."""
 import os
 import tempfile
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from starmart.sources.tables import Sources
@@ -53,3 +55,20 @@ def test_registered_stream_reads_files_and_folders_and_resumes(spark, data_dir,
     for i, folder in enumerate((root, str(tmp_path))):
         for _ in range(2):
             assert as_set(stream_actions_by_fy_and_type(spark, folder, f"{tmp_path}/work{i}")) == expected
+
+
+def test_replaced_file_is_counted_whole(spark, data_dir, tmp_path):
+    """A newer extract under the old name replaces the counts; a part file that is added is counted too."""
+    contacts, lookups = (spark.read.parquet(f"{data_dir}/sf0.001/{name}.parquet") for name in ("contacts", "lookups"))
+    lookups.write.parquet(f"{tmp_path}/lookups.parquet")
+    os.makedirs(f"{tmp_path}/contacts.parquet")
+    halves = [contacts.filter(F.col("action_id") % 2 == k).toPandas() for k in range(2)]
+    schema = pq.read_schema(f"{data_dir}/sf0.001/contacts.parquet")
+
+    def put(rows, name):
+        pq.write_table(pa.Table.from_pandas(rows, schema, preserve_index=False), f"{tmp_path}/contacts.parquet/{name}.parquet", coerce_timestamps="us")
+
+    for rows, name in ((halves[0], "a"), (halves[1], "a"), (halves[0], "b")):
+        put(rows, name)
+        expected = counts_by_fy_and_type(spark.read.parquet(f"{tmp_path}/contacts.parquet"), lookups)
+        assert as_set(stream_actions_by_fy_and_type(spark, str(tmp_path))) == as_set(expected)
