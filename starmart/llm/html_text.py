@@ -26,12 +26,17 @@ HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 ATTRIBUTE = re.compile(r"""([^\s=/"']++)(?:\s*=\s*+("[^"]*+"|'[^']*+'|[^\s"']++))?""")
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-UNSEEN = frozenset("head script style template noscript iframe object svg math audio video select datalist canvas title".split())
+UNSEEN = frozenset("head script style template noscript iframe object audio video datalist canvas title".split())
+# Drawings and formulas follow the rules of XML: "/>" ends an element. Some of their elements are never drawn.
+FOREIGN = ("svg", "math")
+UNDRAWN = frozenset("annotation annotation-xml clippath defs desc marker mask metadata pattern symbol".split())
+UNQUOTED_SLASH = re.compile(r"""=\s*[^\s"'=]*/\Z""")  # belongs to the value
 RAW = frozenset("script style textarea title".split())
 BLOCKS = frozenset(
     "address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
     "header hr li main nav ol p pre section summary table td th tr ul caption".split()
 )
+OWN_LINE = BLOCKS | {"option", "text"}  # choices of a list, labels in a drawing
 SPACED = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table pre blockquote figure".split())
 # A start tag ends the open element named first, unless an element of the second set stands between.
 CELLS = ("td", "th")
@@ -120,8 +125,11 @@ def parse(page: str) -> Node:
             if name in CELLS and stack[-1].name in ("table", *ROW_GROUPS):
                 start(Node("tr"))
             node = _element(name, token[3])
-            start(node, name not in VOID)
-            if name in RAW:
+            foreign = name in FOREIGN or opened["svg"] + opened["math"] > opened["foreignobject"]
+            node.hidden |= foreign and name in UNDRAWN
+            ended = foreign and token[3].endswith("/") and not UNQUOTED_SLASH.search(token[3])
+            start(node, name not in VOID and not ended)
+            if name in RAW and not ended:
                 end = re.compile(rf"</{name}", re.I).search(page, position)
                 stop = end.start() if end else len(page)
                 node.children.append(html.unescape(page[position:stop]))
@@ -234,7 +242,7 @@ def render(root: Node) -> str:
         elif node.name == "br":
             out.end()
         else:
-            block = node.name in BLOCKS
+            block = node.name in OWN_LINE
             if block:
                 out.end()
             if node.name in SPACED and parent != "li":
