@@ -31,6 +31,7 @@ LENGTH = 200
 GRAM = 48
 BEFORE = LENGTH - GRAM
 HOT = 50_000
+BUCKET = 250_000  # suffixes, about 90 MB
 
 
 def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -149,12 +150,19 @@ def repeat_reach(suffix: pa.Array, before: pa.Array) -> tuple[np.ndarray, np.nda
     return reach[0], reach[1]
 
 
+def _joined(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+    """All rows in one batch; its byte columns may hold more than 2 GiB."""
+    table = pa.Table.from_batches(batches)
+    wide = pa.schema([field.with_type(pa.large_binary()) if pa.types.is_binary(field.type) else field for field in table.schema])
+    return table.cast(wide).combine_chunks().to_batches()[0]
+
+
 def _sorted_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The repeated spans around the anchors of one bucket."""
-    table = pa.Table.from_batches(list(batches)).combine_chunks() if (batches := [b for b in batches if b.num_rows]) else None
-    if table is None:
+    held = [b for b in batches if b.num_rows]
+    if not held:
         return
-    batch = table.to_batches()[0]
+    batch = _joined(held)
     back, forward = repeat_reach(batch.column("suffix"), batch.column("before"))
     found = np.flatnonzero(forward)
     at = batch.column("at").to_numpy(zero_copy_only=False)[found]
@@ -229,7 +237,10 @@ def remove_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text"
     )
     near = texts.join(spots, "text_key")
     suffixes = near.where(F.size("few") > 0).select(*texts.columns, F.col("few").alias("spots")).mapInArrow(_suffixes, "suffix binary, before binary, text_key long, at int")
-    spans = suffixes.repartitionByRange(F.substring("suffix", 1, GRAM)).mapInArrow(_sorted_spans, "text_key long, start int, end int")
+    # The text has an anchor in about 77 bytes. A fixed number of buckets is not joined again by compressed size.
+    n_bytes = documents.agg(F.coalesce(F.sum(F.octet_length(text)), F.lit(0))).first()[0]
+    buckets = max(documents.sparkSession.sparkContext.defaultParallelism, 2 * n_bytes // (BEFORE + 2) // BUCKET + 1)
+    spans = suffixes.repartitionByRange(buckets, F.substring("suffix", 1, GRAM)).mapInArrow(_sorted_spans, "text_key long, start int, end int")
     windows = near.where(F.size("many") > 0).select(*texts.columns, F.col("many").alias("spots")).mapInArrow(_windows, "window long, check long, text_key long, start int")
     repeated = windows.groupBy("window", "check").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
     counted = windows.join(repeated, ["window", "check"]).select("text_key", "start", (F.col("start") + LENGTH).alias("end"))
