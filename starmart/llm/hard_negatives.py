@@ -63,8 +63,8 @@ class _Anchors:
             count = positives.value_lengths().to_numpy()
             there = np.arange(count.max())[None] < count[:, None]
             self.low, self.high = np.ones(there.shape, np.int64), np.zeros(there.shape, np.int64)  # empty
-            scores = positives.flatten().to_numpy()
-            self.low[there], self.high[there] = -(-low * scores // 100), high * scores // 100
+            hundreds, rest = np.divmod(positives.flatten().to_numpy(), 100)  # low * score may exceed a long
+            self.low[there], self.high[there] = hundreds * low - (-rest * low // 100), hundreds * high + rest * high // 100
         self.found = np.zeros((0, 3), np.int64)
         self.bar = np.full(self.low.shape, NONE + 1)
 
