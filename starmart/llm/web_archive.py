@@ -32,6 +32,7 @@ LEAST_SHARED = 100  # bytes of a payload from which copies refer to the first on
 ARCHIVE_BYTES = 1 << 30
 READ_BYTES, GAP = 4 << 20, 64 << 10  # of one request, and what it may fetch in vain between two records
 BATCH_BYTES = 32 << 20  # of payloads handed on together
+TASK_BYTES = 64 << 20  # of archives read by one task
 
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 INDEX = "archive string, offset long, length long, key string, url string, digest string, record_type string"
@@ -175,8 +176,11 @@ def read_records(chosen: DataFrame, folder: str) -> DataFrame:
     `chosen` is the index of `folder` after any filter. A revisit has no payload; its size is that
     of the payload it stands for. An entry that occurs twice is read twice.
     """
-    piece = F.floor(F.col("offset") / (8 * READ_BYTES))
-    sorted_entries = chosen.select("archive", "offset", "length").repartition("archive", piece).sortWithinPartitions("archive", "offset")
+    # The entries are small and what they stand for is not, so the number of tasks follows the latter.
+    size = chosen.agg(F.sum("length")).first()[0] or 0
+    tasks = max(chosen.sparkSession.sparkContext.defaultParallelism, size // TASK_BYTES)
+    piece = F.floor(F.col("offset") / (2 * READ_BYTES))
+    sorted_entries = chosen.select("archive", "offset", "length").repartition(tasks, "archive", piece).sortWithinPartitions("archive", "offset")
     return sorted_entries.mapInArrow(partial(_read, folder=f"{folder}/archives"), RECORD)
 
 
