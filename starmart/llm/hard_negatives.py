@@ -19,12 +19,11 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from starmart.llm import vectors
-from starmart.sources.tables import table_path
 
 POSITIVES, NEGATIVES = 5, 3
 LOW, HIGH = 50, 95  # per cent of the positive's score
@@ -188,11 +187,6 @@ def mine(
     return rows.sparkSession.createDataFrame(found, names, verifySchema=False)
 
 
-def embedding_negatives(spark: SparkSession, root: str) -> DataFrame:
-    """Hard negatives for every fiftieth embedding, searched among all embeddings.
-
-    A seventh of the labels is moved on by one first, which stands in for wrongly labelled rows.
-    """
-    rows = spark.read.parquet(table_path(root, "embeddings")).where(vectors.finite("embedding"))
-    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
-    return mine(rows.select("vec_id", label.alias("label"), vectors.whole("embedding", 256).alias("embedding")), F.col("vec_id") % 50 == 0)
+def mine_embeddings(rows: DataFrame, is_anchor: Column, key: str = "vec_id", vector: str = "embedding", label: str = "label") -> DataFrame:
+    """:func:`mine` for vectors of floats, in steps of 1/256. Those with an entry that is not finite take no part."""
+    return mine(rows.where(vectors.finite(vector)).withColumn(vector, vectors.whole(vector, 256)), is_anchor, key, vector, label)
