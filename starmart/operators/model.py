@@ -35,6 +35,7 @@ from starmart.operators.vocabulary import (
     with_nationality_clean,
     with_standardized_columns,
 )
+from starmart.sources import releases
 from starmart.sources.tables import Sources
 from starmart.sources.writers import write_by_year
 
@@ -331,6 +332,12 @@ def build_dim_enquiry_from(src: Sources) -> DataFrame:
     return df.select(*_enquiry_columns(_PER_CASE))
 
 
+def enquiries_with_case_columns(src: Sources, known: DataFrame) -> DataFrame:
+    """Enquiry rows as their cases are now, with the per-case action columns of `known` rows."""
+    kept = known.select("case_id", F.col("client_id").alias("min_client_id"), *_PER_CASE)
+    return kept.join(src.table("cases"), "case_id", "inner").select(*_enquiry_columns(_PER_CASE))
+
+
 def build_dim_enquiry(spark: SparkSession, root: str) -> DataFrame:
     """The enquiry dimension: one row per case the fact references."""
     return build_dim_enquiry_from(Sources(spark, root))
@@ -404,14 +411,17 @@ class Star:
     def from_sources(
         cls, spark: SparkSession, root: str, start: dt.date = CALENDAR_START, end: dt.date = CALENDAR_END,
     ) -> Star:
-        src = Sources(spark, root)
+        return cls.of(Sources(spark, root), start, end)
+
+    @classmethod
+    def of(cls, src: Sources, start: dt.date = CALENDAR_START, end: dt.date = CALENDAR_END) -> Star:
         return cls(
             {
                 "fact": lambda: build_fact_actions_from(src),
                 "dim_client": lambda: build_dim_client_from(src),
                 "dim_enquiry": lambda: build_dim_enquiry_from(src),
                 "dim_staff": lambda: build_dim_staff_from(src.table("staff")),
-                "dim_date": lambda: build_dim_date(spark, start, end),
+                "dim_date": lambda: build_dim_date(src.spark, start, end),
                 "client_attributes": lambda: client_attributes_from(src),
                 "client_registration": lambda: client_registration_from(src),
                 "enquiry_attributes": lambda: enquiry_attributes_from(src),
@@ -421,23 +431,25 @@ class Star:
 
     @classmethod
     def from_published(cls, spark: SparkSession, path: str) -> Star:
-        """Read a star written by :func:`publish_star_to`."""
-        base = path.rstrip("/")
+        """Read a star written by :func:`publish_star_to`, all of it from its newest release."""
+        return cls.from_release(spark, releases.latest(spark, path.rstrip("/")))
 
+    @classmethod
+    def from_release(cls, spark: SparkSession, release: releases.Release) -> Star:
         def reader(name: str) -> Callable[[], DataFrame]:
-            return lambda: spark.read.parquet(f"{base}/{name}")
+            return lambda: releases.read(spark, release[name])
 
-        dim_date = spark.read.parquet(f"{base}/dim_date")
+        dim_date = reader("dim_date")()
         labels = sorted(r[0] for r in dim_date.select("fy_label").distinct().collect())
         return cls(
             {
-                "fact": lambda: spark.read.parquet(f"{base}/fact_actions").drop("fiscal_year"),
+                "fact": lambda: releases.read(spark, release["fact_actions"], "action_date").drop("fiscal_year"),
                 "dim_client": reader("dim_client"),
                 "dim_enquiry": reader("dim_enquiry"),
                 "dim_staff": reader("dim_staff"),
                 "dim_date": lambda: dim_date,
                 "client_attributes": reader("dim_client"),
-                "client_registration": lambda: spark.read.parquet(f"{base}/dim_client").select(
+                "client_registration": lambda: reader("dim_client")().select(
                     "client_id", "added_date", "added_by"
                 ),
                 "enquiry_attributes": reader("dim_enquiry"),
@@ -449,25 +461,41 @@ class Star:
 STAR_TABLES = ["fact_actions", "dim_client", "dim_enquiry", "dim_staff", "dim_date"]
 
 
+def write_fact(fact: DataFrame, path: str) -> str:
+    """Write fact rows to a new folder, by financial year, so that reports on some years skip files."""
+    folder = releases.new_folder(path, "fact_actions")
+    write_by_year(fact.withColumn("fiscal_year", F.coalesce(fy_label(F.col("action_date")), F.lit("none"))), folder, "fiscal_year")
+    return folder
+
+
+def write_dimensions(
+    path: str, fact: DataFrame, clients: DataFrame, enquiries: DataFrame, staff: DataFrame, dates: DataFrame,
+) -> releases.Release:
+    """Write the four dimensions to new folders; of `clients`, those that the written fact has."""
+    clients = clients.join(fact.select("client_id").distinct(), "client_id", "left_semi")
+    written = {}
+    for name, df in {"dim_client": clients, "dim_enquiry": enquiries, "dim_staff": staff, "dim_date": dates}.items():
+        folder = releases.new_folder(path, name)
+        df.write.parquet(folder)
+        written[name] = [releases.Part(folder)]
+    return written
+
+
 def publish_star_to(star: Star, path: str) -> DataFrame:
     """Write the five tables as a full refresh and report their row counts.
 
-    Each table is written whole with overwrite, so a rerun after a stop leaves
-    the same five tables. The fact is partitioned by financial year of its
-    action date, which lets year-sliced reports prune files.
+    All are written to new folders and then switched at once, so readers never
+    meet tables of two refreshes, and a stopped run changes nothing.
     """
+    path = path.rstrip("/")
     spark = star.fact.sparkSession
-    base = path.rstrip("/")
-    fact = star.fact.withColumn("fiscal_year", F.coalesce(fy_label(F.col("action_date")), F.lit("none")))
-    write_by_year(fact, f"{base}/fact_actions", "fiscal_year")
-    # the client dimension's row set comes from the written fact, not a second fan-out join
-    written = spark.read.parquet(f"{base}/fact_actions").select("client_id").distinct()
-    dim_client = star.client_attributes.join(written, "client_id", "left_semi")
-    for name, df in [("dim_client", dim_client), ("dim_enquiry", star.dim_enquiry),
-                     ("dim_staff", star.dim_staff), ("dim_date", star.dim_date)]:
-        df.write.mode("overwrite").parquet(f"{base}/{name}")
+    seen = releases.latest(spark, path)
+    released = {"fact_actions": [releases.Part(write_fact(star.fact, path))]}
+    fact = releases.read(spark, released["fact_actions"])
+    released |= write_dimensions(path, fact, star.client_attributes, star.dim_enquiry, star.dim_staff, star.dim_date)
+    releases.switch(spark, path, released, seen)
     counts = [
-        spark.read.parquet(f"{base}/{name}").agg(F.count(F.lit(1)).alias("row_count"))
+        releases.read(spark, released[name]).agg(F.count(F.lit(1)).alias("row_count"))
         .select(F.lit(name).alias("table_name"), "row_count")
         for name in STAR_TABLES
     ]

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from starmart import rules as R
 from starmart.functions.text import trim_ws
 from starmart.operators.reshape import pivot_client_attributes_from
-from starmart.sources.storage import scratch_dir
+from starmart.sources import releases
+from starmart.sources.storage import table_dir
 from starmart.sources.tables import Sources
 
 _VALID = r"^[^ ]+ [0-9]([A-Z][A-Z]|[0-9][A-Z]|[A-Z][0-9])$"
@@ -206,11 +207,15 @@ def merged_cache(codes: DataFrame, cache: DataFrame, gazetteer: DataFrame) -> Da
 def write_cache(merged: DataFrame, path: str) -> DataFrame:
     """Write the merged cache as a full replacement and read it back.
 
-    The content depends only on the inputs, so a rerun after a stop rewrites
-    the same rows; reading the written table as the next cache adds nothing.
+    It goes to a new folder, so the cache being replaced can be the one that
+    was read. The content depends only on the inputs, so a rerun after a stop
+    gives the same rows; reading the written table as the next cache adds nothing.
     """
-    merged.write.mode("overwrite").parquet(path)
-    return merged.sparkSession.read.parquet(path)
+    spark = merged.sparkSession
+    seen, folder = releases.latest(spark, path), releases.new_folder(path, "postcode_cache")
+    merged.write.parquet(folder)
+    releases.switch(spark, path, {"postcode_cache": [releases.Part(folder)]}, seen)
+    return spark.read.parquet(folder)
 
 
 def refresh_postcode_cache(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
@@ -218,7 +223,7 @@ def refresh_postcode_cache(spark: SparkSession, root: str, out_path: str | None
     src = Sources(spark, root)
     codes = validate_postcodes_from(_raw_postcodes(src))
     merged = merged_cache(codes, src.table("postcode_cache"), src.table("postcode_gazetteer"))
-    return write_cache(merged, out_path or scratch_dir(spark, "postcode_cache"))
+    return write_cache(merged, out_path or table_dir(spark, "postcode_cache", root))
 
 
 # ---------------------------------------------------------------- corrections

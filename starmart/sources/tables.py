@@ -156,6 +156,12 @@ class Sources:
             self._frames[name] = read_table(self.spark, self.root, name)
         return self._frames[name]
 
+    def replaced(self, **tables: DataFrame) -> Sources:
+        """The same sources with other rows for some tables."""
+        other = Sources(self.spark, self.root)
+        other._frames = self._frames | tables
+        return other
+
     def live(self, name: str) -> DataFrame:
         return live_rows(self.table(name), DELETED_AT.get(name))
 

@@ -7,6 +7,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from starmart.operators import postcode
+from starmart.sources import releases
 from starmart.sources.tables import Sources
 
 
@@ -22,5 +23,5 @@ def test_refresh_adds_misses_once(spark, data_dir):
     assert added.select("final_postcode").distinct().count() == added.count()
     assert added.filter(F.col("local_authority").isNull()).count() == 0
     codes = postcode.validate_postcodes(spark, root)
-    again = postcode.merged_cache(codes, spark.read.parquet(out), gazetteer)
+    again = postcode.merged_cache(codes, releases.read(spark, releases.latest(spark, out)["postcode_cache"]), gazetteer)
     assert again.count() == merged.count()
