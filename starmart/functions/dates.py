@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,6 +30,17 @@ def parse_text_date(col: Column | str) -> Column:
     )
 
 
+def year_earlier(first: dt.date, last: dt.date) -> tuple[dt.date, dt.date]:
+    """The same period a year earlier. It ends on the eve of the day after, so a leap day at the
+    end of February is not lost."""
+
+    def back(day: dt.date) -> dt.date:
+        return day.replace(year=day.year - 1, day=28 if (day.month, day.day) == (2, 29) else day.day)
+
+    eve = dt.timedelta(days=1)
+    return back(first), back(last + eve) - eve
+
+
 def fy_start_year(d: Column, start_month: int = 4) -> Column:
     """Calendar year in which the financial year holding date ``d`` starts."""
     return F.year(d) - F.when(F.month(d) < start_month, 1).otherwise(0)

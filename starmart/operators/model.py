@@ -76,20 +76,12 @@ def closure_band(spark: SparkSession, root: str) -> DataFrame:
     return cases.select("case_id", label.alias("closure_band"), sort.alias("closure_band_sort"))
 
 
-# Default regulated-advice rule, ours: enquiry types and third-question answers
-# whose pair marks regulated immigration advice, compared ignoring case and edge spaces.
-DEFAULT_REGULATED_RULES = [("immigration", "yes")]
+def flag_regulated_column(df: DataFrame, type_col: str, q3_col: str, rules: DataFrame, out: str = "is_iaa") -> DataFrame:
+    """``IAA`` when a row of ``regulated_rules`` has this type and third answer, else ``Non-IAA``.
 
-
-def flag_regulated_column(
-    df: DataFrame, type_col: str, q3_col: str, out: str = "is_iaa",
-    rules: list[tuple[str, str]] | None = None,
-) -> DataFrame:
-    """``IAA`` when (type, Q3 answer) is listed in the rule table, else ``Non-IAA``."""
-    pairs = rules if rules is not None else DEFAULT_REGULATED_RULES
+    Case and edge spaces don't matter. The rule table has a fixed size."""
     table = (
-        df.sparkSession.createDataFrame(pairs, "_rt string, _rq string")
-        .groupBy("_rt", "_rq")
+        rules.groupBy(fold_ws_key("rule_enquiry_type").alias("_rt"), fold_ws_key("rule_q3_answer").alias("_rq"))
         .agg(F.lit(True).alias("_hit"))
     )
     joined = df.join(
@@ -104,11 +96,12 @@ def flag_regulated_column(
 
 def flag_regulated(spark: SparkSession, root: str) -> DataFrame:
     """Regulated immigration advice flag of every live case, from its type and third answer."""
-    cases = Sources(spark, root).live("cases").select(
+    src = Sources(spark, root)
+    cases = src.live("cases").select(
         "case_id", enquiry_type_column("case_type").alias("enquiry_type"),
         stage_text("case_q3_answer").alias("q3_answer"),
     )
-    return flag_regulated_column(cases, "enquiry_type", "q3_answer")
+    return flag_regulated_column(cases, "enquiry_type", "q3_answer", src.table("regulated_rules"))
 
 
 # Default age bands, ours: (lower age, label); the last band is open-ended.

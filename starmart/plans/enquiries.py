@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from starmart import rules as R
 from starmart.functions.measures import blank_count, blank_minus, safe_ratio
 from starmart.operators.model import Star, flag_regulated_column
+from starmart.sources.tables import Sources
 from starmart.plans.report import (
     FISCAL_MONTHS_SQL,
     ENQUIRY_DATES_SQL,
@@ -117,9 +118,10 @@ def enquiry_status_by_fy(spark: SparkSession, root: str) -> DataFrame:
 def iaa_enquiries_and_actions_by_fy(spark: SparkSession, root: str) -> DataFrame:
     """Regulated immigration advice (IAA) enquiries and actions per year, and
     their shares of all active enquiries and all actions."""
-    star = Star.from_sources(spark, root)
+    src = Sources(spark, root)
+    star = Star.of(src)
     flags = flag_regulated_column(
-        star.enquiry_attributes.select("case_id", "enquiry_type", "q3_answer"), "enquiry_type", "q3_answer"
+        star.enquiry_attributes.select("case_id", "enquiry_type", "q3_answer"), "enquiry_type", "q3_answer", src.table("regulated_rules")
     ).select("case_id", (F.col("is_iaa") == "IAA").alias("iaa"))
     rows = fact_counts_by_fy(star, "case_id").join(flags, "case_id", "left")
     iaa = F.coalesce(F.col("iaa"), F.lit(False))

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart import rules as R
+from starmart.functions.dates import year_earlier
 from starmart.functions.measures import blank_count, growth, safe_ratio
 from starmart.operators.model import Star
 from starmart.plans.cells import FACT_COLUMNS, is_member
@@ -34,7 +35,7 @@ def select_report(star: Star, by: tuple[str, ...], where: dict[str, list], first
     if unknown := set(wanted) - {*client, *fact, *enquiry}:
         raise ValueError(f"unknown report columns: {sorted(unknown)}")
 
-    bounds = {"now": (F.lit(first), F.lit(last)), "before": (F.add_months(F.lit(first), -12), F.add_months(F.lit(last), -12))}
+    bounds = {"now": (first, last), "before": year_earlier(first, last)}
     periods = F.array_compact(F.array(*[F.when(F.col("action_date").between(*days), F.lit(name)) for name, days in bounds.items()]))
     rows = (
         star.fact.select("case_id", "client_id", F.explode(periods).alias("_period"), *fact)

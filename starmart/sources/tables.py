@@ -71,6 +71,15 @@ SCHEMAS: dict[str, T.StructType] = {
     "lookups": _schema(
         ("lookup_id", _L), ("lookup_group", _S), ("label", _S), ("is_active", _B),
     ),
+    "regulated_rules": _schema(
+        ("rule_id", _L), ("rule_enquiry_type", _S), ("rule_q3_answer", _S),
+    ),
+    "client_lists": _schema(
+        ("list_id", _L), ("list_field", _S), ("list_label", _S), ("list_is_active", _B),
+    ),
+    "client_variants": _schema(
+        ("variant_id", _L), ("variant_field", _S), ("variant_value", _S), ("variant_label", _S),
+    ),
     "postcode_gazetteer": _schema(
         ("postcode", _S), ("admin_district", _S), ("admin_ward", _S), ("region", _S),
     ),
