@@ -33,7 +33,7 @@ from starmart.operators.vocabulary import (
     with_employment_clean,
     with_gender_clean,
     with_nationality_clean,
-    with_standardized_columns,
+    with_staged_columns,
 )
 from starmart.sources import releases
 from starmart.sources.tables import Sources
@@ -250,7 +250,7 @@ def client_attributes_from(src: Sources) -> DataFrame:
     df = with_gender_clean(df, "gender", "_gender")
     df = with_nationality_clean(df, "nationality", "_nationality", lookups)
     df = with_employment_clean(df, "employment_status", "_employment", lookups)
-    df = with_standardized_columns(df, [(f"_clean_{o}", r) for o, r in OTHER_CLIENT_COLUMNS])
+    df = with_staged_columns(df, [(f"_clean_{o}", r) for o, r in OTHER_CLIENT_COLUMNS])
     df = with_final_postcode(df, "post_code")
     df = enrich_postcodes(df, src.table("postcode_gazetteer"), src.table("postcode_cache"))
     cleaned = {

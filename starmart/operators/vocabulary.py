@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmart import rules as R
-from starmart.functions.text import clean_then_trim, stage_text, strip_control, trim_ws
+from starmart.functions.text import clean_then_trim, fold_ws_key, stage_text, strip_control, trim_ws
 from starmart.operators.reshape import pivot_client_attributes_from
 from starmart.sources.tables import Sources, live_rows
 
@@ -159,40 +159,10 @@ def with_action_type_clean(
     return joined.withColumn(out, clean).drop("_act_label", "_act_key", "_act_alias", "_act_v")
 
 
-# ---------------------------------------------------------------- generic standardiser
+# ---------------------------------------------------------------- other client columns
 
-def with_standardized(
-    df: DataFrame, raw: str, out: str, vocab: DataFrame | None = None,
-    aliases: list[tuple[str, str]] | None = None, invalid: list[str] | None = None,
-) -> DataFrame:
-    """The shared pattern for columns without a shipped cleaner.
-
-    Staged value (trimmed, control-stripped); blank -> Missing entry; with a
-    controlled list (one ``label`` column): exact label, else an alias on the
-    lower-cased key, else a deny-listed key -> Invalid entry, else null.
-    Without a list the staged value itself is the clean value.
-    """
-    result = df.withColumn("_std_v", stage_text(raw))
-    staged = F.col("_std_v")
-    key = F.lower(staged)
-    if vocab is not None:
-        result = _match_label(result, staged, vocab.select(F.col("label").alias("_std_label")).distinct(), "_std_label")
-    if aliases:
-        table = _rule_table(df.sparkSession, aliases, "_std_key", "_std_alias")
-        result = _match_alias(result, key, table, "_std_key")
-    clean = F.when(staged.isNull() | (staged == ""), F.lit(R.MISSING))
-    if vocab is not None:
-        clean = clean.when(F.col("_std_label").isNotNull(), F.col("_std_label"))
-    if aliases:
-        clean = clean.when(F.col("_std_alias").isNotNull(), F.col("_std_alias"))
-    if invalid:
-        clean = clean.when(key.isin(invalid), F.lit(R.INVALID))
-    if vocab is None:
-        clean = clean.otherwise(staged)
-    return result.withColumn(out, clean).drop("_std_label", "_std_key", "_std_alias", "_std_v")
-
-
-# Client columns standardised with the shared pattern, and their pivot source.
+# Client columns without rules of their own, and their pivot source. The source's
+# name in words is the field that controlled lists and variants are kept under.
 OTHER_CLIENT_COLUMNS = [
     ("ethnic_origin", "ethnic_origin"), ("spoken_language", "spoken_language"),
     ("english_proficiency", "english_proficiency"), ("housing_status", "housing_status"),
@@ -202,38 +172,58 @@ OTHER_CLIENT_COLUMNS = [
 ]
 
 
-def with_standardized_columns(
-    df: DataFrame, columns: list[tuple[str, str]], specs: dict[str, dict] | None = None
-) -> DataFrame:
-    """Apply the shared pattern to several (output, raw) columns. Columns
-    without rule tables are done together in two projections; columns with a
-    controlled list or aliases get their own lookups."""
-    specs = specs or {}
-    plain = [(o, r) for o, r in columns if not specs.get(o)]
-    for out, raw in columns:
-        if specs.get(out):
-            df = with_standardized(df, raw, out, **specs[out])
-    if plain:
-        df = df.withColumns({f"_std_{o}": stage_text(r) for o, r in plain})
-        df = df.withColumns({
-            o: F.when(F.col(f"_std_{o}").isNull() | (F.col(f"_std_{o}") == ""), F.lit(R.MISSING))
-            .otherwise(F.col(f"_std_{o}"))
-            for o, _ in plain
-        }).drop(*[f"_std_{o}" for o, _ in plain])
-    return df
-
-
-def clean_other_columns_from(pivot: DataFrame, specs: dict[str, dict] | None = None) -> DataFrame:
-    """Client id and the ten columns standardised with the shared pattern."""
-    cols = [(f"_clean_{o}", r) for o, r in OTHER_CLIENT_COLUMNS]
-    specs = {f"_clean_{o}": v for o, v in (specs or {}).items()}
-    df = with_standardized_columns(pivot, cols, specs)
-    return df.select("client_id", *[F.col(f"_clean_{o}").alias(o) for o, _ in OTHER_CLIENT_COLUMNS])
+def with_staged_columns(df: DataFrame, columns: list[tuple[str, str]]) -> DataFrame:
+    """Staged values of several (output, raw) columns, blank ones as Missing entry."""
+    df = df.withColumns({f"_std_{o}": stage_text(r) for o, r in columns})
+    return df.withColumns({
+        o: F.when(F.col(f"_std_{o}").isNull() | (F.col(f"_std_{o}") == ""), F.lit(R.MISSING))
+        .otherwise(F.col(f"_std_{o}"))
+        for o, _ in columns
+    }).drop(*[f"_std_{o}" for o, _ in columns])
+
+
+def standardize(values: DataFrame, labels: DataFrame, variants: DataFrame) -> DataFrame:
+    """Add ``clean_value`` to rows of (field, raw_value), for any number of fields at once.
+
+    `labels` (field, label) holds each field's current labels, `variants` (field, value, label)
+    known spellings. A blank value is a Missing entry. A value that is a label stays. A variant,
+    whatever its case and outer space, gives its label, or Invalid entry when it has none. Any
+    other value is null, for review; so is a variant of labels that are no longer current, or
+    of several.
+    """
+    current = labels.select("field", "label").distinct()
+    decided = (
+        variants.select("field", fold_ws_key("value").alias("_key"), "label")
+        .join(F.broadcast(current.withColumn("_current", F.lit(True))), ["field", "label"], "left")
+        .groupBy("field", "_key").agg(
+            F.collect_set(F.when(F.col("_current"), F.col("label"))).alias("_found"), F.bool_and(F.col("label").isNull()).alias("_none"))
+        .select("field", "_key", F.when(F.size("_found") == 1, F.element_at("_found", 1)).when(F.col("_none"), F.lit(R.INVALID)).alias("_variant"))
+    )
+    staged = values.withColumn("_staged", stage_text("raw_value")).withColumn("_key", fold_ws_key("_staged"))
+    joined = staged.join(F.broadcast(current.withColumnRenamed("label", "_staged").withColumn("_listed", F.lit(True))), ["field", "_staged"], "left")
+    return joined.join(F.broadcast(decided), ["field", "_key"], "left").withColumn(
+        "clean_value",
+        F.when(F.coalesce(F.col("_staged"), F.lit("")) == "", F.lit(R.MISSING)).when(F.col("_listed"), F.col("_staged")).otherwise(F.col("_variant")),
+    ).drop("_staged", "_key", "_listed", "_variant")
+
+
+def client_field_labels(src: Sources) -> DataFrame:
+    """Current labels (field, label) of the controlled client fields."""
+    return live_rows(src.table("client_lists"), active="list_is_active").select(F.col("list_field").alias("field"), F.col("list_label").alias("label"))
 
 
 def clean_other_columns(spark: SparkSession, root: str) -> DataFrame:
-    """The ten client columns without a shipped cleaner, staged and blank-signalled."""
-    return clean_other_columns_from(pivot_client_attributes_from(Sources(spark, root)))
+    """Every distinct raw value of ten client columns, how many clients have it, and its clean value.
+
+    The columns are turned into rows and counted before any rule is looked up, so one pair of
+    joins to fixed-size tables serves all of them.
+    """
+    src = Sources(spark, root)
+    pairs = [F.struct(F.lit(out).alias("column_name"), F.lit(raw.replace("_", " ").title()).alias("field"), F.col(raw).alias("raw_value")) for out, raw in OTHER_CLIENT_COLUMNS]
+    values = pivot_client_attributes_from(src).select(F.inline(F.array(*pairs))).groupBy("column_name", "field", "raw_value").agg(F.count(F.lit(1)).alias("clients"))
+    variants = src.table("client_variants").select(
+        F.col("variant_field").alias("field"), F.col("variant_value").alias("value"), F.col("variant_label").alias("label"))
+    return standardize(values, client_field_labels(src), variants).select("column_name", "raw_value", "clean_value", "clients")
 
 
 # ---------------------------------------------------------------- value maps
@@ -307,6 +297,56 @@ def review_queue(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+# ---------------------------------------------------------------- suggestions
+
+def _deletions(text: Column) -> Column:
+    """The text without each one of its characters."""
+    return F.transform(F.sequence(F.lit(1), F.length(text)), lambda i: F.concat(F.substring(text, F.lit(1), i - 1), F.substring(text, i + 1, F.length(text))))
+
+
+def within_two_deletions(text: Column) -> Column:
+    """The text and what is left of it after taking out one or two characters."""
+    some = lambda t: F.when(F.length(t) > 0, _deletions(t)).otherwise(F.array(t))
+    return F.array_distinct(F.concat(F.array(text), some(text), F.flatten(F.transform(some(text), some))))
+
+
+def nearest_labels(values: DataFrame, labels: DataFrame) -> DataFrame:
+    """Add ``suggested_label`` and ``edits`` to rows of (column_name, raw_value).
+
+    `edits` is the smallest number of characters to insert, delete or replace that turns the
+    value into one of `labels` (column_name, label), if it is at most two; case, outer white space
+    and control characters don't count. `suggested_label` is that label, null if several are as near.
+
+    Two texts within two edits of each other have a text in common once up to two characters are
+    taken out of each, so candidates are found by equality and only they are compared.
+    """
+    plain = lambda c: fold_ws_key(stage_text(c))
+    known = labels.select("column_name", "label", plain("label").alias("_to")).distinct()
+    typed = values.select("column_name", "raw_value", plain("raw_value").alias("_from"))
+    # Text that is longer than any label by over two characters has no candidates and needs no keys.
+    longest = known.agg(F.max(F.length("_to"))).scalar()
+    keys = typed.where(F.length("_from") <= longest + 2).select("column_name", "_from").distinct().select("*", F.explode(within_two_deletions(F.col("_from"))).alias("_key"))
+    near = known.select("*", F.explode(within_two_deletions(F.col("_to"))).alias("_key"))
+    best = (
+        keys.join(near, ["column_name", "_key"]).select("column_name", "_from", "label", F.levenshtein("_from", "_to").alias("edits")).where("edits <= 2")
+        .groupBy("column_name", "_from", "edits").agg(F.collect_set("label").alias("_labels"))
+        .groupBy("column_name", "_from").agg(F.min(F.struct("edits", "_labels")).alias("_best"))
+    )
+    return typed.join(best, ["column_name", "_from"], "left").select(
+        "column_name", "raw_value", F.when(F.size("_best._labels") == 1, F.element_at("_best._labels", 1)).alias("suggested_label"), F.col("_best.edits").alias("edits"))
+
+
+def suggest_labels(spark: SparkSession, root: str) -> DataFrame:
+    """For each raw value that no cleaner covers, the label that it is probably meant to be."""
+    src = Sources(spark, root)
+    others = clean_other_columns(spark, root).where("clean_value IS NULL").select("column_name", "raw_value")
+    fields = F.create_map(*[F.lit(x) for out, raw in OTHER_CLIENT_COLUMNS for x in (raw.replace("_", " ").title(), out)])
+    labels = client_field_labels(src).select(fields[F.col("field")].alias("column_name"), "label")
+    lists = controlled_labels_from(src.table("lookups")).withColumnRenamed("lookup_group", "column_name")
+    genders = spark.createDataFrame([("gender", g) for g in R.GENDER_LABELS], "column_name string, label string")
+    return nearest_labels(review_queue(spark, root).select("column_name", "raw_value").unionByName(others), labels.unionByName(lists).unionByName(genders))
+
+
 def apply_value_map(df: DataFrame, col: str, value_map: DataFrame, raw_col: str, clean_col: str, out: str) -> DataFrame:
     """Join a raw -> clean value map back onto rows; a null raw value matches the
     map's null row. The map is reduced to one row per raw value first, so the

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart import rules as R
-from starmart.functions.measures import blank_count, blank_plus, safe_ratio
+from starmart.functions.measures import blank_count, safe_ratio
 from starmart.operators.model import ASSESSED_COLUMNS, Star
 from starmart.sources.tables import Sources
 
@@ -29,12 +29,12 @@ def client_dq_summary(spark: SparkSession, root: str) -> DataFrame:
     dim = Star.from_sources(spark, root).dim_client
     df = dim.agg(
         F.count(F.lit(1)).alias("total_records"),
-        blank_count(F.count_if(any_column_is(ASSESSED_COLUMNS, R.MISSING))).alias("missing_entries"),
-        blank_count(F.count_if(any_column_is(ASSESSED_COLUMNS, R.INVALID))).alias("invalid_entries"),
+        F.count_if(any_column_is(ASSESSED_COLUMNS, R.MISSING)).alias("missing_entries"),
+        F.count_if(any_column_is(ASSESSED_COLUMNS, R.INVALID)).alias("invalid_entries"),
     )
     return df.select(
         "total_records", "missing_entries", "invalid_entries",
-        safe_ratio(blank_plus("missing_entries", "invalid_entries"), "total_records").alias("dq_issues_pct"),
+        safe_ratio(F.col("missing_entries") + F.col("invalid_entries"), "total_records").alias("dq_issues_pct"),
     )
 
 
@@ -61,12 +61,7 @@ def postcode_dq_summary(spark: SparkSession, root: str) -> DataFrame:
         F.count_distinct(F.when(F.coalesce(ok, F.lit(False)), raw)).alias("dq_ok"),
         F.count_distinct(F.when(_postcode_error(), F.struct(raw))).alias("dq_error"),
     )
-    return df.select(
-        blank_count("assessed").alias("assessed"),
-        blank_count("dq_ok").alias("dq_ok"),
-        blank_count("dq_error").alias("dq_error"),
-        safe_ratio("dq_error", "assessed").alias("error_pct"),
-    )
+    return df.select("assessed", "dq_ok", "dq_error", safe_ratio("dq_error", "assessed").alias("error_pct"))
 
 
 def postcode_dq_by_staff(spark: SparkSession, root: str) -> DataFrame:

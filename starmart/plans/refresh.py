@@ -125,10 +125,10 @@ def update_star_to(src: Sources, path: str, since: dt.date) -> DataFrame:
 
     now = Star.from_release(spark, released)
     earlier = F.col("action_date").isNull() | (F.col("action_date") < F.lit(since))
-    stay = old.fact.where(earlier).agg(F.count(F.lit(1)).alias("stay"))
-    changes = paired_rows(old.fact.where(~earlier), now.fact.where(~earlier)).crossJoin(stay).withColumn(
-        "rows_unchanged", F.col("rows_unchanged") + F.col("stay")).drop("stay")
-    report = changes.select(F.lit("fact_actions").alias("table_name"), "*")
+    none = F.lit(0).cast("bigint")
+    stay = old.fact.where(earlier).agg(*[none.alias(c) for c in ("rows_added", "rows_changed", "rows_removed")], F.count(F.lit(1)).alias("rows_unchanged"))
+    changes = paired_rows(old.fact.where(~earlier), now.fact.where(~earlier)).unionByName(stay)
+    report = changes.groupBy(F.lit("fact_actions").alias("table_name")).agg(*[F.sum(c).alias(c) for c in stay.columns])
     for name in STAR_TABLES[1:]:
         table = changed_rows(getattr(old, name), getattr(now, name), _KEYS[name])
         report = report.unionByName(table.select(F.lit(name).alias("table_name"), "*"))

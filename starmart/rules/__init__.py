@@ -26,6 +26,7 @@ GENDER_MALE = "Male (including trans man)"
 GENDER_NON_BINARY = "Non-binary"
 GENDER_OTHER = "Other (not listed)"
 GENDER_PREFER_NOT = "Prefer not to say"
+GENDER_LABELS = [GENDER_FEMALE, GENDER_MALE, GENDER_NON_BINARY, GENDER_OTHER, GENDER_PREFER_NOT]
 
 # Characters taken out of a value before its plain form is looked up.
 GENDER_PUNCTUATION = ".,;:'`-_()/\\"

@@ -23,14 +23,15 @@ from starmart.sources.storage import shared_dir
 from starmart.sources.tables import SCHEMAS, Sources, check_schema, table_path
 
 
-def counts_by_fy_and_type(actions: DataFrame, lookups: DataFrame) -> DataFrame:
-    """The aggregation, for a streaming or a static contacts DataFrame."""
+def typed_counts(actions: DataFrame) -> DataFrame:
+    """Live actions per financial year and type as typed, for a streaming or a static contacts DataFrame."""
     live = actions.filter(F.col("action_deleted_at").isNull()).dropDuplicates(["action_id"])
-    typed = live.select(
-        fy_label(F.col("action_date")).alias("fy_label"), stage_text("action_type").alias("_staged")
-    )
-    typed = with_action_type_clean(typed, "_staged", "action_type", lookups)
-    return typed.groupBy("fy_label", "action_type").agg(F.count(F.lit(1)).alias("actions"))
+    return live.groupBy(fy_label(F.col("action_date")).alias("fy_label"), stage_text("action_type").alias("typed")).agg(F.count(F.lit(1)).alias("actions"))
+
+
+def clean_counts(counts: DataFrame, lookups: DataFrame) -> DataFrame:
+    """Kept counts by cleaned type. Types are cleaned on reading, so a changed list applies to all actions."""
+    return with_action_type_clean(counts, "typed", "action_type", lookups).groupBy("fy_label", "action_type").agg(F.sum("actions").alias("actions"))
 
 
 def read_contacts_stream(
@@ -45,14 +46,14 @@ def read_contacts_stream(
 
 
 def run_actions_stream(
-    spark: SparkSession, folder: str, lookups: DataFrame, output: str, checkpoint: str,
+    spark: SparkSession, folder: str, output: str, checkpoint: str,
     file_glob: str = "*.parquet", files_per_batch: int | None = None, available_now: bool = True,
 ):
     """Start the stream; each batch rewrites ``output`` with the complete counts.
 
     With ``available_now`` the query processes everything present and stops;
     otherwise it keeps running and the caller owns the returned query."""
-    counts = counts_by_fy_and_type(read_contacts_stream(spark, folder, file_glob, files_per_batch), lookups)
+    counts = typed_counts(read_contacts_stream(spark, folder, file_glob, files_per_batch))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(output)
@@ -102,15 +103,13 @@ def stream_actions_by_fy_and_type(spark: SparkSession, root: str, work_dir: str
     src = Sources(spark, root)
     path = table_path(root, "contacts")
     check_schema("contacts", spark.read.parquet(path).schema, SCHEMAS["contacts"])
-    base = work_dir or f"{shared_dir(spark)}/starmart/stream_actions/{hashlib.sha256(path.encode()).hexdigest()[:16]}"
+    base = work_dir or f"{shared_dir(spark)}/starmart/action_counts/{hashlib.sha256(path.encode()).hexdigest()[:16]}"
     base = _progress_folder(spark, path, base)
     # start from an empty result, so that a stream with no rows still reads back
-    empty = spark.createDataFrame([], "fy_label string, action_type string, actions bigint")
+    empty = spark.createDataFrame([], "fy_label string, typed string, actions bigint")
     empty.write.mode("ignore").parquet(f"{base}/counts")
     # Streams read folders: of a table in one file, its parent with only that file.
     folder, names = (path, "*") if _is_folder(spark, path) else (root, "contacts.parquet")
-    query = run_actions_stream(spark, folder, src.table("lookups"), f"{base}/counts", f"{base}/checkpoint", file_glob=names)
+    query = run_actions_stream(spark, folder, f"{base}/counts", f"{base}/checkpoint", file_glob=names)
     query.awaitTermination()
-    return spark.read.parquet(f"{base}/counts").select(
-        "fy_label", "action_type", F.col("actions").cast("bigint").alias("actions")
-    )
+    return clean_counts(spark.read.parquet(f"{base}/counts"), src.table("lookups"))

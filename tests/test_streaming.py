@@ -10,7 +10,11 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from starmart.sources.tables import Sources
-from starmart.streaming.actions_stream import counts_by_fy_and_type, run_actions_stream, stream_actions_by_fy_and_type
+from starmart.streaming.actions_stream import clean_counts, run_actions_stream, stream_actions_by_fy_and_type, typed_counts
+
+
+def counts_by_fy_and_type(contacts, lookups):
+    return clean_counts(typed_counts(contacts), lookups)
 
 
 def as_set(df):
@@ -35,15 +39,15 @@ def test_stream_restart_counts_each_action_once(spark, data_dir):
 
     land(parts[0], "a")
     land(parts[1], "b")
-    run_actions_stream(spark, landing, lookups, out, checkpoint, files_per_batch=1).awaitTermination()
-    first = as_set(spark.read.parquet(out))
+    run_actions_stream(spark, landing, out, checkpoint, files_per_batch=1).awaitTermination()
+    first = as_set(clean_counts(spark.read.parquet(out), lookups))
     assert first == as_set(counts_by_fy_and_type(parts[0].unionByName(parts[1]), lookups))
 
     # restart after a stop: a new file and a re-delivered copy of an old one
     land(parts[2], "c")
     land(parts[0], "a-again")
-    run_actions_stream(spark, landing, lookups, out, checkpoint, files_per_batch=1).awaitTermination()
-    assert as_set(spark.read.parquet(out)) == as_set(counts_by_fy_and_type(contacts, lookups))
+    run_actions_stream(spark, landing, out, checkpoint, files_per_batch=1).awaitTermination()
+    assert as_set(clean_counts(spark.read.parquet(out), lookups)) == as_set(counts_by_fy_and_type(contacts, lookups))
 
 
 def test_registered_stream_reads_files_and_folders_and_resumes(spark, data_dir, tmp_path):
@@ -72,3 +76,16 @@ def test_replaced_file_is_counted_whole(spark, data_dir, tmp_path):
         put(rows, name)
         expected = counts_by_fy_and_type(spark.read.parquet(f"{tmp_path}/contacts.parquet"), lookups)
         assert as_set(stream_actions_by_fy_and_type(spark, str(tmp_path))) == as_set(expected)
+
+
+def test_changed_list_applies_to_counted_actions(spark, data_dir, tmp_path):
+    """Switching off labels after the count gives what a fresh count gives."""
+    contacts, lookups = (spark.read.parquet(f"{data_dir}/sf0.001/{name}.parquet") for name in ("contacts", "lookups"))
+    contacts.write.parquet(f"{tmp_path}/contacts.parquet")
+    lookups.write.parquet(f"{tmp_path}/lookups.parquet")
+    before = as_set(stream_actions_by_fy_and_type(spark, str(tmp_path)))
+    fewer = lookups.withColumn("is_active", F.col("is_active") & (F.col("lookup_group") != "action_type"))
+    fewer = spark.createDataFrame(fewer.collect(), lookups.schema)
+    fewer.write.mode("overwrite").parquet(f"{tmp_path}/lookups.parquet")
+    after = as_set(stream_actions_by_fy_and_type(spark, str(tmp_path)))
+    assert after == as_set(counts_by_fy_and_type(contacts, fewer)) != before
