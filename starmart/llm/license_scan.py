@@ -1,12 +1,14 @@
 """Find licence notices by an exact set-similarity join of text blocks with licence templates.
 
-A block is a line of text, or a stretch of a paragraph, which finds notices that are wrapped over
-several lines. It matches a template when it holds at least 80% of the template's distinct words.
-A stretch is at most a quarter longer than the template, so that words scattered over a long
-paragraph make no notice. Words are ordered by how often the whole corpus uses them, rarest first, and
-three filters leave few blocks to compare: a match shares one of the template's first words in
-that order (prefix), has enough words (length), and finds its first common word early enough to
-reach the threshold with what follows (position). None of them loses a match.
+A block is a stretch of a paragraph, so notices may be wrapped over several lines. It matches a
+template when it holds at least 80% of the template's distinct words, is at most a quarter longer,
+and names no other licence or version: the words that tell licences apart must all be there, and
+no others of them.
+
+Words are ordered by how often the whole corpus uses them, rarest first, and three filters leave
+few paragraphs to search: a match shares one of the template's first words in that order (prefix),
+has enough words (length), and finds its first common word early enough to reach the threshold
+with what follows (position). None of them loses a match.
 """
 
 from __future__ import annotations
@@ -33,12 +35,20 @@ TEMPLATES = [
     ("cc-by-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
     ("cc-by-nc-4.0", "Licensed under CC BY-NC 4.0"),
     ("gpl-3.0", "This work is licensed under the GNU General Public License, version 3"),
-    ("gpl-3.0", "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation"),
+    ("gpl", "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation"),
+    ("gpl-2.0", "under the terms of the GNU General Public License as published by the Free Software Foundation, either version 2 of the License"),
+    ("gpl-3.0", "under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License"),
     ("mit", "Released under the MIT License"),
     ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
 ]
 THRESHOLD_PERCENT = 80
 
+# Words that tell licences and their versions apart.
+TELLING = (
+    "mit apache bsd gnu gpl lgpl lesser affero mozilla creative cc public domain nc nd sa noncommercial noderivatives "
+    "noderivs sharealike 1 2 3 4"
+)
+
 
 def _hashes(texts: pa.Array) -> tuple[np.ndarray, ...]:
     data, offsets = arrays.flat(texts)
@@ -73,10 +83,9 @@ def scan(documents: DataFrame, key: str = "doc_id", text: str = "text", template
     """(id, n_words, n_base, first_word, last_word, base_labels, labels, score, blocks) of every document.
 
     ``n_base`` counts the places of the PHRASES, ``first_word`` and ``last_word`` are the first
-    and last of them. ``blocks`` lists each line that matches a template, with its first word,
-    label and the share of the template in it, and the best stretch of a paragraph where that
-    holds more of a template than any of its lines. ``labels`` joins both kinds, and ``score`` is the
-    best share, or 1 where a phrase stands.
+    and last of them. ``blocks`` lists the best stretch of each paragraph for every template that
+    it matches, with its first word, label and the share of the template in it. ``labels`` joins
+    both kinds, and ``score`` is the best share, or 1 where a phrase stands.
 
     Each row is scanned by itself: ids may be null or repeated. Null and empty texts have no
     words, labels or places, and score 0.
@@ -88,31 +97,31 @@ def scan(documents: DataFrame, key: str = "doc_id", text: str = "text", template
     ranked = [[int(w) for w in vocabulary[order] if w in s] for s in sets]
     needed = [-(-percent * len(s) // 100) for s in ranked]
     widths = (np.diff(_hashes(pa.array([text for _, text in templates], pa.string()))[3]) * 5 // 4).tolist()
+    telling = set(_hashes(pa.array([TELLING]))[2].tolist())
     starters = np.unique(np.array([w for s, n in zip(ranked, needed) for w in s[: len(s) - n + 1]], np.uint64))
     _, _, words, bounds = _hashes(pa.array(list(PHRASES), pa.string()))
     phrases = [(label, b - a, arrays.word_windows(words[a:b], int(b - a))[0]) for label, a, b in zip(PHRASES.values(), bounds, bounds[1:])]
 
-    def match(block: list[int]) -> Iterator[tuple[str, float]]:
-        held = set(block)
-        for (label, _), words, least in zip(templates, ranked, needed):
-            first = next((i for i, w in enumerate(words) if w in held), len(words))
-            if len(held) >= least and len(words) - first >= least and (n := sum(w in held for w in words)) >= least:
-                yield label, n / len(words)
-
-    def stretches(block: list[int]) -> Iterator[tuple[int, str, float]]:
-        """The best stretch of a paragraph for each template that it matches."""
+    def notices(block: list[int]) -> Iterator[tuple[int, str, float]]:
+        """The best stretch of a paragraph for each template that it matches: first word, label, share."""
         held = set(block)
         for (label, _), words, least, width in zip(templates, ranked, needed, widths):
-            if sum(w in held for w in words) < least:
+            first = next((i for i, w in enumerate(words) if w in held), len(words))
+            if len(held) < least or len(words) - first < least or sum(w in held for w in words) < least:
+                continue
+            wanted, named, seen, best, places = set(words), telling & set(words), Counter(), (0, 0), []
+            if not named <= held:
                 continue
-            wanted, seen, best, first = set(words), Counter(), (0, 0), 0
-            places = [i for i, w in enumerate(block) if w in wanted]
-            for place in places:
-                seen[block[place]] += 1
-                while places[first] <= place - width:
-                    seen[block[places[first]]] -= 1
-                    first += 1
-                best = max(best, (sum(n > 0 for n in seen.values()), -places[first]))
+            for place, word in enumerate(block):
+                if word in wanted:
+                    places.append(place)
+                    seen[word] += 1
+                    while places[0] <= place - width:
+                        seen[block[places.pop(0)]] -= 1
+                    if all(seen[w] for w in named):
+                        best = max(best, (sum(n > 0 for n in seen.values()), -places[0]))
+                elif word in telling:  # another licence or version
+                    seen, places = Counter(), []
             if best[0] >= least:
                 yield -best[1], label, best[0] / len(words)
 
@@ -128,23 +137,13 @@ def scan(documents: DataFrame, key: str = "doc_id", text: str = "text", template
             at = np.minimum(np.searchsorted(starters, hashes), len(starters) - 1)
             places = np.flatnonzero(starters[at] == hashes)
 
-            def started(edges: np.ndarray) -> list[tuple[int, int]]:
-                """The blocks between these edges that hold a starter."""
-                held = np.unique(np.searchsorted(edges, places, "right") - 1)
-                return list(zip(edges[held].tolist(), edges[held + 1].tolist()))
-
-            # First word of each line; a text starts a line too. After a line without words a paragraph starts.
+            # A paragraph starts with a text and after a line without words.
             after = np.searchsorted(starts, np.flatnonzero(data == 0x0A))
-            lines = started(np.union1d(after, bounds))
-            for a, b in lines:
-                row = int(np.searchsorted(bounds, a, "right")) - 1
-                blocks[row] += [{"word": a - int(bounds[row]), "label": label, "share": share} for label, share in match(hashes[a:b].tolist())]
-            for a, b in sorted({*started(np.union1d(after[1:][after[1:] == after[:-1]], bounds))} - {*lines}):
+            edges = np.union1d(after[1:][after[1:] == after[:-1]], bounds)
+            for held in np.unique(np.searchsorted(edges, places, "right") - 1):
+                a, b = int(edges[held]), int(edges[held + 1])
                 row = int(np.searchsorted(bounds, a, "right")) - 1
-                start, end = a - int(bounds[row]), b - int(bounds[row])
-                for word, label, share in stretches(hashes[a:b].tolist()):
-                    if share > max((x["share"] for x in blocks[row] if x["label"] == label and start <= x["word"] < end), default=0):
-                        blocks[row].append({"word": start + word, "label": label, "share": share})
+                blocks[row] += [{"word": a - int(bounds[row]) + word, "label": label, "share": share} for word, label, share in notices(hashes[a:b].tolist())]
             base = [sorted({label for _, label in x}) for x in found]
             yield pa.RecordBatch.from_arrays([
                 batch.column("id"), pa.array(np.diff(bounds)), pa.array([len(x) for x in found], pa.int64()),
