@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 from starmart.llm import arrays
 from starmart.sources.tables import table_path
 
-TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+>|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"<]*+"|'[^'<]*+'|["'])*+)>|[^<]++|<""", re.S)
-HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+TOKEN = re.compile(r"""<!--(?:-?>|.*?(?:--!?>|\Z))|<[!?][^>]*+>|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"<]*+"|'[^'<]*+'|["'])*+)>|[^<]++|<""", re.S)
+HIDDEN_STYLE = re.compile(r"(?:^|;)\s*display\s*:\s*none\b")
+VISIBILITY = re.compile(r"(?:^|;)\s*visibility\s*:\s*(\w+)")
 ATTRIBUTE = re.compile(r"""([^\s=/"']++)(?:\s*=\s*+("[^"]*+"|'[^']*+'|[^\s"']++))?""")
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -58,7 +59,10 @@ class Node:
 
     name: str
     hidden: bool = False
+    silent: bool | None = None  # its own text is not seen, that of children may be; None: as around it
     span: int = 1
+    rows: int = 1
+    number: int | None = None  # of a list's first item, or of an item
     children: list = field(default_factory=list)
 
 
@@ -71,9 +75,14 @@ def _element(name: str, text: str) -> Node:
     node = Node(name, name in UNSEEN)
     if text and name not in UNSEEN:
         given = _attributes(text)
-        node.hidden = "hidden" in given or bool(HIDDEN_STYLE.search(given.get("style", "")))
-        if (span := given.get("colspan", "")).isdecimal():
-            node.span = min(max(int(span[:5]), 1), MAX_SPAN)
+        style = given.get("style", "")
+        node.hidden = "hidden" in given or bool(HIDDEN_STYLE.search(style))
+        if said := VISIBILITY.findall(style):
+            node.silent = said[-1] in ("hidden", "collapse")
+        if name in CELLS:
+            node.span, node.rows = (min(max(int(given[x][:5]), 1), MAX_SPAN) if given.get(x, "").isdecimal() else 1 for x in ("colspan", "rowspan"))
+        if re.fullmatch(r"-?\d{1,9}", number := given.get({"ol": "start", "li": "value"}.get(name), "")):
+            node.number = int(number)
     return node
 
 
@@ -85,6 +94,8 @@ def parse(page: str) -> Node:
     position = 0
 
     def start(node: Node, stays: bool = True) -> None:
+        if node.silent is None:
+            node.silent = stack[-1].silent
         stack[-1].children.append(node)
         if stays:
             stack.append(node)
@@ -210,7 +221,20 @@ def _rows(table: Node) -> tuple[list[list[Node]], list]:
 def _write_rows(rows: list[list[Node]], out: _Lines) -> None:
     """Rows as lines, cells padded to the width of their columns."""
     out.end()
-    texts = [[(" ".join(render(cell).split()), cell.span) for cell in row] for row in rows]
+    texts: list[list[tuple[str, int]]] = []
+    taken: Counter[int] = Counter()  # rows that a cell from above still fills, by column
+    for row in rows:
+        cells, column = [], 0
+        for cell in row:
+            while taken[column] > 0:
+                cells.append(("", 1))
+                column += 1
+            cells.append((" ".join(render(cell).split()), cell.span))
+            for i in range(column, column + cell.span) if cell.rows > 1 else ():
+                taken[i] = cell.rows
+            column += cell.span
+        taken = Counter({i: n - 1 for i, n in taken.items() if n > 1})
+        texts.append(cells)
     widths: Counter[int] = Counter()
     for row in texts:
         column = 0
@@ -230,7 +254,7 @@ def _write_rows(rows: list[list[Node]], out: _Lines) -> None:
 def render(root: Node) -> str:
     """The visible text of a tree. Works off a list of steps, so deep nesting does no harm."""
     out = _Lines()
-    steps: list = [(child, 0, "", False) for child in reversed(root.children)]
+    steps: list = [(child, 0, "", False) for child in reversed(root.children) if not (root.silent and isinstance(child, str))]
     while steps:
         node, number, parent, keep = steps.pop()
         if callable(node):
@@ -260,9 +284,13 @@ def render(root: Node) -> str:
                 steps.append((lambda less=2 + (node.name == "ol"): setattr(out, "indent", out.indent - less), 0, "", False))
             elif node.name == "li":
                 out.mark = f"{number}. " if parent == "ol" else "- "
-            count, children = 0, []
+                steps.append((lambda: (out.end(), setattr(out, "mark", "")), 0, "", False))
+            count, children = 0 if node.number is None else node.number - 1, []
             for child in node.children:
-                count += isinstance(child, Node) and child.name == "li"
+                if isinstance(child, Node) and child.name == "li":
+                    count = count + 1 if child.number is None else child.number
+                elif node.silent and isinstance(child, str):
+                    continue
                 children.append((child, count, node.name, keep or node.name == "pre"))
             steps += reversed(children)
     out.end()
