@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from functools import reduce
-from operator import or_
+from operator import add, or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,12 +19,13 @@ WHITE_SPACE = "\t\n\v\f\r"
 NOT_SPACE = r"[^\x20\x09-\x0D]"
 SYMBOLS = r"[#*$%&|<>]"
 
-# Lines with any of these phrases are site furniture rather than text. Each lacks its first
-# letter, which may be a capital.
+# Phrases of site furniture. Each lacks its first letter, which may be a capital.
 BOILERPLATE = (
     "ll rights reserved", "rivacy policy", "erms of use", "erms of service", "ookie policy",
     "e use cookies", "nable JavaScript", "lick here", "kip to content", "orem ipsum",
 )
+# A line is site furniture if such phrases make up a third of it; text may well mention one.
+FURNITURE_PART = 3
 # Marks that part the entries of a menu or a breadcrumb trail.
 MENU_MARKS = "[|»›•·]"
 
@@ -48,18 +49,24 @@ def has_boilerplate(text: Column) -> Column:
     return reduce(or_, [text.contains(phrase) for phrase in BOILERPLATE])
 
 
+def is_boilerplate(line: Column) -> Column:
+    """Stock phrases of site furniture make up a third of the line."""
+    found = reduce(add, [F.when(line.contains(phrase), len(phrase) + 1).otherwise(0) for phrase in BOILERPLATE])
+    return (found > 0) & (found * FURNITURE_PART >= F.length(F.trim(line)))
+
+
 def line_fails(line: Column) -> Column:
     """Punctuation, navigation and boilerplate rules for one line that holds a word.
 
     Punctuation: two symbols or doubled marks at least, and one in 20 characters. Navigation:
-    two menu marks at least, and one in 40 characters. Boilerplate: a stock phrase occurs.
+    two menu marks at least, and one in 40 characters. Boilerplate: stock phrases make up a third.
     """
     marks = F.regexp_count(line, F.lit(SYMBOLS + "|[!?]{2}"))
     menu = F.regexp_count(line, F.lit(MENU_MARKS))
     return (
         ((marks > 1) & (marks * MARKED_CHARS > F.length(line)))
         | ((menu > 1) & (menu * MENU_CHARS > F.length(line)))
-        | has_boilerplate(line)
+        | is_boilerplate(line)
     )
 
 
