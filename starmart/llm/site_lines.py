@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 
 from starmart.sources.tables import table_path
 
-# On sites of 500 to 19,000 pages, lines of running text reach 0.95% of the pages; headers and
-# footers reach 13%.
-MAX_RATIO = 0.01
+# A sentence may be quoted or reused on a few pages in a hundred; menus, headers and footers stand on more.
+MAX_RATIO = 0.05
 MIN_PAGES = 5
 # Boilerplate lines (8 bytes each) up to which the table of sites is sent to every executor.
 BROADCAST_LINES = 500_000
