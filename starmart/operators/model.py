@@ -186,10 +186,10 @@ def build_dim_date(
 
 # ---------------------------------------------------------------- fact
 
-def build_fact_actions_from(src: Sources) -> DataFrame:
-    """One row per live action and live client link of its live case.
+def _fact_sides(src: Sources) -> tuple[DataFrame, DataFrame]:
+    """Live actions and live client links of live cases, with clean types and staff names.
 
-    Types and staff names are cleaned before actions meet links, so once per action and link."""
+    Cleaning comes before actions meet links, so it is done once per action and link."""
     contacts = src.live("contacts").select("*", stage_text("action_type").alias("_staged_type"))
     actions = with_action_type_clean(contacts, "_staged_type", "_clean_type", src.table("lookups")).select(
         "action_id", F.col("action_case_id").alias("case_id"),
@@ -203,12 +203,32 @@ def build_fact_actions_from(src: Sources) -> DataFrame:
         "case_id", "client_id",
         staff_name("case_owner").alias("case_owner"), staff_name("case_closed_by").alias("case_closed_by"),
     )
+    return actions, links
+
+
+def build_fact_actions_from(src: Sources) -> DataFrame:
+    """One row per live action and live client link of its live case."""
+    actions, links = _fact_sides(src)
     return actions.join(links, "case_id", "inner").select(
         "action_id", "case_id", "client_id", "action_date", "action_by", "case_owner", "case_closed_by",
         "action_type", "action_minutes", "referral_agency", "signpost_agency",
     )
 
 
+def _daily(actions: DataFrame, *keys: str) -> DataFrame:
+    return actions.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("action_minutes").alias("minutes"),
+        F.count("referral_agency").alias("referrals"), F.count("signpost_agency").alias("signposts"),
+    )
+
+
+def activity_from(src: Sources, *columns: str) -> DataFrame:
+    """The fact in numbers: see :meth:`Star.activity`."""
+    actions, links = _fact_sides(src)
+    of_action, of_case = [c for c in columns if c in actions.columns], [c for c in columns if c in links.columns]
+    return _daily(actions, "action_date", "case_id", *of_action).join(links.select("case_id", "client_id", *of_case), "case_id", "inner")
+
+
 def build_fact_actions(spark: SparkSession, root: str) -> DataFrame:
     """The action fact: one row per live action and live client link of its case."""
     return build_fact_actions_from(Sources(spark, root))
@@ -381,7 +401,7 @@ class Star:
     from the fact a second time.
     """
 
-    def __init__(self, builders: dict[str, Callable[[], DataFrame]], fy_labels: list[str]):
+    def __init__(self, builders: dict[str, Callable[..., DataFrame]], fy_labels: list[str]):
         self._builders = builders
         self._built: dict[str, DataFrame] = {}
         self.fy_labels = fy_labels
@@ -391,6 +411,15 @@ class Star:
             self._built[name] = self._builders[name]()
         return self._built[name]
 
+    def activity(self, *columns: str) -> DataFrame:
+        """Fact rows added up per day, case and client: n, minutes, referrals, signposts.
+
+        `columns` are further fact columns to keep apart. Actions are added up before they meet
+        the clients of their case, so a case with a large share of all actions is a row a day to
+        whatever follows. A client who is linked to a case twice has its rows twice, as in the fact.
+        """
+        return self._builders["activity"](*columns)
+
     fact = property(lambda self: self._get("fact"))
     dim_client = property(lambda self: self._get("dim_client"))
     dim_enquiry = property(lambda self: self._get("dim_enquiry"))
@@ -411,6 +440,7 @@ class Star:
         return cls(
             {
                 "fact": lambda: build_fact_actions_from(src),
+                "activity": lambda *columns: activity_from(src, *columns),
                 "dim_client": lambda: build_dim_client_from(src),
                 "dim_enquiry": lambda: build_dim_enquiry_from(src),
                 "dim_staff": lambda: build_dim_staff_from(src.table("staff")),
@@ -432,11 +462,15 @@ class Star:
         def reader(name: str) -> Callable[[], DataFrame]:
             return lambda: releases.read(spark, release[name])
 
+        def fact() -> DataFrame:
+            return releases.read(spark, release["fact_actions"], "action_date").drop("fiscal_year")
+
         dim_date = reader("dim_date")()
         labels = sorted(r[0] for r in dim_date.select("fy_label").distinct().collect())
         return cls(
             {
-                "fact": lambda: releases.read(spark, release["fact_actions"], "action_date").drop("fiscal_year"),
+                "fact": fact,
+                "activity": lambda *columns: _daily(fact(), "action_date", "case_id", "client_id", *columns),
                 "dim_client": reader("dim_client"),
                 "dim_enquiry": reader("dim_enquiry"),
                 "dim_staff": reader("dim_staff"),

@@ -32,7 +32,7 @@ from starmart.sources.tables import Sources
 
 def total_actions(star: Star) -> DataFrame:
     """Fact rows per financial year, blank when none."""
-    return fact_by_fy(star).groupBy("fy_label").agg(blank_count(F.count(F.lit(1))).alias("total_actions"))
+    return fact_by_fy(star).groupBy("fy_label").agg(blank_count(F.sum("n")).alias("total_actions"))
 
 
 def actions_by_fy(spark: SparkSession, root: str) -> DataFrame:
@@ -41,12 +41,12 @@ def actions_by_fy(spark: SparkSession, root: str) -> DataFrame:
     Row counts and sums come from one pass over the year's fact rows; the two
     distinct counts from their own (year, key) sets."""
     star = Star.from_sources(spark, root)
-    rows = fact_by_fy(star, "case_id", "client_id", "referral_agency", "signpost_agency", "action_minutes")
+    rows = fact_by_fy(star, "case_id", "client_id", "referrals", "signposts", "minutes")
     counts = rows.groupBy("fy_label").agg(
-        blank_count(F.count(F.lit(1))).alias("total_actions"),
-        blank_count(F.count("referral_agency")).alias("referrals"),
-        blank_count(F.count("signpost_agency")).alias("signposts"),
-        (F.sum("action_minutes") / 60.0).alias("action_hours"),
+        blank_count(F.sum("n")).alias("total_actions"),
+        blank_count(F.sum("referrals")).alias("referrals"),
+        blank_count(F.sum("signposts")).alias("signposts"),
+        (F.sum("minutes") / 60.0).alias("action_hours"),
     )
     cases = rows.select("fy_label", "case_id").distinct().groupBy("fy_label").agg(F.count(F.lit(1)).alias("_cases"))
     clients = rows.select("fy_label", "client_id").distinct().groupBy("fy_label").agg(F.count(F.lit(1)).alias("_clients"))
@@ -66,7 +66,7 @@ def actions_for_new_enquiries_by_fy(spark: SparkSession, root: str) -> DataFrame
     """Fact rows whose case was opened in the year, whenever the action happened."""
     star = Star.from_sources(spark, root)
     opened = star.enquiry_attributes.select("case_id", "opened_date")
-    per_case = star.fact.groupBy("case_id").agg(F.count(F.lit(1)).alias("n"))
+    per_case = star.activity().groupBy("case_id").agg(F.sum("n").alias("n"))
     rows = by_calendar(per_case.join(opened, "case_id", "inner"), "opened_date", star)
     counts = rows.groupBy("fy_label").agg(blank_count(F.sum("n")).alias("actions_for_new_enquiries"))
     return on_frame(fy_frame(star).select("fy_label"), [counts], ["fy_label"])
@@ -153,7 +153,7 @@ def actions_prior_year_by_month(spark: SparkSession, root: str) -> DataFrame:
     star = Star.from_sources(spark, root)
     months = month_frame(star).select("fy_label", "fy_start_year", "fy_month_no")
     counts = fact_by_fy(star).groupBy("fy_label", "fy_month_no").agg(
-        blank_count(F.count(F.lit(1))).alias("actions")
+        blank_count(F.sum("n")).alias("actions")
     )
     df = on_frame(months, [counts], ["fy_label", "fy_month_no"])
     df = with_prior_year(df, ["fy_label", "fy_month_no"], ["actions"])

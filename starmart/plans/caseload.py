@@ -89,7 +89,7 @@ def office_performance_by_fy(spark: SparkSession, root: str) -> DataFrame:
         work.join(offices, "_name", "left"),
         distinct(by_name(star.fact, "action_by", "action_date", "client_id"), "client_id", "clients_served"),
         counted(by_name(star.dim_enquiry, "created_by", "opened_date"), "enquiries_created"),
-        distinct(by_name(star.fact, "case_owner", "action_date", "case_id"), "case_id", "enquiries_owned"),
+        distinct(by_name(star.activity("case_owner"), "case_owner", "action_date", "case_id"), "case_id", "enquiries_owned"),
         counted(by_name(star.dim_enquiry, "closed_by", "closed_date"), "enquiries_closed"),
         counted(by_name(star.dim_client, "added_by", "added_date"), "clients_registered"),
     ]

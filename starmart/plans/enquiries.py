@@ -281,7 +281,7 @@ def report_by_enquiry_type(spark: SparkSession, root: str) -> DataFrame:
     types = star.enquiry_attributes.select("case_id", "enquiry_type")
     # one row per (year, case, client) with its action count, before the case join
     pairs = fact_by_fy(star, "case_id", "client_id").groupBy("fy_label", "case_id", "client_id").agg(
-        F.count(F.lit(1)).alias("n")
+        F.sum("n").alias("n")
     )
     rows = pairs.join(types, "case_id", "left")
     opened = enquiries_on(star, "opened_date", ["enquiry_type"])

@@ -162,12 +162,9 @@ def reports(months: int) -> dict[str, dict[str, Column]]:
 def _fact_rows(star: Star, rules: DataFrame, clients: DataFrame, enquiry: list[str], years: dict[str, Days]) -> DataFrame:
     """A row per case and client: numbers of each year's actions, and the columns that counts ask for."""
     during = {year: F.col("action_date").between(*days) for year, days in years.items()}
-    numbers = {
-        "rows": F.lit(1), "referrals": F.when(F.col("referral_agency").isNotNull(), 1),
-        "signposts": F.when(F.col("signpost_agency").isNotNull(), 1), "minutes": F.col("action_minutes"),
-    }
-    rows = star.fact.groupBy("case_id", "client_id").agg(
-        F.count(F.lit(1)).alias("ever"), *[F.sum(F.when(fits, n)).alias(name + year) for year, fits in during.items() for name, n in numbers.items()])
+    numbers = {"rows": "n", "referrals": "referrals", "signposts": "signposts", "minutes": "minutes"}
+    rows = star.activity().groupBy("case_id", "client_id").agg(
+        F.sum("n").alias("ever"), *[F.sum(F.when(fits, F.col(n))).alias(name + year) for year, fits in during.items() for name, n in numbers.items()])
     cases = star.enquiry_attributes.select("case_id", *dict.fromkeys(["opened_date", "enquiry_type", "q3_answer", *enquiry]))
     cases = flag_regulated_column(cases, "enquiry_type", "q3_answer", rules=rules)
     return rows.join(clients, "client_id", "left").join(cases, "case_id", "left")

@@ -71,8 +71,12 @@ def spread_over(df: DataFrame, labels: list[str], col: str = "fy_label") -> Data
 
 
 def fact_by_fy(star: Star, *cols: str) -> DataFrame:
-    """Fact rows with their financial year and month (rows outside the calendar drop out)."""
-    return by_calendar(star.fact.select("action_date", *cols), "action_date", star)
+    """Numbers of actions (``n``) with their financial year and month; rows outside the calendar drop out.
+
+    `cols` are columns of the fact and of :meth:`Star.activity`."""
+    known = ("case_id", "client_id", "minutes", "referrals", "signposts")
+    rows = star.activity(*[c for c in cols if c not in known])
+    return by_calendar(rows.select("action_date", "n", *cols), "action_date", star)
 
 
 def entities_by_fy(star: Star, entity: str, extra: tuple[str, ...] = ()) -> DataFrame:
@@ -95,7 +99,7 @@ def fact_counts_by_fy(star: Star, key: str) -> DataFrame:
     Reports that attach a case or client attribute to fact rows join this
     instead of the rows themselves: the counts are combined map-side, so a
     key holding a large share of all actions arrives as one row per year."""
-    return fact_by_fy(star, key).groupBy("fy_label", key).agg(F.count(F.lit(1)).alias("n"))
+    return fact_by_fy(star, key).groupBy("fy_label", key).agg(F.sum("n").alias("n"))
 
 
 def count_flag(cond: Column) -> Column:

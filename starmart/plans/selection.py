@@ -38,8 +38,8 @@ def select_report(star: Star, by: tuple[str, ...], where: dict[str, list], first
     bounds = {"now": (first, last), "before": year_earlier(first, last)}
     periods = F.array_compact(F.array(*[F.when(F.col("action_date").between(*days), F.lit(name)) for name, days in bounds.items()]))
     rows = (
-        star.fact.select("case_id", "client_id", F.explode(periods).alias("_period"), *fact)
-        .groupBy("_period", "case_id", "client_id", *fact).agg(F.count(F.lit(1)).alias("_n"))
+        star.activity(*fact).select("case_id", "client_id", "n", F.explode(periods).alias("_period"), *fact)
+        .groupBy("_period", "case_id", "client_id", *fact).agg(F.sum("n").alias("_n"))
         .join(star.client_attributes.select("client_id", "added_date", *client), "client_id", "left")
     )
     if enquiry:

@@ -28,7 +28,7 @@ def staff_workload_by_fy(spark: SparkSession, root: str) -> DataFrame:
     dim = star.dim_enquiry
     owners = star.enquiry_attributes.select("case_id", "owner")
     parts = [
-        _role_counts(fact_by_fy(star, "action_by"), "action_by", "actions"),
+        fact_by_fy(star, "action_by").groupBy("fy_label", F.col("action_by").alias("_name")).agg(F.sum("n").alias("actions")),
         _role_counts(entities_by_fy(star, "case_id").join(owners, "case_id", "left"), "owner", "enquiries_owned"),
         _role_counts(enquiries_on(star, "opened_date", ["owner"]), "owner", "new_owned"),
         spread_over(
@@ -61,7 +61,7 @@ def staff_averages_by_fy(spark: SparkSession, root: str) -> DataFrame:
         blank_count(F.count(F.lit(1))).alias("_closed"),
         blank_count(F.count_if(F.col("closed_by") == UNKNOWN_STAFF)).alias("closed_no_staff"),
     )
-    actions = fact_by_fy(star).groupBy("fy_label").agg(F.count(F.lit(1)).alias("_actions"))
+    actions = fact_by_fy(star).groupBy("fy_label").agg(F.sum("n").alias("_actions"))
     df = on_frame(
         fy_frame(star).select("fy_label"),
         [spread_over(heads, fy_labels(star)), closed, actions, active_enquiries(star)],

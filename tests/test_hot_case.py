@@ -5,9 +5,12 @@ import re
 
 import pytest
 from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from starmart.operators import model, reshape, staging
-from starmart.plans import refresh
+from starmart.plans import enquiries, refresh, selection
+from starmart.sources import releases
+from starmart.sources.tables import Sources
 
 # Every partition that is larger than most counts as skewed, and no side is small enough to broadcast.
 SMALL = {
@@ -40,11 +43,26 @@ def test_hot_case_is_split(spark, many_files, build):
     assert re.search(r"SortMergeJoin\(skew=true\) \[_?case_id", plan)
 
 
+@pytest.mark.parametrize("report", [enquiries.enquiries_by_fy, selection.report_selection])
+def test_reports_hold_a_case_a_row_a_day(spark, many_files, report, monkeypatch):
+    """They read no row per action, and a busy case has few rows left when it meets its clients."""
+    monkeypatch.setattr(model, "build_fact_actions_from", None)
+    assert report(spark, many_files).count()
+    src = Sources(spark, many_files)
+    actions, links = model._fact_sides(src)
+    days = actions.groupBy("case_id").agg(F.count(F.lit(1)).alias("actions"), F.count_distinct("action_date").alias("days"))
+    hot = days.orderBy(F.desc("actions")).first()
+    rows = model.activity_from(src).where(F.col("case_id") == hot.case_id)
+    assert rows.count() <= (hot.days + 1) * links.where(F.col("case_id") == hot.case_id).count()
+    assert hot.actions > 1000
+
+
 def test_refreshed_table_is_read_back_and_rewritten(spark, sf001, tmp_path):
     path = str(tmp_path / "staged")
     first = refresh.weekly_refresh(spark, sf001, path).count()
     assert first == reshape.interaction_grain(spark, sf001).count() > 0
-    assert refresh.weekly_refresh(spark, sf001, path).count() == first == spark.read.parquet(path).count()
+    assert refresh.weekly_refresh(spark, sf001, path).count() == first
+    assert releases.read(spark, releases.latest(spark, path)["staged_interactions"]).count() == first
 
 
 def test_unreadable_dates_are_counted(spark):

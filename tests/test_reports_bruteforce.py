@@ -70,8 +70,9 @@ def test_actions_by_service_area(spark, root, star):
 
 def test_iaa(spark, root, star):
     fact, _, dim_enquiry = star
-    e = dim_enquiry.assign(iaa=dim_enquiry["enquiry_type"].fillna("").str.strip().str.lower().eq("immigration")
-                           & dim_enquiry["q3_answer"].fillna("").str.strip().str.lower().eq("yes"))
+    plain = lambda text: (text or "").strip().lower()
+    rules = {(plain(r.rule_enquiry_type), plain(r.rule_q3_answer)) for r in spark.read.parquet(f"{root}/regulated_rules.parquet").collect()}
+    e = dim_enquiry.assign(iaa=[(plain(t), plain(a)) in rules for t, a in zip(dim_enquiry["enquiry_type"], dim_enquiry["q3_answer"])])
     f = fact.merge(e[["case_id", "iaa"]], on="case_id", how="left")
     got = {r.fy_label: r for r in enquiries.iaa_enquiries_and_actions_by_fy(spark, root).collect()}
     for fy, g in f.groupby("fy_label"):
