@@ -235,6 +235,11 @@ def _masked(code: Column) -> Column:
     ))
 
 
+def plain_postcode(code: Column | str) -> Column:
+    """A postcode without spaces and marks, in capitals."""
+    return F.regexp_replace(F.upper(code), "[^A-Z0-9]", "")
+
+
 def suggest_postcode_corrections(spark: SparkSession, root: str) -> DataFrame:
     """For each client postcode that cannot be resolved, the one known postcode a character away.
 
@@ -242,13 +247,12 @@ def suggest_postcode_corrections(spark: SparkSession, root: str) -> DataFrame:
     are found by an equality join. ``suggested_postcode`` is null unless there is exactly one.
     """
     src = Sources(spark, root)
-    plain = lambda c: F.regexp_replace(F.upper(c), "[^A-Z0-9]", "")
     invalid = build_locations_from(src).where(F.col("postcode") == R.INVALID).select(F.col("post_code_raw").alias("post_code"))
     typed = (
         pivot_client_attributes_from(src).join(invalid, "post_code", "left_semi")
-        .groupBy(plain("post_code").alias("typed_postcode")).agg(F.count(F.lit(1)).alias("clients"))
+        .groupBy(plain_postcode("post_code").alias("typed_postcode")).agg(F.count(F.lit(1)).alias("clients"))
     )
-    known = src.table("postcode_gazetteer").select("postcode", "admin_district", plain("postcode").alias("_plain"))
+    known = src.table("postcode_gazetteer").select("postcode", "admin_district", plain_postcode("postcode").alias("_plain"))
     typed = typed.where("typed_postcode <> ''").join(known.select(F.col("_plain").alias("typed_postcode")), "typed_postcode", "left_anti")
     # Text longer than any known postcode has no candidates and needs no keys.
     longest = known.agg(F.max(F.length("_plain"))).scalar()
