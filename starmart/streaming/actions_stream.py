@@ -11,16 +11,14 @@ after a stop neither loses nor double-counts rows.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import fy_label
 from starmart.functions.text import stage_text
 from starmart.operators.vocabulary import with_action_type_clean
-from starmart.sources.storage import shared_dir
-from starmart.sources.tables import SCHEMAS, Sources, check_schema, table_path
+from starmart.sources.tables import Sources, table_path
+from starmart.streaming.arrivals import contacts_files, progress_folder, read_contacts_stream
 
 
 def typed_counts(actions: DataFrame) -> DataFrame:
@@ -34,17 +32,6 @@ def clean_counts(counts: DataFrame, lookups: DataFrame) -> DataFrame:
     return with_action_type_clean(counts, "typed", "action_type", lookups).groupBy("fy_label", "action_type").agg(F.sum("actions").alias("actions"))
 
 
-def read_contacts_stream(
-    spark: SparkSession, folder: str, file_glob: str = "*.parquet", files_per_batch: int | None = None
-) -> DataFrame:
-    """Contacts files landing in ``folder`` (names matching ``file_glob``) as a
-    stream with the declared schema."""
-    reader = spark.readStream.schema(SCHEMAS["contacts"]).option("pathGlobFilter", file_glob)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
-
-
 def run_actions_stream(
     spark: SparkSession, folder: str, output: str, checkpoint: str,
     file_glob: str = "*.parquet", files_per_batch: int | None = None, available_now: bool = True,
@@ -67,31 +54,6 @@ def run_actions_stream(
     return writer.start()
 
 
-def _is_folder(spark: SparkSession, path: str) -> bool:
-    """Ask the path's own file system, which may be one that only Spark can read."""
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).getFileStatus(hadoop_path).isDirectory()
-
-
-def _progress_folder(spark: SparkSession, path: str, base: str) -> str:
-    """The folder under ``base`` with the progress on a table's present files.
-
-    The file source never rereads a path, so progress holds only while all files that it covers
-    are still there with the same size and time. Otherwise a new folder starts from nothing.
-    """
-    files = spark.read.format("binaryFile").load(path).select("path", "length", "modificationTime")
-    files.limit(0).withColumn("run", F.lit(0)).write.mode("ignore").parquet(f"{base}/files")
-    known = spark.read.parquet(f"{base}/files")
-    run = known.agg(F.coalesce(F.max("run"), F.lit(0))).first()[0]
-    covered = known.where(F.col("run") == run)
-    if not covered.join(files, files.columns, "left_anti").isEmpty():
-        run += 1
-    new = files.withColumn("run", F.lit(run)).join(known, known.columns, "left_anti")
-    if not new.isEmpty():
-        new.write.mode("append").parquet(f"{base}/files")
-    return f"{base}/{run}"
-
-
 def stream_actions_by_fy_and_type(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
     """Run the stream over all contacts that have arrived and return the counts.
 
@@ -101,15 +63,11 @@ def stream_actions_by_fy_and_type(spark: SparkSession, root: str, work_dir: str
     the whole table is counted anew.
     """
     src = Sources(spark, root)
-    path = table_path(root, "contacts")
-    check_schema("contacts", spark.read.parquet(path).schema, SCHEMAS["contacts"])
-    base = work_dir or f"{shared_dir(spark)}/starmart/action_counts/{hashlib.sha256(path.encode()).hexdigest()[:16]}"
-    base = _progress_folder(spark, path, base)
+    folder, names = contacts_files(spark, root)
+    base = progress_folder(spark, table_path(root, "contacts"), work_dir, "action_counts")
     # start from an empty result, so that a stream with no rows still reads back
     empty = spark.createDataFrame([], "fy_label string, typed string, actions bigint")
     empty.write.mode("ignore").parquet(f"{base}/counts")
-    # Streams read folders: of a table in one file, its parent with only that file.
-    folder, names = (path, "*") if _is_folder(spark, path) else (root, "contacts.parquet")
     query = run_actions_stream(spark, folder, f"{base}/counts", f"{base}/checkpoint", file_glob=names)
     query.awaitTermination()
     return clean_counts(spark.read.parquet(f"{base}/counts"), src.table("lookups"))
