@@ -24,6 +24,7 @@ from starmart.sources.tables import table_path
 
 WINDOW = 50
 ANCHOR = 25
+SHARES = 16
 
 
 def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -117,9 +118,14 @@ def remove_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text"
     shared = anchors.groupBy("anchor").agg(F.min("text_key").alias("a"), F.max("text_key").alias("b")).where("a < b").select("anchor")
     spots = anchors.join(shared, "anchor").groupBy("text_key").agg(F.collect_list("at").alias("spots"))
     windows = texts.join(spots, "text_key").mapInArrow(_windows, f"window long, check int, first_id {rows.schema['id'].dataType.simpleString()}, text_key long, at int")
-    earliest = windows.groupBy("window", "check").agg(F.min("first_id").alias("earliest"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    # A common passage has as many rows of one window as there are texts with it, so windows meet
+    # their first document in shares by text. It is copied only to the shares that hold the window.
+    windows = windows.withColumn("share", F.pmod("text_key", F.lit(SHARES)).cast("int"))
+    earliest = windows.groupBy("window", "check").agg(
+        F.min("first_id").alias("earliest"), F.count(F.lit(1)).alias("n"), F.bit_or(F.expr("shiftleft(1, share)")).alias("held")
+    ).where("n > 1").select("window", "check", "earliest", F.explode(F.expr(f"filter(sequence(0, {SHARES - 1}), i -> getbit(held, i) = 1)")).alias("share"))
     later = F.col("earliest").isNotNull() & (F.col("first_id").isNull() | (F.col("first_id") > F.col("earliest")))
-    found = windows.join(earliest, ["window", "check"]).where(later).groupBy("text_key").agg(F.collect_list("at").alias("found"))
+    found = windows.join(earliest, ["window", "check", "share"]).where(later).groupBy("text_key").agg(F.collect_list("at").alias("found"))
     cut = texts.join(found, "text_key", "left").mapInArrow(
         _digests if digest else _cut, f"text_key long, first_id {rows.schema['id'].dataType.simpleString()}, n_words long, n_removed long, kept string"
     )
