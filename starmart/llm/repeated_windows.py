@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm import arrays
@@ -102,6 +102,25 @@ def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.set_column(batch.schema.get_field_index("kept"), "kept", pa.array(kept, pa.string()))
 
 
+def _shared_out(windows: DataFrame) -> DataFrame:
+    """Windows with a share by text.
+
+    A common passage has as many rows of one window as there are texts with it. So windows are looked
+    up in shares, and what is known of a window is copied only to the shares that hold it.
+    """
+    return windows.withColumn("share", F.pmod("text_key", F.lit(SHARES)).cast("int"))
+
+
+def _held() -> Column:
+    """The shares that hold a window, as bits."""
+    return F.bit_or(F.expr("shiftleft(1, share)")).alias("held")
+
+
+def _each_held() -> Column:
+    """A row for each share that holds the window."""
+    return F.explode(F.expr(f"filter(sequence(0, {SHARES - 1}), i -> getbit(held, i) = 1)")).alias("share")
+
+
 def remove_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text", digest: bool = False) -> DataFrame:
     """(id, n_words, n_removed, kept) of every document.
 
@@ -114,16 +133,13 @@ def remove_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text"
     """
     rows = keyed(documents, key, text)
     texts = distinct_texts(rows)
-    anchors = texts.mapInArrow(_anchors, "anchor long, text_key long, at int")
-    shared = anchors.groupBy("anchor").agg(F.min("text_key").alias("a"), F.max("text_key").alias("b")).where("a < b").select("anchor")
-    spots = anchors.join(shared, "anchor").groupBy("text_key").agg(F.collect_list("at").alias("spots"))
-    windows = texts.join(spots, "text_key").mapInArrow(_windows, f"window long, check int, first_id {rows.schema['id'].dataType.simpleString()}, text_key long, at int")
-    # A common passage has as many rows of one window as there are texts with it, so windows meet
-    # their first document in shares by text. It is copied only to the shares that hold the window.
-    windows = windows.withColumn("share", F.pmod("text_key", F.lit(SHARES)).cast("int"))
-    earliest = windows.groupBy("window", "check").agg(
-        F.min("first_id").alias("earliest"), F.count(F.lit(1)).alias("n"), F.bit_or(F.expr("shiftleft(1, share)")).alias("held")
-    ).where("n > 1").select("window", "check", "earliest", F.explode(F.expr(f"filter(sequence(0, {SHARES - 1}), i -> getbit(held, i) = 1)")).alias("share"))
+    anchors = _shared_out(texts.mapInArrow(_anchors, "anchor long, text_key long, at int"))
+    repeated = anchors.groupBy("anchor").agg(F.min("text_key").alias("a"), F.max("text_key").alias("b"), _held()).where("a < b").select("anchor", _each_held())
+    spots = anchors.join(repeated, ["anchor", "share"]).groupBy("text_key").agg(F.collect_list("at").alias("spots"))
+    windows = _shared_out(texts.join(spots, "text_key").mapInArrow(_windows, f"window long, check int, first_id {rows.schema['id'].dataType.simpleString()}, text_key long, at int"))
+    earliest = windows.groupBy("window", "check").agg(F.min("first_id").alias("earliest"), F.count(F.lit(1)).alias("n"), _held()).where("n > 1").select(
+        "window", "check", "earliest", _each_held()
+    )
     later = F.col("earliest").isNotNull() & (F.col("first_id").isNull() | (F.col("first_id") > F.col("earliest")))
     found = windows.join(earliest, ["window", "check", "share"]).where(later).groupBy("text_key").agg(F.collect_list("at").alias("found"))
     cut = texts.join(found, "text_key", "left").mapInArrow(
