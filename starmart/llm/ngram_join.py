@@ -1,11 +1,12 @@
 """Near-duplicate documents: an exact Jaccard self-join of word shingle sets, cut vertically.
 
-1. Shingles get one global order: thin hash bins first, so that shingles of common passages
-   come last. The first part of a set (its prefix, 22% of it) holds at least k shingles of any
-   set that is similar enough, k being 7% of the set. A document with fewer shared ones has no
-   partner. Of the others, each leaves out its (k - 1) / 2 most frequent ones: whatever two
-   partners leave out, they still share one. So a common passage alone joins no documents.
-2. Documents that still share a shingle, directly or through others, form a candidate group.
+1. Each set is cut into pieces by hash, a few shingles each, and more pieces than the shingles
+   in which similar sets can differ. So two partners have whole pieces in common, and a document
+   sends only its largest pieces, about one for every five shingles. Of those that other documents
+   have too, each leaves out the most frequent ones: whatever two partners leave out, they still
+   share one. So neither a chance phrase nor a common passage joins documents, however many
+   there are.
+2. Documents that still share a piece, directly or through others, form a candidate group.
    Only these send their shingles on. A large group is dealt in blocks, and every pair of
    blocks is compared in a task of its own.
 3. A task cuts the shingle order into fragments, counts the overlaps of all pairs in each
@@ -32,7 +33,8 @@ from starmart.sources.tables import table_path
 
 SHINGLE = 4
 PERCENT = 85
-BIN_BITS = 16
+# Sets of sizes between two steps are cut into the same number of pieces.
+STEPS = np.unique((1.5 ** np.arange(80)).astype(np.int64))
 FRAGMENT = 4096
 BLOCK = 1024
 
@@ -78,36 +80,47 @@ def _measure(shingle: int):
     return measure
 
 
-def _bins(shingle: int):
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Shingles in each hash bin."""
-        total = np.zeros(1 << BIN_BITS, np.int64)
-        for batch in arrays.chunks(batches):
-            values, _ = _sets(batch.column("text"), shingle)
-            total += np.bincount((values >> np.uint64(64 - BIN_BITS)).astype(np.int64), minlength=len(total))
-        yield pa.record_batch({"bin": np.arange(len(total), dtype=np.int32), "n": total})
-
-    return count
+def _pieces(shingle: int, percent: int):
+    def apart(sizes: np.ndarray) -> np.ndarray:
+        """In how many shingles a set and a partner differ at most."""
+        return (100 - percent) * sizes // percent
 
-
-def _prefixes(shingle: int, percent: int, load):
     def spare(sizes: np.ndarray) -> np.ndarray:
-        return np.maximum(1, (100 - percent) * sizes // 200)
+        return np.maximum(1, apart(sizes) // 4)
+
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The largest pieces of each set, and how many a partner has of them.
 
-    def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The first shingles of each set in the global order, and how many a partner has of them."""
-        order = load.value
+        A set is cut once for each range of sizes that a larger partner can be in. Where too many
+        pieces are empty, single shingles go along, as many as leave no partner without one.
+        """
         for batch in arrays.chunks(batches):
             values, bounds = _sets(batch.column("text"), shingle)
             name, _ = _names(values, bounds)
             sizes = np.diff(bounds)
             row = np.repeat(np.arange(len(sizes)), sizes)
-            by = np.lexsort((values, order[(values >> np.uint64(64 - BIN_BITS)).astype(np.int64)], row))
-            least = (percent * sizes + 99) // 100  # of the set in common, and the size of a partner
-            take = by[np.arange(len(values)) - bounds[row] < (sizes - least + spare(sizes))[row]]
-            yield pa.record_batch({"shingle": values[take].view(np.int64), "name": name[row[take]], "k": spare(least)[row[take]].astype(np.int32)})
-
-    return prefixes
+            least = (percent * sizes + 99) // 100  # size of a partner, and what it has in common
+            most = apart(sizes) + spare(sizes)
+            step, last = np.searchsorted(STEPS, sizes, "right"), np.searchsorted(STEPS, 100 * sizes // percent, "right")
+            few = np.zeros(len(sizes), bool)
+            found, of = [], []
+            while (cut := (step <= last) & (apart(sizes) > 0)).any():  # others have only equal partners
+                value, at = values[cut[row]], row[cut[row]]
+                n = 115 * (apart(STEPS[step]) + spare(STEPS[step])) // 100 + 2
+                piece = ((value >> np.uint64(32)) * n[at].astype(np.uint64)) >> np.uint64(32)
+                starts = np.flatnonzero(np.append(True, (piece[1:] != piece[:-1]) | (at[1:] != at[:-1])))
+                whole, at, held = np.add.reduceat(arrays.mix(value), starts), at[starts], np.diff(np.append(starts, len(value)))
+                by = np.lexsort((whole, -held, at))
+                first = np.arange(len(by)) - np.searchsorted(at, at) < most[at]
+                found.append(whole[by][first])
+                of.append(at[first])
+                few |= cut & (np.bincount(at, minlength=len(sizes)) < most)
+                step = step + 1
+            single = few[row] & (np.arange(len(values)) - bounds[row] < (sizes - least + spare(sizes))[row])
+            whole, at = np.concatenate([*found, arrays.mix(values[single])]), np.concatenate([*of, row[single]])
+            yield pa.record_batch({"piece": whole.view(np.int64), "name": name[at], "k": spare(least)[at].astype(np.int32)})
+
+    return pieces
 
 
 def _members(shingle: int):
@@ -171,6 +184,19 @@ def _compare(percent: int):
     return compare
 
 
+def candidate_groups(rows: DataFrame, shingle: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
+    """(node, component) of the names of all sets that may have a partner; partners are in one component."""
+    pieces = rows.select("text").mapInArrow(_pieces(shingle, percent), "piece long, name long, k int")
+    shared = pieces.groupBy("piece").agg(F.min("name").alias("a"), F.max("name").alias("b"), F.count(F.lit(1)).alias("n")).where("a < b").select("piece", "n")
+    of_set = Window.partitionBy("name")
+    kept = (
+        pieces.join(shared, "piece").distinct()
+        .withColumns({"own": F.count(F.lit(1)).over(of_set), "rank": F.row_number().over(of_set.orderBy(F.desc("n"), "piece"))})
+        .where((F.col("own") >= F.col("k")) & (F.col("rank") > F.floor((F.col("k") - 1) / 2))).select("piece", "name").checkpoint()
+    )
+    return components(kept.join(kept.groupBy("piece").agg(F.min("name").alias("a")), "piece").select("a", F.col("name").alias("b")))
+
+
 def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = SHINGLE, percent: int = PERCENT, block: int = BLOCK) -> DataFrame:
     """(id, text_key, n_shingles, component_id, first_text) of every document.
 
@@ -183,25 +209,11 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     of its ids are null.
     """
     rows = keyed(documents, key, text)
-    spark = documents.sparkSession
     measured = rows.mapInArrow(
         _measure(shingle), f"id {rows.schema['id'].dataType.simpleString()}, text_key long, n_shingles long, name long, check long"
     ).checkpoint()
 
-    bins = rows.select("text").mapInArrow(_bins(shingle), "bin int, n long").groupBy("bin").agg(F.sum("n").alias("n")).toPandas()
-    load = np.zeros(1 << BIN_BITS, np.int64)  # one number a bin, however large the corpus
-    load[bins["bin"]] = bins["n"]
-    prefixes = rows.select("text").mapInArrow(_prefixes(shingle, percent, spark.sparkContext.broadcast(load)), "shingle long, name long, k int")
-    shared = prefixes.groupBy("shingle").agg(F.min("name").alias("a"), F.max("name").alias("b"), F.count(F.lit(1)).alias("n")).where("a < b").select("shingle", "n")
-    of_set = Window.partitionBy("name")
-    kept = (
-        prefixes.join(shared, "shingle").distinct()
-        .withColumns({"own": F.count(F.lit(1)).over(of_set), "rank": F.row_number().over(of_set.orderBy(F.desc("n"), "shingle"))})
-        .where((F.col("own") >= F.col("k")) & (F.col("rank") > F.floor((F.col("k") - 1) / 2))).select("shingle", "name").checkpoint()
-    )
-    links = kept.join(kept.groupBy("shingle").agg(F.min("name").alias("a")), "shingle").select("a", F.col("name").alias("b"))
-    groups = components(links)
-
+    groups = candidate_groups(rows, shingle, percent)
     sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("n"))
     chosen = groups.join(sizes, "component").select(
         F.col("node").alias("name"), F.col("component").alias("part"), F.ceil(F.col("n") / (block // 2)).cast("int").alias("blocks")
