@@ -184,19 +184,39 @@ def _compare(percent: int):
     return compare
 
 
+def shared_pieces(rows: DataFrame, shingle: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
+    """(piece, name, k, n) of the pieces that more than one set has; n is how many rows hold them.
+
+    Most pieces have one set only. Windows find those out with each piece sent once.
+    """
+    pieces, of_piece = rows.select("text").mapInArrow(_pieces(shingle, percent), "piece long, name long, k int"), Window.partitionBy("piece")
+    return pieces.withColumns(
+        {"a": F.min("name").over(of_piece), "b": F.max("name").over(of_piece), "n": F.count(F.lit(1)).over(of_piece)}
+    ).where("a < b").select("piece", "name", "k", "n").distinct()
+
+
 def candidate_groups(rows: DataFrame, shingle: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
     """(node, component) of the names of all sets that may have a partner; partners are in one component."""
-    pieces = rows.select("text").mapInArrow(_pieces(shingle, percent), "piece long, name long, k int")
-    shared = pieces.groupBy("piece").agg(F.min("name").alias("a"), F.max("name").alias("b"), F.count(F.lit(1)).alias("n")).where("a < b").select("piece", "n")
     of_set = Window.partitionBy("name")
     kept = (
-        pieces.join(shared, "piece").distinct()
+        shared_pieces(rows, shingle, percent)
         .withColumns({"own": F.count(F.lit(1)).over(of_set), "rank": F.row_number().over(of_set.orderBy(F.desc("n"), "piece"))})
         .where((F.col("own") >= F.col("k")) & (F.col("rank") > F.floor((F.col("k") - 1) / 2))).select("piece", "name").checkpoint()
     )
     return components(kept.join(kept.groupBy("piece").agg(F.min("name").alias("a")), "piece").select("a", F.col("name").alias("b")))
 
 
+def marked(rows: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The rows with a text key among the chosen ones, and few others, without a shuffle.
+
+    The chosen keys set bits in a map of 2 MB at most. The more of them, the more other rows pass,
+    so a join still has to follow.
+    """
+    word, bit = F.shiftrightunsigned("text_key", 46), F.expr("shiftleft(1L, int(shiftrightunsigned(text_key, 40) & 63))")
+    bits = chosen.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    return rows.withColumn("word", word).join(F.broadcast(bits), "word").where(F.col("bits").bitwiseAND(bit) != 0).select(*rows.columns)
+
+
 def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = SHINGLE, percent: int = PERCENT, block: int = BLOCK) -> DataFrame:
     """(id, text_key, n_shingles, component_id, first_text) of every document.
 
@@ -219,10 +239,11 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
         F.col("node").alias("name"), F.col("component").alias("part"), F.ceil(F.col("n") / (block // 2)).cast("int").alias("blocks")
     ).withColumn("blocks", F.when(F.col("blocks") <= 2, 1).otherwise(F.col("blocks")))
     # One text for each set brings its shingles.
-    firsts = measured.groupBy("name", "check").agg(F.min("text_key").alias("text_key")).join(chosen, "name")
-    sets = rows.join(firsts.select("text_key", "part", "blocks"), "text_key").select("text", "part", "blocks").mapInArrow(
+    firsts = measured.groupBy("name", "check").agg(F.min("text_key").alias("text_key")).join(chosen, "name").select("text_key", "part", "blocks").checkpoint()
+    texts = marked(rows, firsts).groupBy("text_key").agg(F.min("text").alias("text"))
+    sets = texts.join(firsts, "text_key").select("text", "part", "blocks").mapInArrow(
         _members(shingle), "name long, check long, part long, blocks int, shingles array<long>"
-    ).dropDuplicates(["part", "name", "check"])
+    )
     # Block i of a group meets every other one; each pair of blocks is one piece of work.
     own = F.pmod(F.xxhash64("check"), F.col("blocks")).cast("int")
     others = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda j: F.struct(F.least(j, F.col("own")).alias("i"), F.greatest(j, F.col("own")).alias("j")))
