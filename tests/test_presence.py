@@ -24,3 +24,15 @@ def test_counts_of_any_period_equal_sets(spark, sf001):
         year = [r for m in range(month - 11, month + 1) for r in months.get(m, ())]
         want.append((dt.date(month // 12, month % 12 + 1, 1), len({r[0] for r in year}), len({r[1] for r in year})))
     assert sorted(tuple(r) for r in served_in_last_year_by_month(spark, sf001).collect()) == want
+
+
+def test_a_day_takes_no_more_rows_than_ids_however_large(spark):
+    class Spread:
+        def activity(self):
+            return spark.range(50).selectExpr("timestamp'2024-05-01 10:00:00' AS action_date", "id * 1000000 AS client_id", "7L AS case_id")
+
+    members = daily_members(Spread())
+    rows = members.collect()
+    assert len(rows) == 51 and all(isinstance(r.members, int) for r in rows)
+    day = dt.date(2024, 5, 1)
+    assert {r.what: r.n for r in distinct_between(members, day, day).collect()} == {"clients": 50, "enquiries": 1}
