@@ -1,11 +1,11 @@
 """Find secrets in text: fixed patterns, and a small character network for what they miss.
 
 The patterns' own findings label the training data. A convolutional network in numpy learns from
-a bounded sample how secrets look, with and without the text around them, and judges every other
+all of it how secrets look, with and without the text around them, and judges every other
 token of eight or more characters that has a digit, or of sixteen without. Plain numbers and words joined by marks are its ordinary
 samples; what no pattern found but looks random may be a secret, and teaches it nothing. Its
-threshold finds at least 95% of held-out secrets, and lies half-way down to the strongest of the
-ordinary tokens below.
+threshold finds at least 95% of held-out secrets, and lies half-way down to where 99% of the
+ordinary tokens below end.
 """
 
 from __future__ import annotations
@@ -41,7 +41,7 @@ HINT = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]|AKIA[A-Z0-9]
 BEFORE, INSIDE, AFTER, FILTERS, SPAN = 16, 28, 12, 24, 5
 WIDTH = BEFORE + INSIDE + AFTER
 ALPHABETS = [string.ascii_letters + string.digits, string.ascii_letters + string.digits + "+/", string.ascii_lowercase + string.digits, string.ascii_uppercase + string.digits, string.ascii_letters]
-SAMPLE = 6000  # labelled tokens that the network learns from, at most
+PART = 10000  # labelled tokens that one task learns from at a time
 RECALL = 0.95
 
 
@@ -100,22 +100,23 @@ class Network:
         place = active.argmax(axis=1)
         return views, place, np.maximum(np.take_along_axis(active, place[:, None], 1)[:, 0], 0)
 
+    def logits(self, rows: list[bytes]) -> np.ndarray:
+        return np.concatenate([np.zeros(0, np.float32), *[self._pooled(_one_hot(rows[i : i + 1000]))[2] @ self.out + self.shift for i in range(0, len(rows), 1000)]])
+
     def score(self, rows: list[bytes]) -> np.ndarray:
         """Calibrated probability that each window shows a secret."""
-        logits = [self._pooled(_one_hot(rows[i : i + 1000]))[2] @ self.out + self.shift for i in range(0, len(rows), 1000)]
-        return 1 / (1 + np.exp(-self.scale * np.concatenate([np.zeros(0, np.float32), *logits])))
+        return 1 / (1 + np.exp(-self.scale * self.logits(rows)))
 
-    def fit(self, rows: list[bytes], labels: np.ndarray, recall: float = RECALL, rounds: int = 30, rate: float = 0.05) -> Network:
-        """Learn from four fifths of the rows; calibrate and set the threshold on the rest."""
-        held = np.arange(len(rows)) % 5 == 4
-        if len(set(labels[held])) < 2 or len(set(labels[~held])) < 2:
-            return self  # nothing to learn from: the threshold of 1 adds no findings
-        x, y = _one_hot(rows)[~held], labels[~held].astype(np.float32)
-        weight = np.where(y > 0, 0.5 / y.mean(), 0.5 / (1 - y.mean()))
-        draw = np.random.default_rng(1)
+    def learn(self, rows: list[bytes], labels: np.ndarray, share: float, rounds: int, seed: int = 1, rate: float = 0.05) -> Network:
+        """Go over the rows some times. `share` is that of secrets among all rows, here and elsewhere."""
+        codes, y = np.frombuffer(b"".join(rows), np.uint8).reshape(-1, WIDTH), labels.astype(np.float32)
+        weight = np.where(y > 0, 0.5 / share, 0.5 / (1 - share))
+        draw = np.random.default_rng(seed)
         for _ in range(rounds):
-            for part in np.array_split(draw.permutation(len(x)), len(x) // 64 + 1):
-                views, place, pooled = self._pooled(x[part])
+            for part in np.array_split(draw.permutation(len(y)), len(y) // 64 + 1):
+                if not len(part):
+                    continue
+                views, place, pooled = self._pooled(_one_hot([codes[part].tobytes()]))
                 error = (1 / (1 + np.exp(-(pooled @ self.out + self.shift))) - y[part]) * weight[part] / len(part)
                 back = error[:, None] * self.out * (pooled > 0)
                 chosen = np.take_along_axis(views, place[:, :, None], 1)
@@ -123,15 +124,38 @@ class Network:
                 self.shift -= rate * 4 * float(error.sum())
                 self.filters -= rate * 4 * np.einsum("nf,nfc->cf", back, chosen)
                 self.bias -= rate * 4 * back.sum(axis=0)
-        test, truth = [r for r, h in zip(rows, held) if h], labels[held]
-        raw = self.score(test).clip(1e-6, 1 - 1e-6)
-        logit = np.log(raw / (1 - raw))
-        loss = {s: -np.log(np.where(truth > 0, p := (1 / (1 + np.exp(-s * logit))).clip(1e-9, 1 - 1e-9), 1 - p)).mean() for s in (0.25, 0.5, 1.0, 2.0)}
+        return self
+
+    def settle(self, logits: np.ndarray, truth: np.ndarray, count: np.ndarray, recall: float = RECALL) -> Network:
+        """Calibrate and set the threshold on held-out rows: uncalibrated logits, labels, and how many rows have them."""
+        loss = {s: -(count * np.log(np.where(truth > 0, p := (1 / (1 + np.exp(-s * logits))).clip(1e-9, 1 - 1e-9), 1 - p))).sum() for s in (0.25, 0.5, 1.0, 2.0)}
         self.scale = min(loss, key=loss.get)
-        scores = self.score(test)
-        highest = np.quantile(scores[truth > 0], 1 - recall, method="lower")  # any threshold up to here keeps the recall
-        ordinary = scores[(truth == 0) & (scores < highest)]
-        self.threshold = float(highest + ordinary.max(initial=0)) / 2
+        by = np.argsort(logits[truth > 0])
+        secrets, upto = logits[truth > 0][by], np.cumsum(count[truth > 0][by])
+        highest = secrets[np.searchsorted(upto, int((1 - recall) * (upto[-1] - 1)), "right")]  # any threshold up to here keeps the recall
+        plain = (truth == 0) & (logits < highest)
+        by = np.argsort(logits[plain])
+        below = np.cumsum(count[plain][by])
+        # Not the strongest of all: that one rises with the number of tokens.
+        strong = logits[plain][by][np.searchsorted(below, 0.99 * below[-1])] if len(below) else -np.inf
+        chance = lambda x: 1 / (1 + np.exp(-self.scale * x))
+        self.threshold = float(chance(highest) + chance(strong)) / 2
+        return self
+
+    def fit(self, rows: list[bytes], labels: np.ndarray, recall: float = RECALL, rounds: int = 30, rate: float = 0.05) -> Network:
+        """Learn from four fifths of the rows; calibrate and set the threshold on the rest."""
+        held = np.arange(len(rows)) % 5 == 4
+        if len(set(labels[held])) < 2 or len(set(labels[~held])) < 2:
+            return self  # nothing to learn from: the threshold of 1 adds no findings
+        self.learn([r for r, h in zip(rows, held) if not h], labels[~held], labels[~held].mean(), rounds, rate=rate)
+        return self.settle(self.logits([r for r, h in zip(rows, held) if h]), labels[held], np.ones(held.sum()), recall)
+
+    def weights(self) -> np.ndarray:
+        return np.concatenate([self.filters.ravel(), self.bias, self.out, [self.shift]])
+
+    def with_weights(self, values: np.ndarray) -> Network:
+        filters, self.bias, self.out, shift = np.split(np.asarray(values, np.float32), np.cumsum([self.filters.size, FILTERS, FILTERS]))
+        self.filters, self.shift = filters.reshape(-1, FILTERS), float(shift[0])
         return self
 
 
@@ -146,7 +170,7 @@ def _labelled(batches: Iterator[pa.RecordBatch], unknown: str | None = None) ->
     """Windows of tokens with their label: found by a pattern, or ordinary.
 
     Each comes with and without the text around it, so that the network learns the looks of the
-    token too. Findings of the kind `unknown` are left out, to measure how it does without them.
+    token too, and secrets also in another alphabet. Findings of the kind `unknown` are left out, to measure how it does without them.
     """
     for batch in arrays.chunks(batches):
         rows, labels = [], []
@@ -156,22 +180,66 @@ def _labelled(batches: Iterator[pa.RecordBatch], unknown: str | None = None) ->
             secrets = {start for _, start in found} - {start for name, start in found if name == unknown}
             for starts, label in ((sorted(secrets), 1), ([a for a, b in candidates(text, known) if ORDINARY.fullmatch(text, a, b)], 0)):
                 seen = windows(text, starts)
-                rows += seen + [alone(w) for w in seen]
-                labels += [label] * 2 * len(seen)
+                seen += [alone(w) for w in seen]
+                seen += [respelled(w) for w in seen if label]
+                rows += seen
+                labels += [label] * len(seen)
         yield pa.record_batch({"window": pa.array(rows, pa.binary()), "label": pa.array(labels, pa.int32())})
 
 
-def train(documents: DataFrame, text: str = "text", sample: int = SAMPLE, unknown: str | None = None) -> Network:
-    """A network fitted to at most `sample` labelled tokens, half of each label, drawn by hash.
+def _part(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[bytes], np.ndarray, np.ndarray]]:
+    """Number, windows and labels of each part, in a fixed random order, and which fifth is held out."""
+    for batch in batches:
+        for part, tokens in zip(batch.column("part").to_pylist(), batch.column("tokens")):
+            tokens = tokens.values
+            order = np.random.default_rng(3).permutation(len(tokens))
+            windows_, labels = tokens.field("window").take(pa.array(order)).to_pylist(), tokens.field("label").to_numpy()[order]
+            yield part, windows_, labels, np.arange(len(order)) % 5 == 4
+
+
+def labelled_parts(documents: DataFrame, text: str = "text", unknown: str | None = None, part: int = PART) -> tuple[DataFrame, float]:
+    """(part, tokens) with all labelled tokens of the documents, dealt by hash, and the share of secrets among them."""
+    labelled = documents.select(F.col(text).alias("text")).mapInArrow(partial(_labelled, unknown=unknown), "window binary, label int").distinct().checkpoint()
+    count = {r["label"]: r["count"] for r in labelled.groupBy("label").count().collect()}
+    parts = max(1, -(-sum(count.values()) // part))
+    of = F.pmod(F.xxhash64("window"), F.lit(parts)).alias("part")
+    dealt = labelled.select("*", of).repartition(parts, "part").groupBy("part").agg(F.sort_array(F.collect_list(F.struct("window", "label"))).alias("tokens"))
+    return dealt.checkpoint(), count.get(1, 0) / max(1, sum(count.values()))
+
+
+def train(documents: DataFrame, text: str = "text", unknown: str | None = None, turns: int = 10) -> Network:
+    """A network fitted to all labelled tokens of the documents.
+
+    In each turn every part of them goes on from the same weights, and the mean of what they
+    arrive at starts the next. A fifth of each part is held out, and all of these set the
+    threshold, by their logits rounded down to hundredths.
 
     `unknown` names a kind of secrets that it is not to see.
     """
-    labelled = documents.select(F.col(text).alias("text")).mapInArrow(partial(_labelled, unknown=unknown), "window binary, label int").distinct()
-    drawn = [labelled.where(F.col("label") == label).orderBy(F.xxhash64("window"), "window").limit(sample // 2).collect() for label in (0, 1)]
-    rows = sorted((bytes(r["window"]), r["label"]) for part in drawn for r in part)
-    rows += [(respelled(window), 1) for window, label in rows if label]
-    order = np.random.default_rng(3).permutation(len(rows))
-    return Network().fit([rows[i][0] for i in order], np.array([rows[i][1] for i in order]))
+    dealt, share = labelled_parts(documents, text, unknown)
+    network = Network()
+    if share in (0, 1):
+        return network  # nothing to learn from: the threshold of 1 adds no findings
+
+    def learn(batches: Iterator[pa.RecordBatch], network: Network, turn: int) -> Iterator[pa.RecordBatch]:
+        start = network.weights()
+        for number, rows, labels, held in _part(batches):
+            network.with_weights(start).learn([r for r, h in zip(rows, held) if not h], labels[~held], share, 3, seed=turn)
+            end = network.weights().astype(np.float64)
+            yield pa.record_batch({"place": np.arange(len(end), dtype=np.int32), "value": end * (~held).sum(), "n": np.full(len(end), (~held).sum())})
+
+    for turn in range(turns):
+        mean = dealt.mapInArrow(partial(learn, network=network, turn=turn), "place int, value double, n long").groupBy("place").agg((F.sum("value") / F.sum("n")).alias("value"))
+        network.with_weights([r["value"] for r in sorted(mean.collect())])
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, rows, labels, held in _part(batches):
+            logits = network.logits([r for r, h in zip(rows, held) if h]).clip(-30, 30)
+            yield pa.record_batch({"logit": np.floor(logits * 100).astype(np.int32), "label": labels[held]})
+
+    seen = dealt.mapInArrow(judge, "logit int, label int").groupBy("logit", "label").count().collect()
+    logit, label, n = np.array([tuple(r) for r in seen], np.int64).reshape(-1, 3).T
+    return network.settle(logit / 100, label, n) if len(set(label)) == 2 else Network()
 
 
 def scan(documents: DataFrame, network: Network, key: str = "doc_id", text: str = "text") -> DataFrame:
