@@ -13,6 +13,7 @@ from starmart.operators import model
 from starmart.plans import refresh
 from starmart.sources import releases
 from starmart.sources.tables import Sources
+from starmart.sources.writers import write_by_year
 
 DAY = dt.date(2026, 3, 1)
 
@@ -99,3 +100,10 @@ def test_reports_match_over_published_star(spark, data_dir):
         a = sorted((tuple(r) for r in report(built, **kwargs).collect()), key=repr)
         b = sorted((tuple(r) for r in report(published, **kwargs).collect()), key=repr)
         assert a == b
+
+
+def test_tables_by_year_are_written_without_a_shuffle(spark, tmp_path):
+    rows = spark.range(0, 400, 1, 4).selectExpr("id", "concat('y', id % 2) AS fiscal_year")
+    write_by_year(rows, str(tmp_path / "t"), "fiscal_year")
+    assert [len(list((tmp_path / "t" / f"fiscal_year={y}").glob("*.parquet"))) for y in ("y0", "y1")] == [4, 4]
+    assert spark.read.parquet(str(tmp_path / "t")).count() == 400
